@@ -10,6 +10,8 @@ event time of the raising transfer is used.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,4 +215,10 @@ def rule_sweep_summary(spark: SparkSession, tables: str) -> DataFrame:
     return sweep.rule_sweep_summary(transfer_events(spark, tables), detection_rules(spark, tables))
 
 
+def reference_sql(name: str) -> str | None:
+    """DuckDB SQL stating what job ``name`` returns over views named like the tables, if there is one."""
+    path = resources.files(__name__) / f"{name}.sql"
+    return path.read_text() if path.is_file() else None
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]

@@ -16,7 +16,11 @@ from tallyguard.operators.scan import global_scan
 CAPACITY = 200
 DEFAULT_LIMIT = 50
 ALERT_COLUMNS = ["account_id", "window_start", "tx_count", "total_amount", "reason", "detected_at"]
-NEWEST_FIRST = [F.desc("timestamp"), F.desc("partition"), F.desc("offset")]
+
+
+def newest_first():
+    """Arrival order, newest first: (timestamp, partition, offset) descending."""
+    return [F.desc("timestamp"), F.desc("partition"), F.desc("offset")]
 
 
 def effective_limit(limit: int | None, capacity: int = CAPACITY, default: int = DEFAULT_LIMIT) -> int:
@@ -31,8 +35,8 @@ def latest_alerts(alerts: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     sort-and-limit runs as a per-task top-k followed by one merge of at most
     ``capacity`` rows per task.
     """
-    top = alerts.orderBy(*NEWEST_FIRST).limit(capacity)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*NEWEST_FIRST)).cast("int"))
+    top = alerts.orderBy(*newest_first()).limit(capacity)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
     return ranked.select("rank", "partition", "offset", *ALERT_COLUMNS)
 
 

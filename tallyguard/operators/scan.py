@@ -25,7 +25,9 @@ CHUNK_ROWS = 250_000
 # Share of rows sampled to find hot groups.
 SAMPLE_FRACTION = 0.01
 
-ZERO = F.lit(Decimal(0)).cast("decimal(24,6)")
+def zero():
+    """Decimal 0 of the money type."""
+    return F.lit(Decimal(0)).cast("decimal(24,6)")
 
 
 def order_key(order_cols) -> Column:
@@ -95,7 +97,7 @@ def running_totals(
     else:
         chunk = F.lit(0)
     df = df.withColumn("_chunk", chunk.cast("long"))
-    amount = F.coalesce(F.col(amount_col).cast("decimal(24,6)"), ZERO)
+    amount = F.coalesce(F.col(amount_col).cast("decimal(24,6)"), zero())
     w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_s", F.sum(amount).over(w))
     if hot is not None:
@@ -114,13 +116,13 @@ def running_totals(
         offsets = materialize(offsets)
         df = df.join(bounded_broadcast(offsets), group_cols + ["_chunk"], "left")
         df = df.withColumn("_n", F.col("_n") + F.coalesce(F.col("_on"), F.lit(0))).withColumn(
-            "_s", F.col("_s") + F.coalesce(F.col("_os"), ZERO)
+            "_s", F.col("_s") + F.coalesce(F.col("_os"), zero())
         )
         df = df.drop("_on", "_os", "_lo", "_width")
     if initial is not None:
         df = df.join(initial, group_cols, "left")
         df = df.withColumn("_n", F.col("_n") + F.coalesce(F.col("_n0"), F.lit(0))).withColumn(
-            "_s", F.col("_s") + F.coalesce(F.col("_s0"), ZERO)
+            "_s", F.col("_s") + F.coalesce(F.col("_s0"), zero())
         )
         df = df.drop("_n0", "_s0")
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.operators.scan import ZERO, running_totals
+from tallyguard.operators.scan import running_totals, zero
 
 GROUP = ["account_id", "window_start"]
 
@@ -19,7 +19,7 @@ def window_stats(rows: DataFrame) -> DataFrame:
     """
     return rows.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("tx_count"),
-        F.sum(F.coalesce(F.col("amount"), ZERO)).cast("decimal(34,6)").alias("total_amount"),
+        F.sum(F.coalesce(F.col("amount"), zero())).cast("decimal(34,6)").alias("total_amount"),
     )
 
 
