@@ -10,6 +10,7 @@ event time of the raising transfer is used.
 
 from __future__ import annotations
 
+import uuid
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators import lateness, lookups, prepare, reports, stats
 from tallyguard.operators.rules import suspicious, to_alerts, with_reason
-from tallyguard.plans import detection, sweep
+from tallyguard.operators.sizing import checkpoint_root
+from tallyguard.plans import detection, sweep, tables as table_writes
 from tallyguard.rules import DEFAULT_RULES, Rules
 from tallyguard.schemas import ALERT_LOOKUPS, DETECTION_RULES
 from tallyguard.sources import alerts as alert_codec
@@ -215,6 +217,34 @@ def rule_sweep_summary(spark: SparkSession, tables: str) -> DataFrame:
     return sweep.rule_sweep_summary(transfer_events(spark, tables), detection_rules(spark, tables))
 
 
+# --- writing jobs ----------------------------------------------------------------
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's written tables, under the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/tallyguard/{name}-{uuid.uuid4().hex}"
+
+
+def ingest_transfer_backlog(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Land the transfer backlog as a date-partitioned typed table (rejects beside it) and read it back."""
+    out = out or output_folder(spark, "landed_transfers")
+    table_writes.ingest_transfer_backlog(spark, transfer_records(spark, tables), f"{out}/transfers", f"{out}/rejects")
+    return table_writes.read_landed(spark, f"{out}/transfers")
+
+
+def publish_alerts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Publish the encoded alerts to an alert folder, each once, and read them back."""
+    out = out or output_folder(spark, "published_alerts")
+    table_writes.publish_alert_records(spark, encode_alerts(spark, tables), out)
+    return spark.read.parquet(out).select("seq", "key", "value")
+
+
+def alert_table_upsert(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Merge the detected alerts into the alert window table and read it back."""
+    out = out or output_folder(spark, "alert_windows")
+    table_writes.upsert_alert_windows(spark, detect_alerts(spark, tables), out)
+    return table_writes.read_alert_windows(spark, out)
+
+
 def reference_sql(name: str) -> str | None:
     """DuckDB SQL stating what job ``name`` returns over views named like the tables, if there is one."""
     path = resources.files(__name__) / f"{name}.sql"
