@@ -44,7 +44,6 @@ def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=()) -> Data
         floor_to(us, size).alias("_ws"),
         floor_to(us - F.lit(shift), size).alias("_grid"),
     ).agg(F.min(order_key(order_cols)).alias("_m"))
-    agg = materialize(agg)
     points = agg.groupBy(*clock_by, "_grid").agg(F.min("_m").alias("_m")).select(
         *clock_by,
         F.col("_grid").alias("_key"),
@@ -88,6 +87,8 @@ def with_late_flag(
     ``_clock_us`` for one clock per group.
     """
     clock_by = list(clock_by)
+    # The small aggregate feeds two branches of the close table; the shuffle
+    # behind it is planned once and reused, and the result is written once.
     close = materialize(window_close(rows, rules, order_cols, clock_by))
     ws = floor_to(micros("event_time"), rules.window_us)
     flagged = rows.withColumn("_ws", ws).join(bounded_broadcast(close), clock_by + ["_ws"], "left")

@@ -167,9 +167,12 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
         .groupBy(*job.clock_by)
         .agg(F.max("_clock_us").alias("_clock_us"))
     )
+    # Clocks are one row per clock group (topic partitions at most).
+    clock_rows = clocks.collect()
     clocks_path = _state_part(job, batch_id, "clocks")
-    clocks.write.mode("overwrite").parquet(clocks_path)
-    floor_clock = spark.read.schema(clock_schema).parquet(clocks_path).agg(F.min("_clock_us")).collect()[0][0]
+    spark.createDataFrame(clock_rows, clock_schema).coalesce(1).write.mode("overwrite").parquet(clocks_path)
+    known = [r["_clock_us"] for r in clock_rows if r["_clock_us"] is not None]
+    floor_clock = min(known) if known else None
     merged = (
         windows.unionByName(delta.select(*GROUP, F.col("tx_count").alias("_n0"), F.col("total_amount").alias("_s0")))
         .groupBy(*GROUP)
