@@ -1,15 +1,13 @@
 """Small transfer inputs built for the tests (made-up accounts and amounts)."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from tallyguard.schemas import TRANSFER_EVENTS
 
 
 def at(seconds) -> datetime:
-    return datetime.fromtimestamp(0, tz=timezone.utc).replace(tzinfo=None) + __import__("datetime").timedelta(
-        seconds=float(seconds)
-    )
+    return datetime(1970, 1, 1) + timedelta(seconds=float(seconds))
 
 
 def parse_events(spec: str):
