@@ -1,15 +1,23 @@
-"""Strict typed reads of JSON fields.
-
-``try_parse_json`` turns the text into a VARIANT once per record; each field
-is then read with ``try_variant_get``.  Spark's own variant casts are lenient
-(1.5 becomes the integer 1, ``true`` becomes the number 1), so every reader
-below also checks the JSON type or the text form and reports whether the
-field holds a value of the wrong type.  Each reader returns ``(value, ok)``:
-``value`` is null when the field is missing, JSON null or bad, and ``ok`` is
-false only for a present, non-null value that does not fit the type.
+"""Strict typed reads of JSON objects.
+
+Each record is parsed once: ``from_json`` with a schema whose fields are
+VARIANTs extracts the known fields and skips the rest (free text, nested
+metadata), and records that are not a JSON object land in a corrupt-record
+column.  For each field the JSON type (``schema_of_variant``) and its text
+form are computed once; the typed value and an ``ok`` flag follow from
+them.  Spark's own variant casts are lenient (1.5 becomes the integer 1,
+``true`` the number 1), hence the explicit type and text checks.
+
+A field is null when missing, JSON null or bad; it is bad (``ok`` false)
+only when present, non-null and not of its type.
 """
 
-from pyspark.sql import Column
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.time import seconds_to_timestamp
@@ -21,31 +29,31 @@ NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # ISO-8601 date-time, optionally with a zone offset or Z.
 ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 ISO_HAS_ZONE = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
-# JSON number kinds as ``schema_of_variant`` names them.
+# JSON number kinds as ``schema_of_variant`` names them (plus DECIMAL(p,s)).
 NUMBER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+CORRUPT = "_not_an_object"
+# Parser settings: strict JSON, no single quotes or other extensions.
+JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": CORRUPT,
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+}
 
 
-def parse(value: Column) -> Column:
-    return F.try_parse_json(value)
-
-
-def is_object(value: Column, parsed: Column) -> Column:
-    """True for text that parses as a JSON object."""
-    return parsed.isNotNull() & value.rlike(r"^\s*\{")
-
-
-def is_json_null(parsed: Column) -> Column:
-    return parsed.isNotNull() & F.is_variant_null(parsed)
+@dataclass(frozen=True)
+class FieldView:
+    """One JSON field as its VARIANT (``v``), JSON type (``kind``) and text (``text``)."""
 
+    v: Column
+    kind: Column
+    text: Column
 
-def _path(name: str) -> str:
-    return f"$.{name}"
 
-
-def kind(parsed: Column, name: str) -> Column:
-    """JSON type of a field: STRING, BIGINT, DECIMAL(p,s), VOID (null), ...; null when missing."""
-    return F.schema_of_variant(F.try_variant_get(parsed, _path(name), "variant"))
+Reader = Callable[[FieldView], tuple]
 
 
 def _is_number_kind(k: Column) -> Column:
@@ -56,48 +64,105 @@ def _absent(k: Column) -> Column:
     return k.isNull() | (k == "VOID")
 
 
-def read_long(parsed: Column, name: str, allow_text: bool = True):
+def read_long(allow_text: bool = True) -> Reader:
     """A JSON integer (or integer text) that fits in a bigint."""
-    text = F.try_variant_get(parsed, _path(name), "string")
-    k = kind(parsed, name)
-    typed = k.isin(INTEGER_KINDS) | (k.startswith("DECIMAL") & k.endswith(",0)"))
-    if allow_text:
-        typed = typed | (k == "STRING")
-    value = F.when(typed & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-    return value, _absent(k) | value.isNotNull()
+
+    def read(f: FieldView):
+        typed = f.kind.isin(INTEGER_KINDS) | (f.kind.startswith("DECIMAL") & f.kind.endswith(",0)"))
+        if allow_text:
+            typed = typed | (f.kind == "STRING")
+        value = F.when(typed & f.text.rlike(INTEGER_TEXT), f.text.try_cast("bigint"))
+        return value, _absent(f.kind) | value.isNotNull()
+
+    return read
 
 
-def read_decimal(parsed: Column, name: str, scale_type: str, allow_text: bool = True):
-    """A JSON number (or numeric text) rounded half away from zero to 6 decimals.
+def read_decimal(result_type: str, allow_text: bool = True) -> Reader:
+    """A JSON number (or numeric text) rounded half away from zero to the result scale.
 
-    ``scale_type`` is the result type, e.g. ``decimal(24,6)``; a value with
-    more integer digits than it holds is bad.
+    A value with more integer digits than ``result_type`` holds is bad.
     """
-    text = F.try_variant_get(parsed, _path(name), "string")
-    k = kind(parsed, name)
-    typed = _is_number_kind(k)
-    if allow_text:
-        typed = typed | (k == "STRING")
-    wide = F.when(typed & text.rlike(NUMBER_TEXT), text.try_cast("decimal(38,18)"))
-    value = F.round(wide, 6).try_cast(scale_type)
-    return value, _absent(k) | value.isNotNull()
+
+    def read(f: FieldView):
+        typed = _is_number_kind(f.kind)
+        if allow_text:
+            typed = typed | (f.kind == "STRING")
+        wide = F.when(typed & f.text.rlike(NUMBER_TEXT), f.text.try_cast("decimal(38,18)"))
+        value = F.round(wide, 6).try_cast(result_type)
+        return value, _absent(f.kind) | value.isNotNull()
+
+    return read
 
 
-def read_text(parsed: Column, name: str):
+def read_text() -> Reader:
     """A JSON string, kept exactly as sent."""
-    k = kind(parsed, name)
-    value = F.when(k == "STRING", F.try_variant_get(parsed, _path(name), "string"))
-    return value, _absent(k) | (k == "STRING")
-
-
-def read_instant(parsed: Column, name: str):
-    """ISO-8601 text, or a number of epoch seconds, kept to the microsecond."""
-    k = kind(parsed, name)
-    text = F.try_variant_get(parsed, _path(name), "string")
-    # Text without a zone is read as UTC.
-    zoned = F.when(text.rlike(ISO_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    from_text = F.when((k == "STRING") & text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
-    seconds = F.try_variant_get(parsed, _path(name), "decimal(38,9)")
-    from_number = F.when(_is_number_kind(k), seconds_to_timestamp(seconds))
-    value = F.coalesce(from_text, from_number)
-    return value, _absent(k) | value.isNotNull()
+
+    def read(f: FieldView):
+        return F.when(f.kind == "STRING", f.text), _absent(f.kind) | (f.kind == "STRING")
+
+    return read
+
+
+def read_instant() -> Reader:
+    """ISO-8601 text (read as UTC when it has no zone), or a number of epoch seconds, to the microsecond."""
+
+    def read(f: FieldView):
+        zoned = F.when(f.text.rlike(ISO_HAS_ZONE), f.text).otherwise(F.concat(f.text, F.lit("Z")))
+        from_text = F.when((f.kind == "STRING") & f.text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+        seconds = F.try_variant_get(f.v, "$", "decimal(38,9)")
+        from_number = F.when(_is_number_kind(f.kind), seconds_to_timestamp(seconds))
+        value = F.coalesce(from_text, from_number)
+        return value, _absent(f.kind) | value.isNotNull()
+
+    return read
+
+
+def decode_object(df: DataFrame, fields: dict[str, tuple[str, Reader]], value: str = "value") -> DataFrame:
+    """Adds typed columns for ``fields`` (column -> (JSON name, reader)) plus ``_object``,
+    ``_json_null`` and ``_fields_ok`` flags.
+
+    ``_object`` is true for a JSON object, ``_json_null`` for the JSON
+    literal null; anything else that is not SQL null (bad syntax, arrays,
+    scalars, empty text) has neither.  Typed columns are null unless the
+    record is an object.  Filter the result with :func:`decoded_filter`.
+    """
+    schema = ", ".join(f"`{name}` variant" for name, _ in fields.values()) + f", `{CORRUPT}` string"
+    parsed = F.from_json(F.col(value), schema, JSON_OPTIONS)
+    df = df.withColumn("_parsed", parsed)
+    obj = F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT}").isNull() & F.col(value).rlike(r"^\s*\{")
+    views = {}
+    cols = []
+    for i, (name, _) in enumerate(fields.values()):
+        v = F.col(f"_parsed.`{name}`")
+        cols += [F.schema_of_variant(v).alias(f"_k{i}"), F.try_variant_get(v, "$", "string").alias(f"_t{i}")]
+        views[name] = i
+    df = df.select("*", obj.alias("_object"), *cols)
+    typed, ok = [], F.lit(True)
+    for i, (column, (name, reader)) in enumerate(fields.items()):
+        view = FieldView(F.col(f"_parsed.`{name}`"), F.col(f"_k{i}"), F.col(f"_t{i}"))
+        val, good = reader(view)
+        typed.append(F.when(F.col("_object"), val).alias(column))
+        ok = ok & good
+    json_null = F.col(value).rlike(r"^\s*null\s*$")
+    out = df.select(
+        "*",
+        *typed,
+        json_null.alias("_json_null"),
+        ok.alias("_fields_ok"),
+        # Filters on decoded rows stay above this projection (see decoded_filter).
+        F.spark_partition_id().alias("_decode_task"),
+    )
+    helpers = ["_parsed"] + [c for i in range(len(fields)) for c in (f"_k{i}", f"_t{i}")]
+    return out.drop(*helpers)
+
+
+def decoded_filter(condition: Column) -> Column:
+    """``condition`` on rows of :func:`decode_object`, evaluated above its projection.
+
+    Catalyst pushes filters below projections and substitutes column
+    definitions, which would evaluate the field checks twice.  It never
+    pushes a filter below a projection with a nondeterministic column, so
+    the decoding projection carries the task's partition id and the filter
+    keeps it referenced.
+    """
+    return condition & (F.col("_decode_task") >= 0)

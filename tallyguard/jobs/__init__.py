@@ -38,19 +38,20 @@ def transfer_events(spark: SparkSession, tables: str) -> DataFrame:
     return transfer_codec.read_transfer_events(spark, table(tables, "transfer_events"))
 
 
-def transfer_records(spark: SparkSession, tables: str) -> DataFrame:
-    return topic.read_records(spark, table(tables, "transfer_records"))
+def transfer_records(spark: SparkSession, tables: str, distinct: bool = False) -> DataFrame:
+    """Envelope rows of the transfer topic; copies are kept for decoders, which remove them."""
+    return topic.read_records(spark, table(tables, "transfer_records"), distinct=distinct)
 
 
 def alert_records(spark: SparkSession, tables: str) -> DataFrame:
-    return topic.read_records(spark, table(tables, "alert_records"))
+    return topic.read_records(spark, table(tables, "alert_records"), distinct=False)
 
 
 # --- ingest ------------------------------------------------------------------
 
 def read_records(spark: SparkSession, tables: str) -> DataFrame:
     """The transfer topic backlog as envelope rows, one per (partition, offset)."""
-    return transfer_records(spark, tables)
+    return transfer_records(spark, tables, distinct=True)
 
 
 def decode_transfers(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyguard.operators.lateness import drop_late
 from tallyguard.operators.prepare import key_by_account, valid_transfers, with_window
 from tallyguard.operators.rules import suspicious, to_alerts, with_reason
 from tallyguard.operators.scan import hot_groups
+from tallyguard.operators.sizing import materialize
 from tallyguard.operators.stats import GROUP, running_stats, window_stats
 from tallyguard.rules import DEFAULT_RULES, Rules
 from tallyguard.sources.transfers import decode_transfers
@@ -34,9 +35,19 @@ def running_window_updates(
     clock_by=(),
     extra=(),
     find_hot: bool = True,
+    stage_input: bool = False,
 ) -> DataFrame:
-    """Every kept transfer with its window's count and total right after it."""
+    """Every kept transfer with its window's count and total right after it.
+
+    The valid rows are read three times (hot-group sample, window close
+    table, running totals).  ``stage_input`` writes them once to the
+    checkpoint folder first, for inputs that are expensive to produce
+    (decoded JSON); a plain parquet scan of the few columns is cheaper to
+    repeat.
+    """
     rows = windowed_transfers(transfers, rules, order_cols, clock_by, extra)
+    if stage_input:
+        rows = materialize(rows)
     hot = hot_groups(rows, GROUP, order_cols[0]) if find_hot else None
     kept = drop_late(rows, rules, order_cols, clock_by)
     return running_stats(kept, order_cols, hot=hot)
@@ -50,6 +61,7 @@ def detect_alerts(
     detected_at: str | None = None,
     keep=None,
     find_hot: bool = True,
+    stage_input: bool = False,
 ) -> DataFrame:
     """Per-event velocity and amount alerts per source account and tumbling window.
 
@@ -61,7 +73,7 @@ def detect_alerts(
     """
     keep = list(keep or order_cols)
     extra = [c for c in [*keep, detected_at] if c and c not in ("account_id", "window_start")]
-    updates = running_window_updates(transfers, rules, order_cols, clock_by, extra, find_hot)
+    updates = running_window_updates(transfers, rules, order_cols, clock_by, extra, find_hot, stage_input)
     return to_alerts(with_reason(suspicious(updates, rules), rules), detected_at, keep=keep)
 
 
@@ -79,6 +91,7 @@ def backlog_replay_alerts(records: DataFrame, rules: Rules = DEFAULT_RULES, dete
         clock_by=("partition",),
         detected_at=detected_at,
         keep=("partition", "offset"),
+        stage_input=True,
     )
     return alerts.select(
         "account_id", "window_start", "tx_count", "total_amount", "reason", "partition", "offset", "detected_at"

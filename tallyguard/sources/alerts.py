@@ -44,39 +44,42 @@ def encode_alerts(alerts: DataFrame, keep=("seq",)) -> DataFrame:
 
 
 def with_decoded_alert(records: DataFrame) -> DataFrame:
-    value = F.col("value")
-    parsed = F.col("_json")
-    df = records.withColumn("_json", J.parse(value))
+    """Adds the six typed alert columns and a boolean ``_bad``; all six fields are required."""
     fields = {
-        "account_id": J.read_text(parsed, "accountId"),
-        "window_start": J.read_instant(parsed, "windowStart"),
-        "tx_count": J.read_long(parsed, "txCount", allow_text=False),
-        "total_amount": J.read_decimal(parsed, "totalAmount", "decimal(34,6)", allow_text=False),
-        "reason": J.read_text(parsed, "reason"),
-        "detected_at": J.read_instant(parsed, "detectedAt"),
+        "account_id": ("accountId", J.read_text()),
+        "window_start": ("windowStart", J.read_instant()),
+        "tx_count": ("txCount", J.read_long(allow_text=False)),
+        "total_amount": ("totalAmount", J.read_decimal("decimal(34,6)", allow_text=False)),
+        "reason": ("reason", J.read_text()),
+        "detected_at": ("detectedAt", J.read_instant()),
     }
-    good = J.is_object(value, parsed)
-    for v, _ in fields.values():
-        good = good & v.isNotNull()
-    cols = [F.when(good, v).alias(c) for c, (v, _) in fields.items()]
-    return df.select("*", *cols, (~good).alias("_bad")).drop("_json")
+    decoded = J.decode_object(records, fields)
+    good = F.col("_object")
+    for column in fields:
+        good = good & F.col(column).isNotNull()
+    return decoded.withColumn("_bad", ~good).drop("_object", "_json_null", "_fields_ok")
 
 
-def decode_alerts(records: DataFrame, on_error: str = "reject") -> DataFrame | Decoded:
+def decode_alerts(records: DataFrame, on_error: str = "reject", distinct: bool = True) -> DataFrame | Decoded:
     """Typed alerts from alert-topic records.
 
     A record decodes when its value is a JSON object with accountId and
     reason as text, windowStart and detectedAt as ISO-8601 text or epoch
     seconds, txCount an integer and totalAmount a number.  Anything else is
     quarantined (``"reject"``, returns :class:`Decoded`) or skipped
-    (``"drop"``).  The alert stream is never stopped by a bad record.
+    (``"drop"``).  The alert stream is never stopped by a bad record.  With
+    ``distinct``, copies of a record (equal partition and offset) count once.
     """
     decoded = with_decoded_alert(records)
-    good = decoded.where(~F.col("_bad")).select(*DECODED_ALERT_COLUMNS)
+    good = decoded.where(J.decoded_filter(~F.col("_bad"))).select(*DECODED_ALERT_COLUMNS)
+    bad = decoded.where(J.decoded_filter(F.col("_bad"))).select(*REJECT_COLUMNS)
+    if distinct:
+        good = good.dropDuplicates(["partition", "offset"])
+        bad = bad.dropDuplicates(["partition", "offset"])
     if on_error == "drop":
         return good
     if on_error == "reject":
-        return Decoded(good, decoded.where(F.col("_bad")).select(*REJECT_COLUMNS))
+        return Decoded(good, bad)
     raise ValueError(f"on_error must be reject or drop, not {on_error!r}")
 
 

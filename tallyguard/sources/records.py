@@ -20,14 +20,17 @@ def read_records(
     streaming: bool = False,
     fmt: str = "parquet",
     options: dict | None = None,
+    distinct: bool = True,
 ) -> DataFrame:
     """Envelope rows of a topic or of files in envelope form.
 
     ``fmt="kafka"`` reads a topic (``options`` carries the Kafka settings and
     ``source`` the topic name); any file format reads ``source`` as a path with
     the fixed envelope schema, never inferring one.  Batch reads drop exact
-    copies of a record (equal partition and offset).  Streaming reads return
-    the records as they come; the detection job removes copies itself.
+    copies of a record (equal partition and offset) unless ``distinct`` is
+    false (decoders remove copies after decoding, on narrower rows).
+    Streaming reads return the records as they come; the streaming jobs
+    remove copies themselves.
     """
     options = dict(options or {})
     reader = spark.readStream if streaming else spark.read
@@ -45,7 +48,7 @@ def read_records(
     else:
         df = reader.format(fmt).schema(ENVELOPE).options(**options).load(source)
         df = df.select(*ENVELOPE_COLUMNS)
-    if streaming:
+    if streaming or not distinct:
         return df
     return distinct_records(df)
 

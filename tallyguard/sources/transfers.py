@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard.functions import json as J
@@ -32,32 +32,24 @@ TRANSFER_JSON_FIELDS = {
 }
 
 
-def _typed_fields(parsed: Column):
+def with_decoded_transfer(df: DataFrame) -> DataFrame:
+    """Adds the seven typed transfer columns and a boolean ``_bad``.
+
+    Filter the result with :func:`tallyguard.functions.json.decoded_filter`.
+    """
     readers = {
-        "transaction_id": lambda n: J.read_long(parsed, n),
-        "from_account_id": lambda n: J.read_long(parsed, n),
-        "to_account_id": lambda n: J.read_long(parsed, n),
-        "amount": lambda n: J.read_decimal(parsed, n, "decimal(24,6)"),
-        "commission": lambda n: J.read_decimal(parsed, n, "decimal(24,6)"),
-        "status": lambda n: J.read_text(parsed, n),
-        "occurred_at": lambda n: J.read_instant(parsed, n),
+        "transaction_id": J.read_long(),
+        "from_account_id": J.read_long(),
+        "to_account_id": J.read_long(),
+        "amount": J.read_decimal("decimal(24,6)"),
+        "commission": J.read_decimal("decimal(24,6)"),
+        "status": J.read_text(),
+        "occurred_at": J.read_instant(),
     }
-    return {col: readers[col](name) for col, name in TRANSFER_JSON_FIELDS.items()}
-
-
-def with_decoded_transfer(df: DataFrame) -> DataFrame:
-    """Adds the seven typed transfer columns and a boolean ``_bad``."""
-    value = F.col("value")
-    parsed = F.col("_json")
-    df = df.withColumn("_json", J.parse(value))
-    fields = _typed_fields(parsed)
-    obj = J.is_object(value, parsed)
-    fields_ok = F.lit(True)
-    for _, ok in fields.values():
-        fields_ok = fields_ok & ok
-    good = value.isNull() | J.is_json_null(parsed) | (obj & fields_ok)
-    cols = [F.when(obj, v).alias(c) for c, (v, _) in fields.items()]
-    return df.select("*", *cols, (~good).alias("_bad")).drop("_json")
+    fields = {col: (name, readers[col]) for col, name in TRANSFER_JSON_FIELDS.items()}
+    decoded = J.decode_object(df, fields)
+    good = F.col("value").isNull() | F.col("_json_null") | (F.col("_object") & F.col("_fields_ok"))
+    return decoded.withColumn("_bad", ~good).drop("_object", "_json_null", "_fields_ok")
 
 
 @dataclass
@@ -68,7 +60,7 @@ class Decoded:
     rejects: DataFrame
 
 
-def decode_transfers(records: DataFrame, on_error: str = "fail") -> DataFrame | Decoded:
+def decode_transfers(records: DataFrame, on_error: str = "fail", distinct: bool = True) -> DataFrame | Decoded:
     """Typed transfer rows from envelope records.
 
     ``on_error="fail"`` stops the job with an error at the first bad record
@@ -77,6 +69,10 @@ def decode_transfers(records: DataFrame, on_error: str = "fail") -> DataFrame |
     the bad raw records for a reject table; ``"drop"`` returns the good rows
     only.  Output columns: partition, offset, event_time (the record
     timestamp) and the seven transfer fields.
+
+    With ``distinct`` (the default) copies of a record (equal partition and
+    offset) count once.  Copies are exact, so they are removed after
+    decoding: the shuffle carries the narrow typed rows, not the raw JSON.
     """
     decoded = with_decoded_transfer(records)
     out = decoded.withColumnRenamed("timestamp", "event_time")
@@ -95,12 +91,17 @@ def decode_transfers(records: DataFrame, on_error: str = "fail") -> DataFrame |
                 ),
             ).otherwise(F.lit(False)),
         )
-        return checked.where(~F.col("_bad")).select(*DECODED_COLUMNS)
-    good = out.where(~F.col("_bad")).select(*DECODED_COLUMNS)
+        checked = checked.where(J.decoded_filter(~F.col("_bad"))).select(*DECODED_COLUMNS)
+        return checked.dropDuplicates(["partition", "offset"]) if distinct else checked
+    good = out.where(J.decoded_filter(~F.col("_bad"))).select(*DECODED_COLUMNS)
+    if distinct:
+        good = good.dropDuplicates(["partition", "offset"])
     if on_error == "drop":
         return good
     if on_error == "reject":
-        bad = decoded.where(F.col("_bad")).select(*REJECT_COLUMNS)
+        bad = decoded.where(J.decoded_filter(F.col("_bad"))).select(*REJECT_COLUMNS)
+        if distinct:
+            bad = bad.dropDuplicates(["partition", "offset"])
         return Decoded(good, bad)
     raise ValueError(f"on_error must be fail, reject or drop, not {on_error!r}")
 
