@@ -23,17 +23,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.time import floor_to, micros
-from tallyguard.operators.scan import order_key, prefix_max_before
+from tallyguard.operators.scan import global_scan, order_key, prefix_max_before
 from tallyguard.operators.sizing import bounded_broadcast, materialize
 from tallyguard.rules import DEFAULT_RULES, Rules
 
 
-def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=()) -> DataFrame:
+# Above this many rows the suffix minimum over the close table runs as a
+# range-chunked scan instead of one window task.
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=()) -> tuple[DataFrame, int]:
     """Per clock group and window: ``_close``, the arrival key of the first row at or past its end + grace.
 
-    ``rows`` are valid rows with ``event_time``.  Output columns:
-    clock_by..., ``_ws`` (window start, epoch microseconds), ``_close``
-    (null when the window never closed).
+    ``rows`` are valid rows with ``event_time``.  Returns the table
+    (clock_by..., ``_ws`` window start in epoch microseconds, ``_close``,
+    null when the window never closed), written to the checkpoint folder,
+    and its row count.  Its size is bounded by the time span over the
+    window size, per clock group, not by the number of rows.
     """
     clock_by = list(clock_by)
     size, grace = rules.window_us, rules.grace_us
@@ -44,6 +51,9 @@ def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=()) -> Data
         floor_to(us, size).alias("_ws"),
         floor_to(us - F.lit(shift), size).alias("_grid"),
     ).agg(F.min(order_key(order_cols)).alias("_m"))
+    # Grid points carry the earliest arrival at or past them; asks are the
+    # windows' deadlines.  The small aggregate feeds both branches: its
+    # shuffle is planned once and reused.
     points = agg.groupBy(*clock_by, "_grid").agg(F.min("_m").alias("_m")).select(
         *clock_by,
         F.col("_grid").alias("_key"),
@@ -62,14 +72,18 @@ def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=()) -> Data
             F.lit(None).cast(agg.schema["_m"].dataType).alias("_m"),
         )
     )
-    later = Window.partitionBy(*clock_by).orderBy(F.desc("_key"), F.asc("_q")).rowsBetween(Window.unboundedPreceding, 0)
-    close = (
-        points.unionByName(asks)
-        .withColumn("_close", F.min("_m").over(later))
-        .where(F.col("_q") == 1)
-        .select(*clock_by, "_ws", "_close")
-    )
-    return close
+    table = materialize(points.unionByName(asks))
+    n = table.count()
+    if n <= SINGLE_TASK_ROWS:
+        later = Window.partitionBy(*clock_by).orderBy(F.desc("_key"), F.asc("_q")).rowsBetween(
+            Window.unboundedPreceding, 0
+        )
+        scanned = table.withColumn("_close", F.min("_m").over(later))
+    else:
+        keyed = table.withColumn("_rkey", -F.col("_key"))
+        scanned = global_scan(keyed, ["_rkey", "_q"], F.col("_m"), "_close", how="min", clock_by=clock_by)
+    close = materialize(scanned.where(F.col("_q") == 1).select(*clock_by, "_ws", "_close"))
+    return close, n
 
 
 def with_late_flag(
@@ -87,11 +101,10 @@ def with_late_flag(
     ``_clock_us`` for one clock per group.
     """
     clock_by = list(clock_by)
-    # The small aggregate feeds two branches of the close table; the shuffle
-    # behind it is planned once and reused, and the result is written once.
-    close = materialize(window_close(rows, rules, order_cols, clock_by))
+    close, n = window_close(rows, rules, order_cols, clock_by)
     ws = floor_to(micros("event_time"), rules.window_us)
-    flagged = rows.withColumn("_ws", ws).join(bounded_broadcast(close), clock_by + ["_ws"], "left")
+    # The close table has at most n rows (one per window and grid point).
+    flagged = rows.withColumn("_ws", ws).join(bounded_broadcast(close, rows=n), clock_by + ["_ws"], "left")
     late = F.col("_close").isNotNull() & (F.col("_close") < order_key(order_cols))
     if carried_clock is not None:
         deadline = F.col("_ws") + F.lit(rules.window_us + rules.grace_us)

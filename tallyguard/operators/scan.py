@@ -24,6 +24,8 @@ HOT_ROWS = 1_000_000
 CHUNK_ROWS = 250_000
 # Share of rows sampled to find hot groups.
 SAMPLE_FRACTION = 0.01
+# Hot groups returned through the driver before falling back to a written table.
+HOT_COLLECT = 10_000
 
 def zero():
     """Decimal 0 of the money type."""
@@ -63,11 +65,16 @@ def hot_groups(
     )
     chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(fraction * chunk_rows)))
     width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / chunks)).cast("long")
-    hot = materialize(agg.select(*group_cols, "_lo", width.alias("_width")))
-    n = hot.count()
-    if n == 0:
+    hot = agg.select(*group_cols, "_lo", width.alias("_width"))
+    # Up to HOT_COLLECT groups travel through the driver (a bounded, tiny
+    # list); more than that are written to the checkpoint folder instead.
+    rows = hot.limit(HOT_COLLECT + 1).collect()
+    if not rows:
         return None
-    return bounded_broadcast(hot, rows=n)
+    if len(rows) <= HOT_COLLECT:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, hot.schema))
+    hot = materialize(hot)
+    return bounded_broadcast(hot)
 
 
 def running_totals(
@@ -99,7 +106,7 @@ def running_totals(
     df = df.withColumn("_chunk", chunk.cast("long"))
     amount = F.coalesce(F.col(amount_col).cast("decimal(24,6)"), zero())
     w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_s", F.sum(amount).over(w))
+    df = df.select("*", F.count(F.lit(1)).over(w).alias("_n"), F.sum(amount).over(w).alias("_s"))
     if hot is not None:
         totals = (
             df.where(F.col("_width").isNotNull())
@@ -162,7 +169,7 @@ def global_scan(
     """
     order_cols = list(order_cols)
     clock_by = list(clock_by)
-    agg = {"sum": F.sum, "max": F.max}[how]
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     chunk = _range_chunks(df, order_cols[0], chunk_rows)
     if chunk is None:
         return df.withColumn(out_col, F.lit(None).cast(df.select(value).schema[0].dataType))
@@ -176,8 +183,10 @@ def global_scan(
     running = agg("_v").over(inside)
     if how == "sum":
         combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(running, F.lit(0))
-    else:
+    elif how == "max":
         combined = F.greatest(F.col("_carry"), running)
+    else:
+        combined = F.least(F.col("_carry"), running)
     return df.withColumn(out_col, combined).drop("_chunk", "_carry", "_v")
 
 
