@@ -38,8 +38,8 @@ def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=()) -> tupl
 
     ``rows`` are valid rows with ``event_time``.  Returns the table
     (clock_by..., ``_ws`` window start in epoch microseconds, ``_close``,
-    null when the window never closed), written to the checkpoint folder,
-    and its row count.  Its size is bounded by the time span over the
+    null when the window never closed), computed from a table written to
+    the checkpoint folder, and that table's row count (an upper bound on the table's rows).  Its size is bounded by the time span over the
     window size, per clock group, not by the number of rows.
     """
     clock_by = list(clock_by)
@@ -82,7 +82,8 @@ def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=()) -> tupl
     else:
         keyed = table.withColumn("_rkey", -F.col("_key"))
         scanned = global_scan(keyed, ["_rkey", "_q"], F.col("_m"), "_close", how="min", clock_by=clock_by)
-    close = materialize(scanned.where(F.col("_q") == 1).select(*clock_by, "_ws", "_close"))
+    # Lineage from here is the written table plus one scan over it.
+    close = scanned.where(F.col("_q") == 1).select(*clock_by, "_ws", "_close")
     return close, n
 
 
