@@ -163,7 +163,8 @@ def backlog_replay_alerts(spark: SparkSession, tables: str) -> DataFrame:
 # --- alert topic ---------------------------------------------------------------
 
 def encode_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    return alert_codec.encode_alerts(detect_alerts(spark, tables))
+    """Keyed JSON records of the alert rows (running updates that meet a rule, stamped with event time)."""
+    return alert_codec.encode_alerts(alert_rows(spark, tables))
 
 
 def decode_alerts(spark: SparkSession, tables: str) -> DataFrame:
