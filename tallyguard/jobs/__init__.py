@@ -248,9 +248,20 @@ def alert_table_upsert(spark: SparkSession, tables: str, out: str | None = None)
 
 
 def reference_sql(name: str) -> str | None:
-    """DuckDB SQL stating what job ``name`` returns over views named like the tables, if there is one."""
+    """DuckDB SQL stating what job ``name`` returns over views named like the tables, if there is one.
+
+    A file whose first line is ``-- uses: other`` reads ``other`` as a table;
+    that query is placed in front of it as a common table expression.
+    """
     path = resources.files(__name__) / f"{name}.sql"
-    return path.read_text() if path.is_file() else None
+    if not path.is_file():
+        return None
+    text = path.read_text()
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- uses:"):
+        used = first.removeprefix("-- uses:").strip()
+        return f"WITH {used} AS (\n{reference_sql(used)}\n)\nSELECT * FROM (\n{text}\n)"
+    return text
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
