@@ -9,7 +9,7 @@ WITH r AS (
          json_type(value, '$.txCount') AS k_cnt, json_type(value, '$.totalAmount') AS k_tot,
          json_type(value, '$.reason') AS k_rsn, json_type(value, '$.detectedAt') AS k_det
   FROM r
-  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+  WHERE coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)
 ), t AS (
   SELECT partition, "offset", "timestamp",
          CASE WHEN k_acc = 'VARCHAR' THEN json_extract_string(value, '$.accountId') END AS account_id,
