@@ -1,12 +1,14 @@
 """Strict typed reads of JSON objects.
 
-Each record is parsed once: ``from_json`` with a schema whose fields are
-VARIANTs extracts the known fields and skips the rest (free text, nested
-metadata), and records that are not a JSON object land in a corrupt-record
-column.  For each field the JSON type (``schema_of_variant``) and its text
-form are computed once; the typed value and an ``ok`` flag follow from
-them.  Spark's own variant casts are lenient (1.5 becomes the integer 1,
-``true`` the number 1), hence the explicit type and text checks.
+Each record is parsed once: ``from_json`` extracts the known fields and
+skips the rest (free text, nested metadata), and records that are not a
+JSON object land in a corrupt-record column.  A field that accepts a number
+or its text is read as raw text (the number exactly as written, or the
+string's content) and checked against a pattern.  A field whose JSON type
+matters (text only, number only, text or number with different meanings)
+is read as a VARIANT, and its JSON type (``schema_of_variant``) and text
+are computed once.  Spark's own variant casts are lenient (1.5 becomes the
+integer 1, ``true`` the number 1), hence the explicit type and text checks.
 
 A field is null when missing, JSON null or bad; it is bad (``ok`` false)
 only when present, non-null and not of its type.
@@ -46,14 +48,19 @@ JSON_OPTIONS = {
 
 @dataclass(frozen=True)
 class FieldView:
-    """One JSON field as its VARIANT (``v``), JSON type (``kind``) and text (``text``)."""
+    """One JSON field: its text (``text``) and, for typed reads, VARIANT (``v``) and JSON type (``kind``)."""
 
-    v: Column
-    kind: Column
     text: Column
+    v: Column | None = None
+    kind: Column | None = None
 
 
-Reader = Callable[[FieldView], tuple]
+@dataclass(frozen=True)
+class Reader:
+    """How to read one field: ``typed`` fields need their JSON type, others only their text."""
+
+    read: Callable[[FieldView], tuple]
+    typed: bool
 
 
 def _is_number_kind(k: Column) -> Column:
@@ -65,16 +72,17 @@ def _absent(k: Column) -> Column:
 
 
 def read_long(allow_text: bool = True) -> Reader:
-    """A JSON integer (or integer text) that fits in a bigint."""
+    """A JSON integer (or, with ``allow_text``, integer text) that fits in a bigint."""
 
     def read(f: FieldView):
-        typed = f.kind.isin(INTEGER_KINDS) | (f.kind.startswith("DECIMAL") & f.kind.endswith(",0)"))
         if allow_text:
-            typed = typed | (f.kind == "STRING")
+            value = F.when(f.text.rlike(INTEGER_TEXT), f.text.try_cast("bigint"))
+            return value, f.text.isNull() | value.isNotNull()
+        typed = f.kind.isin(INTEGER_KINDS) | (f.kind.startswith("DECIMAL") & f.kind.endswith(",0)"))
         value = F.when(typed & f.text.rlike(INTEGER_TEXT), f.text.try_cast("bigint"))
         return value, _absent(f.kind) | value.isNotNull()
 
-    return read
+    return Reader(read, typed=not allow_text)
 
 
 def read_decimal(result_type: str, allow_text: bool = True) -> Reader:
@@ -84,14 +92,13 @@ def read_decimal(result_type: str, allow_text: bool = True) -> Reader:
     """
 
     def read(f: FieldView):
-        typed = _is_number_kind(f.kind)
-        if allow_text:
-            typed = typed | (f.kind == "STRING")
+        typed = F.lit(True) if allow_text else _is_number_kind(f.kind)
         wide = F.when(typed & f.text.rlike(NUMBER_TEXT), f.text.try_cast("decimal(38,18)"))
         value = F.round(wide, 6).try_cast(result_type)
-        return value, _absent(f.kind) | value.isNotNull()
+        absent = f.text.isNull() if allow_text else _absent(f.kind)
+        return value, absent | value.isNotNull()
 
-    return read
+    return Reader(read, typed=not allow_text)
 
 
 def read_text() -> Reader:
@@ -100,7 +107,7 @@ def read_text() -> Reader:
     def read(f: FieldView):
         return F.when(f.kind == "STRING", f.text), _absent(f.kind) | (f.kind == "STRING")
 
-    return read
+    return Reader(read, typed=True)
 
 
 def read_instant() -> Reader:
@@ -114,7 +121,7 @@ def read_instant() -> Reader:
         value = F.coalesce(from_text, from_number)
         return value, _absent(f.kind) | value.isNotNull()
 
-    return read
+    return Reader(read, typed=True)
 
 
 def decode_object(df: DataFrame, fields: dict[str, tuple[str, Reader]], value: str = "value") -> DataFrame:
@@ -126,21 +133,26 @@ def decode_object(df: DataFrame, fields: dict[str, tuple[str, Reader]], value: s
     scalars, empty text) has neither.  Typed columns are null unless the
     record is an object.  Filter the result with :func:`decoded_filter`.
     """
-    schema = ", ".join(f"`{name}` variant" for name, _ in fields.values()) + f", `{CORRUPT}` string"
+    schema = ", ".join(
+        f"`{name}` {'variant' if reader.typed else 'string'}" for name, reader in fields.values()
+    ) + f", `{CORRUPT}` string"
     parsed = F.from_json(F.col(value), schema, JSON_OPTIONS)
     df = df.withColumn("_parsed", parsed)
     obj = F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT}").isNull() & F.col(value).rlike(r"^\s*\{")
-    views = {}
     cols = []
-    for i, (name, _) in enumerate(fields.values()):
+    for i, (name, reader) in enumerate(fields.values()):
         v = F.col(f"_parsed.`{name}`")
-        cols += [F.schema_of_variant(v).alias(f"_k{i}"), F.try_variant_get(v, "$", "string").alias(f"_t{i}")]
-        views[name] = i
+        if reader.typed:
+            cols += [F.schema_of_variant(v).alias(f"_k{i}"), F.try_variant_get(v, "$", "string").alias(f"_t{i}")]
     df = df.select("*", obj.alias("_object"), *cols)
     typed, ok = [], F.lit(True)
     for i, (column, (name, reader)) in enumerate(fields.items()):
-        view = FieldView(F.col(f"_parsed.`{name}`"), F.col(f"_k{i}"), F.col(f"_t{i}"))
-        val, good = reader(view)
+        raw = F.col(f"_parsed.`{name}`")
+        if reader.typed:
+            view = FieldView(F.col(f"_t{i}"), raw, F.col(f"_k{i}"))
+        else:
+            view = FieldView(raw)
+        val, good = reader.read(view)
         typed.append(F.when(F.col("_object"), val).alias(column))
         ok = ok & good
     json_null = F.col(value).rlike(r"^\s*null\s*$")
@@ -152,7 +164,7 @@ def decode_object(df: DataFrame, fields: dict[str, tuple[str, Reader]], value: s
         # Filters on decoded rows stay above this projection (see decoded_filter).
         F.spark_partition_id().alias("_decode_task"),
     )
-    helpers = ["_parsed"] + [c for i in range(len(fields)) for c in (f"_k{i}", f"_t{i}")]
+    helpers = ["_parsed"] + [c for i, (_, r) in enumerate(fields.values()) if r.typed for c in (f"_k{i}", f"_t{i}")]
     return out.drop(*helpers)
 
 
