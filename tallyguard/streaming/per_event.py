@@ -142,7 +142,8 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
         value = old_clocks.agg(F.max("_clock_us")).collect()[0][0]
         carried = None if value is None else int(value)
     flagged = with_late_flag(rows, job.rules, job.order_cols, job.clock_by, carried)
-    kept = flagged.where(~F.col("_late")).drop("_late")
+    # Alerts and window deltas both read the kept rows.
+    kept = flagged.where(~F.col("_late")).drop("_late").persist()
     windows = _read_part(spark, job, prev, "windows", WINDOWS_SCHEMA)
     updates = running_totals(kept, GROUP, job.order_cols, "amount", initial=windows)
     alerts = to_alerts(with_reason(suspicious(updates, job.rules), job.rules), job.detected_at, keep=list(job.keep))
@@ -183,13 +184,18 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
         merged = merged.where(deadline > F.lit(int(floor_clock)))
     merged.write.mode("overwrite").parquet(_state_part(job, batch_id, "windows"))
     delta.unpersist()
+    kept.unpersist()
     rows.unpersist()
 
 
 def _skip_copies(spark, job: DetectionJob, batch: DataFrame, prev: int, batch_id: int) -> DataFrame:
-    """Drop record copies: equal (partition, offset) in this batch, or at or below the partition's mark."""
+    """Drop records at or below their partition's mark (copies of records read in earlier batches).
+
+    Copies inside this batch are removed by the decoder, after decoding, on
+    the narrow typed rows.  The marks are one row per topic partition.
+    """
     marks = _read_part(spark, job, prev, "marks", MARK_SCHEMA)
-    batch = batch.dropDuplicates(["partition", "offset"]).join(F.broadcast(marks), "partition", "left")
+    batch = batch.join(F.broadcast(marks), "partition", "left")
     batch = batch.where(F.col("_hwm").isNull() | (F.col("offset") > F.col("_hwm"))).drop("_hwm")
     batch = batch.persist()
     new_marks = (
