@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.operators.lateness import with_late_flag
+from tallyguard.operators.rules import suspicious, to_alerts, with_reason
+from tallyguard.operators.scan import hot_groups
+from tallyguard.operators.stats import GROUP, running_stats
 from tallyguard.plans.detection import detect_alerts, windowed_transfers
 from tallyguard.rules import ISO_DURATION, SHORT_DURATION, UNIT_NANOS, Rules
 
@@ -66,12 +69,39 @@ def valid_rule_sets(rules: DataFrame) -> list[tuple[int, Rules]]:
     ]
 
 
+def _by_window(rule_sets: list[tuple[int, Rules]]) -> dict[int, list[tuple[int, Rules]]]:
+    groups: dict[int, list[tuple[int, Rules]]] = {}
+    for rule_id, rule in rule_sets:
+        groups.setdefault(rule.window_ms, []).append((rule_id, rule))
+    return groups
+
+
+def _window_pass(transfers: DataFrame, window_ms: int, detected_at: str | None):
+    """Lateness flags and running updates for one window size, shared by every rule set using it."""
+    rules = Rules(window_ms=window_ms)
+    extra = (detected_at,) if detected_at else ()
+    rows = windowed_transfers(transfers, rules, ("seq",), extra=extra)
+    hot = hot_groups(rows, GROUP, "seq")
+    flagged = with_late_flag(rows, rules)
+    updates = running_stats(flagged.where(~F.col("_late")).drop("_late"), hot=hot)
+    return flagged, updates
+
+
+def _rule_alerts(updates: DataFrame, rule_id: int, rule: Rules, detected_at: str | None) -> DataFrame:
+    alerts = to_alerts(with_reason(suspicious(updates, rule), rule), detected_at, keep=["seq"])
+    return alerts.select(F.lit(rule_id).cast("long").alias("rule_id"), *alerts.columns)
+
+
 def rule_sweep_alerts(transfers: DataFrame, rules: DataFrame, detected_at: str | None = None) -> DataFrame:
-    """Alerts of every valid rule set on the same transfers, tagged with rule_id."""
+    """Alerts of every valid rule set on the same transfers, tagged with rule_id.
+
+    Rule sets with the same window size share one lateness pass and one
+    running-total pass; only their thresholds differ.
+    """
     parts = []
-    for rule_id, rule in valid_rule_sets(rules):
-        alerts = detect_alerts(transfers, rule, detected_at=detected_at)
-        parts.append(alerts.select(F.lit(rule_id).cast("long").alias("rule_id"), *alerts.columns))
+    for window_ms, group in _by_window(valid_rule_sets(rules)).items():
+        _, updates = _window_pass(transfers, window_ms, detected_at)
+        parts += [_rule_alerts(updates, rule_id, rule, detected_at) for rule_id, rule in group]
     if not parts:
         return _empty_sweep(transfers)
     return reduce(DataFrame.unionByName, parts)
@@ -85,26 +115,27 @@ def _empty_sweep(transfers: DataFrame) -> DataFrame:
 def rule_sweep_summary(transfers: DataFrame, rules: DataFrame) -> DataFrame:
     """Per valid rule set: alerts by reason, alerting windows and accounts, and late rows."""
     parts = []
-    for rule_id, rule in valid_rule_sets(rules):
-        alerts = detect_alerts(transfers, rule).withColumn("rule_id", F.lit(rule_id).cast("long"))
-        summary = alerts.groupBy("rule_id").agg(
-            F.count(F.lit(1)).alias("alerts"),
-            F.count(F.when(F.col("reason") == "VELOCITY", 1)).alias("velocity_alerts"),
-            F.count(F.when(F.col("reason") == "AMOUNT", 1)).alias("amount_alerts"),
-            F.count_distinct("account_id", "window_start").alias("alerting_windows"),
-            F.count_distinct("account_id").alias("alerting_accounts"),
-        )
-        rows = windowed_transfers(transfers, rule, ("seq",))
-        late = with_late_flag(rows, rule).agg(F.count(F.when(F.col("_late"), 1)).alias("late_rows"))
-        base = late.select(F.lit(rule_id).cast("long").alias("rule_id"), "late_rows")
-        parts.append(
-            base.join(summary, "rule_id", "left").select(
-                "rule_id",
-                *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
-                  ["alerts", "velocity_alerts", "amount_alerts", "alerting_windows", "alerting_accounts"]],
-                F.col("late_rows").cast("long").alias("late_rows"),
+    for window_ms, group in _by_window(valid_rule_sets(rules)).items():
+        flagged, updates = _window_pass(transfers, window_ms, None)
+        late = flagged.agg(F.count(F.when(F.col("_late"), 1)).cast("long").alias("late_rows"))
+        for rule_id, rule in group:
+            alerts = _rule_alerts(updates, rule_id, rule, None)
+            summary = alerts.groupBy("rule_id").agg(
+                F.count(F.lit(1)).alias("alerts"),
+                F.count(F.when(F.col("reason") == "VELOCITY", 1)).alias("velocity_alerts"),
+                F.count(F.when(F.col("reason") == "AMOUNT", 1)).alias("amount_alerts"),
+                F.count_distinct("account_id", "window_start").alias("alerting_windows"),
+                F.count_distinct("account_id").alias("alerting_accounts"),
+            )
+            base = late.select(F.lit(rule_id).cast("long").alias("rule_id"), "late_rows")
+            parts.append(
+                base.join(summary, "rule_id", "left").select(
+                    "rule_id",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+                      ["alerts", "velocity_alerts", "amount_alerts", "alerting_windows", "alerting_accounts"]],
+                    "late_rows",
+                )
             )
-        )
     if not parts:
         raise ValueError("no valid rule set")
     return reduce(DataFrame.unionByName, parts)
