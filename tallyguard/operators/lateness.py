@@ -33,7 +33,7 @@ from tallyguard.rules import DEFAULT_RULES, Rules
 SINGLE_TASK_ROWS = 2_000_000
 
 
-def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=()) -> tuple[DataFrame, int]:
+def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=(), stage: bool = True) -> tuple[DataFrame, int]:
     """Per clock group and window: ``_close``, the arrival key of the first row at or past its end + grace.
 
     ``rows`` are valid rows with ``event_time``.  Returns the table
@@ -72,7 +72,11 @@ def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=()) -> tupl
             F.lit(None).cast(agg.schema["_m"].dataType).alias("_m"),
         )
     )
-    table = materialize(points.unionByName(asks))
+    # ``stage=False`` is for inputs already held in memory (a micro-batch):
+    # the small table is then recomputed from them instead of written.
+    table = points.unionByName(asks)
+    if stage:
+        table = materialize(table)
     n = table.count()
     if n <= SINGLE_TASK_ROWS:
         later = Window.partitionBy(*clock_by).orderBy(F.desc("_key"), F.asc("_q")).rowsBetween(
@@ -93,6 +97,7 @@ def with_late_flag(
     order_cols=("seq",),
     clock_by=(),
     carried_clock: DataFrame | None = None,
+    stage: bool = True,
 ) -> DataFrame:
     """Adds boolean ``_late`` to valid rows.
 
@@ -102,7 +107,7 @@ def with_late_flag(
     ``_clock_us`` for one clock per group.
     """
     clock_by = list(clock_by)
-    close, n = window_close(rows, rules, order_cols, clock_by)
+    close, n = window_close(rows, rules, order_cols, clock_by, stage)
     ws = floor_to(micros("event_time"), rules.window_us)
     # The close table has at most n rows (one per window and grid point).
     flagged = rows.withColumn("_ws", ws).join(bounded_broadcast(close, rows=n), clock_by + ["_ws"], "left")

@@ -85,6 +85,8 @@ class DetectionJob:
     decode: bool = False
     publish: dict | None = None
     extra: tuple = field(default_factory=tuple)
+    # State versions written by this process; older ones are removed once unneeded.
+    written: set = field(default_factory=set, repr=False, compare=False)
 
     @property
     def alerts_path(self) -> str:
@@ -141,7 +143,7 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     else:
         value = old_clocks.agg(F.max("_clock_us")).collect()[0][0]
         carried = None if value is None else int(value)
-    flagged = with_late_flag(rows, job.rules, job.order_cols, job.clock_by, carried)
+    flagged = with_late_flag(rows, job.rules, job.order_cols, job.clock_by, carried, stage=False)
     # Alerts and window deltas both read the kept rows.
     kept = flagged.where(~F.col("_late")).drop("_late").persist()
     windows = _read_part(spark, job, prev, "windows", WINDOWS_SCHEMA)
@@ -186,6 +188,20 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     delta.unpersist()
     kept.unpersist()
     rows.unpersist()
+    _retire_state(spark, job, batch_id)
+
+
+def _retire_state(spark: SparkSession, job: DetectionJob, batch_id: int) -> None:
+    """Remove the state of batch N - 2 if this process wrote it.
+
+    Batch N reads the state of N - 1; it only runs after N - 1 is committed,
+    so the state of N - 2 can no longer be read, even by a re-run of N.
+    """
+    job.written.add(batch_id)
+    old = batch_id - 2
+    if old in job.written:
+        state.remove(spark, state.batch_path(job.state_path, old))
+        job.written.discard(old)
 
 
 def _skip_copies(spark, job: DetectionJob, batch: DataFrame, prev: int, batch_id: int) -> DataFrame:
