@@ -42,9 +42,9 @@ def hot_groups(
     df: DataFrame,
     group_cols,
     order_col: str,
-    hot_rows: int = HOT_ROWS,
-    chunk_rows: int = CHUNK_ROWS,
-    fraction: float = SAMPLE_FRACTION,
+    hot_rows: int | None = None,
+    chunk_rows: int | None = None,
+    fraction: float | None = None,
     seed: int = 7,
 ) -> DataFrame | None:
     """Groups estimated to hold ``hot_rows`` rows or more, with their chunk layout.
@@ -54,6 +54,9 @@ def hot_groups(
     only decides how work is split, never what is computed.  There are at most
     (rows / hot_rows) such groups, so the table is small by construction.
     """
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
+    chunk_rows = CHUNK_ROWS if chunk_rows is None else chunk_rows
+    fraction = SAMPLE_FRACTION if fraction is None else fraction
     sample = df.select(*group_cols, order_col)
     if fraction < 1.0:
         sample = sample.sample(fraction=fraction, seed=seed)
@@ -157,7 +160,7 @@ def global_scan(
     how: str = "sum",
     inclusive: bool = True,
     clock_by=(),
-    chunk_rows: int = CHUNK_ROWS * 4,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``out_col``: the running sum or max of ``value`` in arrival order.
 
@@ -169,6 +172,7 @@ def global_scan(
     """
     order_cols = list(order_cols)
     clock_by = list(clock_by)
+    chunk_rows = CHUNK_ROWS * 4 if chunk_rows is None else chunk_rows
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     chunk = _range_chunks(df, order_cols[0], chunk_rows)
     if chunk is None:

@@ -37,3 +37,17 @@ def test_chunked_close_table_gives_same_alerts(spark, monkeypatch):
     assert alert_tuples(detect_alerts(events, Rules())) == want
     # 3:1@70 arrives after 4:1000@200 has closed the window [60, 120).
     assert want == ["3/60/5/50/VELOCITY", "4/180/1/1000/AMOUNT"]
+
+
+def test_running_stats_with_split_groups_matches_sql(spark, monkeypatch):
+    """Split every account window of the real log into chunks of about two rows."""
+    from tallyguard import jobs
+    from tests.compare import assert_same_rows
+    from tests.conftest import tables_dir
+
+    monkeypatch.setattr(scan, "HOT_ROWS", 4)
+    monkeypatch.setattr(scan, "CHUNK_ROWS", 2)
+    monkeypatch.setattr(scan, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(scan, "HOT_COLLECT", 100)  # also take the written-table path
+    tables = tables_dir("sf0.01")
+    assert_same_rows(jobs.running_stats(spark, tables), jobs.reference_sql("running_stats"), tables)
