@@ -5,24 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.operators.sizing import checkpoint_root
+from tallyguard.operators.sizing import materialize as cut
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read from there.
-
-    Everything behind it is computed once and survives lost executors.  Spark
-    removes the files when the result is no longer referenced, if
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo ``folds``; a null id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds

@@ -26,7 +26,7 @@ from tallyguard.llm.common import cut
 from tallyguard.llm.pieces import chunks
 from tallyguard.llm.recurrent import Adam, gru_back, gru_step, summed
 
-CLASSES, CLASS_WORDS = 32, 64
+CLASSES, CLASS_WORDS = 16, 64
 NETWORK_WORDS = CLASSES * CLASS_WORDS
 # Words whose counts travel to every task; the counts of all others are joined.
 COMMON_WORDS = 1 << 18
@@ -169,8 +169,13 @@ class LanguageModel:
 
 
 def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return chance, chance.sum(axis=1)
+    """Unscaled chances and their sums.
+
+    States lie within one of zero and each weight moves by ``Adam.rate`` a step
+    at most, so logits stay far below what overflows.
+    """
+    chance = np.exp(logits)
+    return chance, chance @ np.ones(logits.shape[1], chance.dtype)
 
 
 class Numbered:

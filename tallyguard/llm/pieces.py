@@ -19,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -203,20 +204,24 @@ def chunks(batch: pa.RecordBatch, column: str, most: int = CHUNK_CHARS) -> Itera
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> DataFrame:
-    """``(doc_id, pieces)`` for every row: one segmentation drawn per text, the same in every run.
+    """``(doc_id, pieces, n_pieces, lossless)`` for every row: one segmentation drawn per text, the same in every run.
 
-    A null text has no pieces and decodes to empty text; a null id counts as 0
-    for the draw.  Repeated rows get the same pieces.
+    ``lossless`` tells whether decoding gave back the very text.  A null text
+    has no pieces, as an empty one; a null id counts as 0 for the draw.
+    Repeated rows get the same pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch, "text"):
-                pieces = sample_pieces([t or "" for t in rows["text"].to_pylist()], [k or 0 for k in rows["doc_id"].to_pylist()], shared.value, seed)
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], pieces], ["doc_id", "pieces"])
+                texts = [t or "" for t in rows["text"].to_pylist()]
+                pieces = sample_pieces(texts, [k or 0 for k in rows["doc_id"].to_pylist()], shared.value, seed)
+                ids, ends = pieces.values.to_numpy(), pieces.offsets.to_numpy()
+                same = [decode_pieces(ids[a:b].tolist(), shared.value) == text for a, b, text in zip(ends, ends[1:], texts)]
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], pieces, pa.array(np.diff(ends)), pa.array(same, pa.bool_())], ["doc_id", "pieces", "n_pieces", "lossless"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(per_batch, "doc_id long, pieces array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(per_batch, "doc_id long, pieces array<int>, n_pieces int, lossless boolean")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
