@@ -1,10 +1,9 @@
-"""Materialising small intermediate tables and broadcasting them only when proven small."""
+"""Materialising intermediate tables and broadcasting them only when proven small."""
 
 from __future__ import annotations
 
 import logging
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Uses the folder the cluster names (``spark.checkpoint.dir`` or one set on
-    the SparkContext).  Only when none is set, as in a local session, a new
-    local folder is created for this session.
+    the SparkContext).  Only a local session may go without: it gets a new
+    local folder.  Elsewhere every executor would write to its own disk, so a
+    missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tallyguard-checkpoint-")
         log.warning("spark.checkpoint.dir is not set; using local folder %s", configured)
     sc.setCheckpointDir(configured)
@@ -35,16 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new table in the checkpoint folder and read it back.
+    """``df`` written once to the checkpoint folder and read from there.
 
-    Used for small aggregates that are read more than once: the large input
-    behind them is scanned once, their lineage is cut, and a lost executor
-    re-reads the written table instead of recomputing from the source.
+    Used for tables that are read more than once: the input behind them is
+    scanned once, their lineage is cut, and a lost executor re-reads the
+    written rows.  Spark removes the files when nothing refers to the table any
+    more, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/tallyguard-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
