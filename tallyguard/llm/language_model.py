@@ -29,12 +29,12 @@ from tallyguard.llm.recurrent import Adam, gru_back, gru_step, summed
 CLASSES, CLASS_WORDS = 16, 64
 NETWORK_WORDS = CLASSES * CLASS_WORDS
 # Words whose counts travel to every task; the counts of all others are joined.
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 17
 ENDINGS = 512
 STATE = 16
 SMOOTHING = 0.1
 LANES, STEPS = 256, 64
-TEXT_BYTES = 6_000_000
+TEXT_BYTES = 1_500_000
 # The network trains on a bounded sample: so many documents, none longer than this.
 TRAINING_DOCS, TRAINING_BYTES, TRAINING_ROUNDS = 1000, 20_000, 3
 END = b""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 SPACE = 0x2581
 SHARPNESS = 1.0
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 1_000_000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 UNITS = re.compile(r" *[^ ]+| +\Z")
 

@@ -25,7 +25,7 @@ from tallyguard.llm.recurrent import Adam, gru_back, gru_step, sigmoid, summed
 WINDOW, STRIDE = 32, 24
 WORD_SIZE, STATE = 8, 8
 FRAGMENT, FRAGMENT_ROWS = 5, 1 << 15
-TEXT_BYTES = 3_000_000
+TEXT_BYTES = 1_000_000
 WINDOWS_AT_ONCE = 2048
 # Training: texts beyond this size are left out of the sample, so its memory is bounded.
 TRAINING_BYTES = 50_000
