@@ -1,11 +1,11 @@
 """Strict typed reads of JSON objects.
 
 Each record is parsed once: ``from_json`` extracts the known fields and
-skips the rest (free text, nested metadata), and records that are not a
-JSON object land in a corrupt-record column.  A field that accepts a number
-or its text is read as raw text (the number exactly as written, or the
-string's content) and checked against a pattern.  A field whose JSON type
-matters (text only, number only, text or number with different meanings)
+skips the rest (free text, nested metadata).  The parser stops at the end of
+the first value, so a record is read as the first element of an array that a
+marker object closes: only a single complete value leaves the marker second.  A field that accepts an integer
+or its text is read as raw text and checked against a pattern.  A field whose JSON type
+or exact digits matter (text only, decimals, text or number with different meanings)
 is read as a VARIANT, and its JSON type (``schema_of_variant``) and text
 are computed once.  Spark's own variant casts are lenient (1.5 becomes the
 integer 1, ``true`` the number 1), hence the explicit type and text checks.
@@ -34,10 +34,9 @@ ISO_HAS_ZONE = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
 # JSON number kinds as ``schema_of_variant`` names them (plus DECIMAL(p,s)).
 NUMBER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-CORRUPT = "_not_an_object"
+END = "_end"
 # Parser settings: strict JSON, no single quotes or other extensions.
 JSON_OPTIONS = {
-    "columnNameOfCorruptRecord": CORRUPT,
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -88,17 +87,17 @@ def read_long(allow_text: bool = True) -> Reader:
 def read_decimal(result_type: str, allow_text: bool = True) -> Reader:
     """A JSON number (or numeric text) rounded half away from zero to the result scale.
 
-    A value with more integer digits than ``result_type`` holds is bad.
+    Read as a VARIANT even where text is allowed: as plain text a number would
+    pass through a double first and be rounded twice.  A value with more integer digits than ``result_type`` holds is bad.
     """
 
     def read(f: FieldView):
         typed = F.lit(True) if allow_text else _is_number_kind(f.kind)
-        wide = F.when(typed & f.text.rlike(NUMBER_TEXT), f.text.try_cast("decimal(38,18)"))
-        value = F.round(wide, 6).try_cast(result_type)
+        value = F.when(typed & f.text.rlike(NUMBER_TEXT), f.text.try_cast(result_type))
         absent = f.text.isNull() if allow_text else _absent(f.kind)
         return value, absent | value.isNotNull()
 
-    return Reader(read, typed=not allow_text)
+    return Reader(read, typed=True)
 
 
 def read_text() -> Reader:
@@ -135,10 +134,13 @@ def decode_object(df: DataFrame, fields: dict[str, tuple[str, Reader]], value: s
     """
     schema = ", ".join(
         f"`{name}` {'variant' if reader.typed else 'string'}" for name, reader in fields.values()
-    ) + f", `{CORRUPT}` string"
-    parsed = F.from_json(F.col(value), schema, JSON_OPTIONS)
-    df = df.withColumn("_parsed", parsed)
-    obj = F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT}").isNull() & F.col(value).rlike(r"^\s*\{")
+    ) + f", `{END}` string"
+    mark = F.xxhash64(value).cast("string")  # no text can hold a marker made from its own hash
+    closed = F.concat(F.lit("["), F.col(value), F.lit(f',{{"{END}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(closed, f"array<struct<{schema}>>", JSON_OPTIONS)
+    df = df.withColumn("_all", parsed).withColumn("_parsed", F.get("_all", F.lit(0)))
+    whole = (F.size("_all") == 2) & (F.get("_all", F.lit(1))[END] == mark)
+    obj = F.coalesce(whole, F.lit(False)) & F.col("_parsed").isNotNull() & F.col(value).rlike(r"^\s*\{")
     cols = []
     for i, (name, reader) in enumerate(fields.values()):
         v = F.col(f"_parsed.`{name}`")
@@ -164,7 +166,7 @@ def decode_object(df: DataFrame, fields: dict[str, tuple[str, Reader]], value: s
         # Filters on decoded rows stay above this projection (see decoded_filter).
         F.spark_partition_id().alias("_decode_task"),
     )
-    helpers = ["_parsed"] + [c for i, (_, r) in enumerate(fields.values()) if r.typed for c in (f"_k{i}", f"_t{i}")]
+    helpers = ["_all", "_parsed"] + [c for i, (_, r) in enumerate(fields.values()) if r.typed for c in (f"_k{i}", f"_t{i}")]
     return out.drop(*helpers)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.operators import lateness, lookups, prepare, reports, stats
 from tallyguard.operators.rules import suspicious, to_alerts, with_reason
+from tallyguard.operators.scan import hot_groups
 from tallyguard.operators.sizing import checkpoint_root
 from tallyguard.plans import detection, sweep, tables as table_writes
 from tallyguard.rules import DEFAULT_RULES, Rules
@@ -96,12 +97,14 @@ def window_stats(spark: SparkSession, tables: str) -> DataFrame:
     return stats.window_stats(_windowed(spark, tables))
 
 
-def running_stats(spark: SparkSession, tables: str) -> DataFrame:
-    rows = _windowed(spark, tables)
-    from tallyguard.operators.scan import hot_groups
+def _running(spark: SparkSession, tables: str) -> DataFrame:
+    """Running updates of all transfers (no lateness rule), hot account windows split."""
+    rows = _windowed(spark, tables, extra=("event_time",))
+    return stats.running_stats(rows, hot=hot_groups(rows, stats.GROUP))
+
 
-    hot = hot_groups(rows, stats.GROUP, "seq")
-    return stats.running_stats(rows, hot=hot).select("seq", *stats.GROUP, "tx_count", "total_amount")
+def running_stats(spark: SparkSession, tables: str) -> DataFrame:
+    return _running(spark, tables).select("seq", *stats.GROUP, "tx_count", "total_amount")
 
 
 def drop_late(spark: SparkSession, tables: str) -> DataFrame:
@@ -120,20 +123,16 @@ def _updates(spark: SparkSession, tables: str) -> DataFrame:
 
 def suspicious_updates(spark: SparkSession, tables: str) -> DataFrame:
     """Running updates (no lateness rule) that meet a rule."""
-    rows = _windowed(spark, tables)
-    updates = stats.running_stats(rows)
-    return suspicious(updates, DEFAULT_RULES).select("seq", *stats.GROUP, "tx_count", "total_amount")
+    return suspicious(_running(spark, tables), DEFAULT_RULES).select("seq", *stats.GROUP, "tx_count", "total_amount")
 
 
 def alert_reason(spark: SparkSession, tables: str) -> DataFrame:
-    rows = _windowed(spark, tables)
-    updates = with_reason(suspicious(stats.running_stats(rows), DEFAULT_RULES), DEFAULT_RULES)
+    updates = with_reason(suspicious(_running(spark, tables), DEFAULT_RULES), DEFAULT_RULES)
     return updates.select("seq", *stats.GROUP, "tx_count", "total_amount", "reason")
 
 
 def alert_rows(spark: SparkSession, tables: str) -> DataFrame:
-    rows = _windowed(spark, tables)
-    updates = with_reason(suspicious(stats.running_stats(rows), DEFAULT_RULES), DEFAULT_RULES)
+    updates = with_reason(suspicious(_running(spark, tables), DEFAULT_RULES), DEFAULT_RULES)
     return to_alerts(updates, detected_at="event_time")
 
 

@@ -3,8 +3,8 @@
 A running count or total "in arrival order" is a prefix scan.  Done with one
 window function per group, a hot group (one account holding a large share of
 all transfers, or a long window) lands in a single task.  Here a group whose
-sampled size shows it is hot is cut into chunks of consecutive arrival
-order; each chunk is scanned in its own task, chunk totals are prefix-summed
+sampled size shows it is hot is cut into chunks of a fixed range of arrival
+order, which no late row can stretch; each chunk is scanned in its own task, chunk totals are prefix-summed
 in a small table, and each row adds the totals of the chunks before it.
 Cold groups keep a single chunk, so for them this is the plain window.
 """
@@ -20,7 +20,7 @@ from tallyguard.operators.sizing import bounded_broadcast, materialize
 
 # A group with at least this many rows is split into chunks.
 HOT_ROWS = 1_000_000
-# Rows per chunk of a split group.
+# Arrival positions per chunk of a split group; positions are unique, so also the most rows (per topic partition).
 CHUNK_ROWS = 250_000
 # Share of rows sampled to find hot groups.
 SAMPLE_FRACTION = 0.01
@@ -41,34 +41,28 @@ def order_key(order_cols) -> Column:
 def hot_groups(
     df: DataFrame,
     group_cols,
-    order_col: str,
     hot_rows: int | None = None,
-    chunk_rows: int | None = None,
     fraction: float | None = None,
     seed: int = 7,
 ) -> DataFrame | None:
-    """Groups estimated to hold ``hot_rows`` rows or more, with their chunk layout.
+    """Groups estimated to hold ``hot_rows`` rows or more, marked ``_hot``, or None when no group is.
 
-    Returns ``group_cols + [_lo, _width]`` (chunk = floor((order - _lo) / _width))
-    or None when no group is hot.  The estimate comes from a sample, so it
+     The estimate comes from a sample, so it
     only decides how work is split, never what is computed.  There are at most
     (rows / hot_rows) such groups, so the table is small by construction.
     """
     hot_rows = HOT_ROWS if hot_rows is None else hot_rows
-    chunk_rows = CHUNK_ROWS if chunk_rows is None else chunk_rows
     fraction = SAMPLE_FRACTION if fraction is None else fraction
-    sample = df.select(*group_cols, order_col)
+    sample = df.select(*group_cols)
     if fraction < 1.0:
         sample = sample.sample(fraction=fraction, seed=seed)
     floor_count = max(1, int(hot_rows * fraction / 2))
     agg = (
         sample.groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+        .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= F.lit(floor_count))
     )
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(fraction * chunk_rows)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / chunks)).cast("long")
-    hot = agg.select(*group_cols, "_lo", width.alias("_width"))
+    hot = agg.select(*group_cols, F.lit(True).alias("_hot"))
     # Up to HOT_COLLECT groups travel through the driver (a bounded, tiny
     # list); more than that are written to the checkpoint folder instead.
     rows = hot.limit(HOT_COLLECT + 1).collect()
@@ -101,20 +95,19 @@ def running_totals(
     ord0 = order_cols[0]
     if hot is not None:
         df = df.join(hot, group_cols, "left")
-        chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-            F.floor((F.col(ord0) - F.col("_lo")) / F.col("_width"))
-        )
+        chunk = F.when(F.col("_hot"), F.floor(F.col(ord0) / CHUNK_ROWS)).otherwise(0)
     else:
         chunk = F.lit(0)
     df = df.withColumn("_chunk", chunk.cast("long"))
     amount = F.coalesce(F.col(amount_col).cast("decimal(24,6)"), zero())
+    rows = df
     w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     df = df.select("*", F.count(F.lit(1)).over(w).alias("_n"), F.sum(amount).over(w).alias("_s"))
     if hot is not None:
         totals = (
-            df.where(F.col("_width").isNotNull())
+            rows.where("_hot")
             .groupBy(*group_cols, "_chunk")
-            .agg(F.max("_n").alias("_cn"), F.max_by("_s", "_n").alias("_cs"))
+            .agg(F.count(F.lit(1)).alias("_cn"), F.sum(amount).alias("_cs"))
         )
         before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(
@@ -128,7 +121,7 @@ def running_totals(
         df = df.withColumn("_n", F.col("_n") + F.coalesce(F.col("_on"), F.lit(0))).withColumn(
             "_s", F.col("_s") + F.coalesce(F.col("_os"), zero())
         )
-        df = df.drop("_on", "_os", "_lo", "_width")
+        df = df.drop("_on", "_os", "_hot")
     if initial is not None:
         df = df.join(initial, group_cols, "left")
         df = df.withColumn("_n", F.col("_n") + F.coalesce(F.col("_n0"), F.lit(0))).withColumn(

@@ -48,7 +48,7 @@ def running_window_updates(
     rows = windowed_transfers(transfers, rules, order_cols, clock_by, extra)
     if stage_input:
         rows = materialize(rows)
-    hot = hot_groups(rows, GROUP, order_cols[0]) if find_hot else None
+    hot = hot_groups(rows, GROUP) if find_hot else None
     kept = drop_late(rows, rules, order_cols, clock_by)
     return running_stats(kept, order_cols, hot=hot)
 

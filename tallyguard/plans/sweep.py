@@ -16,6 +16,7 @@ from tallyguard.plans.detection import detect_alerts, windowed_transfers
 from tallyguard.rules import ISO_DURATION, SHORT_DURATION, UNIT_NANOS, Rules
 
 DEFAULT_AMOUNT = Decimal(1000)
+SUMMARY = "rule_id long, alerts long, velocity_alerts long, amount_alerts long, alerting_windows long, alerting_accounts long, late_rows long"
 
 
 def _duration_nanos(text: Column) -> Column:
@@ -28,14 +29,15 @@ def _duration_nanos(text: Column) -> Column:
 
     has_part = reduce(lambda a, b: a | b, [F.regexp_extract(iso, ISO_DURATION, i) != "" for i in range(2, 6)])
     iso_ok = iso.rlike(ISO_DURATION) & has_part & ~iso.endswith("T")
-    seconds = ((part(2) * 24 + part(3)) * 60 + part(4)) * 60 + part(5)
+    times = lambda a, b: F.try_multiply(a, F.lit(b))  # an oversized window is null and spoils its own rule only
+    seconds = F.try_add(times(F.try_add(times(F.try_add(times(part(2), 24), part(3)), 60), part(4)), 60), part(5))
     frac = F.rpad(F.regexp_extract(iso, ISO_DURATION, 6), 9, "0").try_cast("decimal(38,0)")
     sign = F.when(F.regexp_extract(iso, ISO_DURATION, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    iso_ns = sign * (seconds * F.lit(10**9) + F.coalesce(frac, F.lit(0)))
+    iso_ns = F.try_multiply(sign, F.try_add(times(seconds, 10**9), F.coalesce(frac, F.lit(0).cast("decimal(38,0)"))))
     short = F.lower(s)
     unit = F.regexp_extract(short, SHORT_DURATION, 2)
     unit_ns = reduce(lambda acc, kv: acc.when(unit == kv[0], F.lit(kv[1])), UNIT_NANOS.items(), F)
-    short_ns = F.regexp_extract(short, SHORT_DURATION, 1).try_cast("decimal(38,0)") * unit_ns.cast("decimal(38,0)")
+    short_ns = F.try_multiply(F.regexp_extract(short, SHORT_DURATION, 1).try_cast("decimal(38,0)"), unit_ns.cast("decimal(38,0)"))
     return F.when(iso_ok, iso_ns).when(short.rlike(SHORT_DURATION), short_ns)
 
 
@@ -81,7 +83,7 @@ def _window_pass(transfers: DataFrame, window_ms: int, detected_at: str | None):
     rules = Rules(window_ms=window_ms)
     extra = (detected_at,) if detected_at else ()
     rows = windowed_transfers(transfers, rules, ("seq",), extra=extra)
-    hot = hot_groups(rows, GROUP, "seq")
+    hot = hot_groups(rows, GROUP)
     flagged = with_late_flag(rows, rules)
     updates = running_stats(flagged.where(~F.col("_late")).drop("_late"), hot=hot)
     return flagged, updates
@@ -137,5 +139,5 @@ def rule_sweep_summary(transfers: DataFrame, rules: DataFrame) -> DataFrame:
                 )
             )
     if not parts:
-        raise ValueError("no valid rule set")
+        return transfers.sparkSession.createDataFrame([], SUMMARY)
     return reduce(DataFrame.unionByName, parts)

@@ -1,7 +1,6 @@
 """Alert feed: consume the alert topic, log each alert, keep the newest for lookups.
 
-Each micro-batch skips record copies (offsets at or below what was already
-read per partition), decodes alerts (undecodable records go to a reject
+Each micro-batch skips copies of records that an earlier one read, decodes alerts (undecodable records go to a reject
 folder and never stop the stream), writes one log line per alert, and
 refreshes the table of the newest alerts (at most ``capacity`` rows, kept
 with the batch's state).
@@ -12,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -23,7 +21,6 @@ from tallyguard.streaming import state
 LINE_SCHEMA = StructType(
     [StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("line", StringType())]
 )
-MARK_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("_hwm", LongType())])
 
 
 @dataclass
@@ -43,6 +40,10 @@ class FeedJob:
     def rejects_path(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def seen_path(self) -> str:
+        return f"{self.root}/seen"
+
     @property
     def state_path(self) -> str:
         return f"{self.root}/state"
@@ -57,9 +58,8 @@ def _read(spark, path, schema):
 def process_batch(job: FeedJob, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
     prev = state.batch_path(job.state_path, batch_id - 1)
-    marks = _read(spark, f"{prev}/marks", MARK_SCHEMA) if batch_id > 0 else spark.createDataFrame([], MARK_SCHEMA)
-    fresh = batch.dropDuplicates(["partition", "offset"]).join(F.broadcast(marks), "partition", "left")
-    fresh = fresh.where(F.col("_hwm").isNull() | (F.col("offset") > F.col("_hwm"))).drop("_hwm").persist()
+    batch = batch.persist()
+    fresh = state.unseen(batch, job.seen_path, batch_id).dropDuplicates(["partition", "offset"]).persist()
     decoded = decode_alerts(fresh, on_error="reject")
     state.write_batch(decoded.rejects, job.rejects_path, batch_id)
     alerts = decoded.transfers.persist()
@@ -67,17 +67,12 @@ def process_batch(job: FeedJob, batch: DataFrame, batch_id: int) -> None:
     state.write_batch(lines, job.lines_path, batch_id)
     state.write_batch(lines.select("line"), job.log_path, batch_id, fmt="text")
     here = state.batch_path(job.state_path, batch_id)
-    new_marks = (
-        marks.unionByName(fresh.groupBy("partition").agg(F.max("offset").alias("_hwm")))
-        .groupBy("partition")
-        .agg(F.max("_hwm").alias("_hwm"))
-    )
-    new_marks.write.mode("overwrite").parquet(f"{here}/marks")
     previous = _read(spark, f"{prev}/latest", alerts.schema) if batch_id > 0 else alerts.limit(0)
     latest = previous.unionByName(alerts.select(*DECODED_ALERT_COLUMNS)).orderBy(*newest_first()).limit(job.capacity)
     latest.write.mode("overwrite").parquet(f"{here}/latest")
     alerts.unpersist()
     fresh.unpersist()
+    batch.unpersist()
 
 
 def start_feed(source: DataFrame, job: FeedJob, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DecimalType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -73,13 +72,17 @@ class DetectionJob:
     ``order_cols`` is the arrival order (``seq``, or ``offset, partition``
     for a topic), ``clock_by`` the columns that each keep their own lateness
     clock (``partition`` for a topic).  ``root`` is a folder next to the
-    checkpoint that holds state and outputs.
+    checkpoint that holds state and outputs.  ``clocks`` lists all values of the
+    first ``clock_by`` column, e.g. every partition of the topic: a window's
+    state expires once the clocks of all of them have passed it.  Without the
+    list nobody knows which clocks are still to come, and no state expires.
     """
 
     root: str
     rules: Rules = DEFAULT_RULES
     order_cols: tuple = ("seq",)
     clock_by: tuple = ()
+    clocks: tuple = ()
     keep: tuple = ("seq",)
     detected_at: str | None = None
     decode: bool = False
@@ -96,6 +99,14 @@ class DetectionJob:
     def rejects_path(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def late_path(self) -> str:
+        return f"{self.root}/late"
+
+    @property
+    def seen_path(self) -> str:
+        return f"{self.root}/seen"
+
     @property
     def deltas_path(self) -> str:
         return f"{self.root}/window_deltas"
@@ -109,9 +120,6 @@ class DetectionJob:
         return StructType(fields + [StructField("_clock_us", LongType())])
 
 
-MARK_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("_hwm", LongType())])
-
-
 def _state_part(job: DetectionJob, batch_id: int, part: str) -> str:
     return f"{state.batch_path(job.state_path, batch_id)}/{part}"
 
@@ -127,9 +135,10 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     """Detection for one micro-batch, continuing from the state of the one before."""
     spark = batch.sparkSession
     prev = batch_id - 1
+    received = None
     if job.decode:
-        batch = _skip_copies(spark, job, batch, prev, batch_id)
-        decoded = decode_transfers(batch, on_error="reject")
+        received = batch.persist()
+        decoded = decode_transfers(state.unseen(received, job.seen_path, batch_id), on_error="reject")
         state.write_batch(decoded.rejects, job.rejects_path, batch_id)
         batch = decoded.transfers
     extra = tuple(c for c in (*job.keep, job.detected_at, *job.extra) if c and c not in GROUP)
@@ -146,6 +155,7 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     flagged = with_late_flag(rows, job.rules, job.order_cols, job.clock_by, carried, stage=False)
     # Alerts and window deltas both read the kept rows.
     kept = flagged.where(~F.col("_late")).drop("_late").persist()
+    state.write_batch(flagged.where("_late").drop("_late"), job.late_path, batch_id)
     windows = _read_part(spark, job, prev, "windows", WINDOWS_SCHEMA)
     updates = running_totals(kept, GROUP, job.order_cols, "amount", initial=windows)
     alerts = to_alerts(with_reason(suspicious(updates, job.rules), job.rules), job.detected_at, keep=list(job.keep))
@@ -175,7 +185,9 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     clocks_path = _state_part(job, batch_id, "clocks")
     spark.createDataFrame(clock_rows, clock_schema).coalesce(1).write.mode("overwrite").parquet(clocks_path)
     known = [r["_clock_us"] for r in clock_rows if r["_clock_us"] is not None]
-    floor_clock = min(known) if known else None
+    told = {r[job.clock_by[0]] for r in clock_rows} if job.clock_by else set()
+    complete = not job.clock_by or (job.clocks and told >= set(job.clocks))
+    floor_clock = min(known) if known and complete else None
     merged = (
         windows.unionByName(delta.select(*GROUP, F.col("tx_count").alias("_n0"), F.col("total_amount").alias("_s0")))
         .groupBy(*GROUP)
@@ -188,6 +200,8 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     delta.unpersist()
     kept.unpersist()
     rows.unpersist()
+    if received is not None:
+        received.unpersist()
     _retire_state(spark, job, batch_id)
 
 
@@ -204,25 +218,6 @@ def _retire_state(spark: SparkSession, job: DetectionJob, batch_id: int) -> None
         job.written.discard(old)
 
 
-def _skip_copies(spark, job: DetectionJob, batch: DataFrame, prev: int, batch_id: int) -> DataFrame:
-    """Drop records at or below their partition's mark (copies of records read in earlier batches).
-
-    Copies inside this batch are removed by the decoder, after decoding, on
-    the narrow typed rows.  The marks are one row per topic partition.
-    """
-    marks = _read_part(spark, job, prev, "marks", MARK_SCHEMA)
-    batch = batch.join(F.broadcast(marks), "partition", "left")
-    batch = batch.where(F.col("_hwm").isNull() | (F.col("offset") > F.col("_hwm"))).drop("_hwm")
-    batch = batch.persist()
-    new_marks = (
-        marks.unionByName(batch.groupBy("partition").agg(F.max("offset").alias("_hwm")))
-        .groupBy("partition")
-        .agg(F.max("_hwm").alias("_hwm"))
-    )
-    new_marks.write.mode("overwrite").parquet(_state_part(job, batch_id, "marks"))
-    return batch
-
-
 def _publish(records: DataFrame, publish: dict, batch_id: int) -> None:
     """Write encoded alert records to the alert topic (``format: kafka``) or a folder per batch."""
     fmt = publish.get("format", "json")

@@ -9,6 +9,7 @@ state of batch N is read by batch N + 1 only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -46,3 +47,26 @@ def read_all_batches(spark: SparkSession, root: str, schema: StructType) -> Data
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
+
+
+# Offsets of one folder of processed record keys.
+OFFSET_BLOCK = 1_000_000
+
+
+def unseen(records: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Topic records whose (partition, offset) no earlier batch has processed.
+
+    The keys of this batch are stored under ``root`` by block of offsets, so a
+    check reads only the blocks that the batch touches, in whatever order
+    offsets arrive.  A re-run of a batch replaces its keys and ignores them.
+    """
+    spark = records.sparkSession
+    block = F.floor(F.col("offset") / OFFSET_BLOCK).cast("long")
+    keys = records.select("partition", "offset", block.alias("block")).distinct()
+    touched = [r.block for r in keys.select("block").distinct().collect()]
+    if path_exists(spark, root):
+        earlier = spark.read.schema("partition int, offset long, block long, batch long").option("basePath", root).parquet(f"{root}/batch=*")
+        earlier = earlier.where((F.col("batch") < batch_id) & F.col("block").isin(touched))
+        records = records.join(earlier.select("partition", "offset"), ["partition", "offset"], "left_anti").select(records.columns)
+    keys.write.mode("overwrite").partitionBy("block").parquet(batch_path(root, batch_id))
+    return records
