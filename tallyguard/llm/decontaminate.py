@@ -26,29 +26,22 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
 
 
-def _seed(words: Column, at: Column, mask: int) -> Column:
-    return F.xxhash64(F.lit(mask), *(F.get(words, at + i) for i, c in enumerate(MASKS[mask]) if c == "1"))
+def _seeds(words: Column) -> Column:
+    """``(at, seed)`` for every mask at every position where it fits; null if there is none."""
 
+    def seeds(at: Column) -> Column:
+        hashed = lambda number, mask: F.xxhash64(F.lit(number), *(F.get(words, at + i) for i, c in enumerate(mask) if c == "1"))
+        return F.array(*(F.struct(at.alias("at"), hashed(n, mask).alias("seed")) for n, mask in enumerate(MASKS)))
 
-def _positions(words: Column) -> Column:
-    """The positions at which a mask fits; null if there is none."""
-    return F.when(F.size(words) >= len(MASKS[0]), F.sequence(F.lit(0), F.size(words) - len(MASKS[0])))
+    fits = F.size(words) - len(MASKS[0])
+    return F.when(fits >= 0, F.flatten(F.transform(F.sequence(F.lit(0), fits), seeds)))
 
 
 def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct ``(doc_id, item_id, shift)``: where an item's first word would lie in the text.
-
-    The masks take turns over the positions of a text and all apply at every
-    position of an item, so a text needs one seed per word.
-    """
-    every = F.flatten(F.transform(_positions(F.col("item")), lambda at: F.array(*(F.struct(at.alias("item_at"), _seed(F.col("item"), at, m).alias("seed")) for m in range(len(MASKS))))))
-    of_items = cut(items.select("item_id", F.inline(every)))
-
-    def turn(words: Column, at: Column) -> Column:
-        return F.when(at % 2 == 0, _seed(words, at, 0)).otherwise(_seed(words, at, 1))
-
+    """Distinct ``(doc_id, item_id, shift)``: where an item's first word would lie in the text."""
+    of_items = cut(items.select("item_id", F.inline(_seeds(F.col("item")))).withColumnRenamed("at", "item_at"))
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    of_texts = texts.select("doc_id", F.posexplode(F.transform(_positions(F.col("words")), lambda at: turn(F.col("words"), at))).alias("at", "seed"))
+    of_texts = texts.select("doc_id", F.inline(_seeds(F.col("words"))))
     return of_texts.join(bounded_broadcast(of_items), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
 

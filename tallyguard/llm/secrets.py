@@ -24,6 +24,7 @@ KINDS = ("assign", "access", "hex", "random")
 # Characters of long strings lie between "+" and "z".
 FIRST, WIDTH = ord("+"), ord("z") - ord("+") + 1
 SMOOTHING = 0.5
+BACKOFF = 5.0
 MIN_RATIO = log(1000)
 
 
@@ -79,13 +80,17 @@ def transition_weights(samples: DataFrame) -> list[float]:
     counts = {(r.random, r.pair): r["count"] for r in counted.collect()}
     letters = [chr(FIRST + i) for i in range(WIDTH)]
 
-    def chance(random: bool, a: str, total: float, b: str) -> float:
-        return (counts.get((random, a + b), 0) + SMOOTHING) / (total + SMOOTHING * WIDTH)
+    single, total = {}, {}
+    for random in (True, False):
+        ends = {b: sum(counts.get((random, a + b), 0) for a in letters) for b in letters}
+        single |= {(random, b): (n + SMOOTHING) / (sum(ends.values()) + SMOOTHING * WIDTH) for b, n in ends.items()}
+        total |= {(random, a): sum(counts.get((random, a + b), 0) for b in letters) for a in letters}
 
-    weights = []
-    for a in letters:
-        totals = {r: sum(counts.get((r, a + b), 0) for b in letters) for r in (True, False)}
-        weights += [log(chance(True, a, totals[True], b) / chance(False, a, totals[False], b)) for b in letters]
+    def chance(random: bool, a: str, b: str) -> float:
+        """Of ``b`` after ``a``; where ``a`` is rarely seen, nearly that of ``b`` anywhere."""
+        return (counts.get((random, a + b), 0) + BACKOFF * single[random, b]) / (total[random, a] + BACKOFF)
+
+    weights = [log(chance(True, a, b) / chance(False, a, b)) for a in letters for b in letters]
     return weights
 
 

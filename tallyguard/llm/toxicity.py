@@ -215,8 +215,9 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 5) -> ToxicityMode
         mistaken = calm[strongest[calm] > -2] if turn else calm[:0]
         picked = np.concatenate([np.repeat(toxic, max(1, len(calm) // len(toxic) // 2)), calm, np.repeat(mistaken, 8), rng.choice(clean, len(calm) // 2)])
         rng.shuffle(picked)
-        for at in range(0, len(picked), BATCH):
-            windows = picked[at : at + BATCH]
+        size = min(BATCH, max(8, len(picked) // 40))
+        for at in range(0, len(picked), size):
+            windows = picked[at : at + size]
             adam.step(model.gradients(words, windows, labels[owner[windows]]))
         strongest = model.window_logits(words)
     return model
