@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.time import micros
-from tallyguard.operators.scan import global_scan
+from tallyguard.operators.scan import global_scan, in_ranges
+from tallyguard.operators.sizing import materialize
 
 CAPACITY = 200
 DEFAULT_LIMIT = 50
@@ -64,7 +65,8 @@ def lookup_replay(alerts: DataFrame, lookups: DataFrame, capacity: int = CAPACIT
     buffer is then alerts with index in (n - capacity, n]: an equi-join on
     blocks of ``capacity`` consecutive indexes (at most two blocks per
     request) followed by a range filter, so each request meets at most
-    2 * capacity alerts.
+    2 * capacity alerts.  Alerts enter the join once for everybody and once
+    under their account, so a request for one account meets only its alerts.
     """
     a = alerts.select(
         micros("timestamp").alias("_t"),
@@ -86,14 +88,18 @@ def lookup_replay(alerts: DataFrame, lookups: DataFrame, capacity: int = CAPACIT
         F.col("account_id").alias("_want"),
         "lim",
     )
-    merged = a.unionByName(q)
+    # Written before it is cut into ranges, which reads it twice: alerts are decoded once.
+    merged = materialize(a.unionByName(q))
     order = ["_t", "_kind", "partition", "offset", "request_id"]
-    counted = global_scan(merged, order, (F.col("_kind") == 0).cast("long"), "_idx", how="sum")
+    counted = global_scan(in_ranges(merged, order), order, (F.col("_kind") == 0).cast("long"), "_idx", how="sum", chunk=F.col("_chunk"))
     indexed = counted.withColumn("_block", F.floor((F.col("_idx") - 1) / F.lit(capacity)).cast("long"))
     buf = indexed.where(F.col("_kind") == 0).drop("request_id", "_want", "lim")
-    req = indexed.where((F.col("_kind") == 1) & (F.col("_idx") > 0)).select(
+    buf = buf.withColumn("_account", F.explode(F.array_distinct(F.array(F.lit(""), "account_id"))))
+    # Empty text names no account, so such a request finds nothing.
+    asked = (F.col("_kind") == 1) & (F.col("_idx") > 0) & (F.col("_want").isNull() | (F.col("_want") != ""))
+    req = indexed.where(asked).select(
         "request_id",
-        "_want",
+        F.coalesce("_want", F.lit("")).alias("_account"),
         "lim",
         F.col("_idx").alias("_n"),
         F.explode(
@@ -105,10 +111,8 @@ def lookup_replay(alerts: DataFrame, lookups: DataFrame, capacity: int = CAPACIT
             )
         ).alias("_block"),
     )
-    pairs = req.join(buf, "_block").where(
-        (F.col("_idx") > F.col("_n") - capacity)
-        & (F.col("_idx") <= F.col("_n"))
-        & (F.col("_want").isNull() | ((F.col("_want") == F.col("account_id")) & (F.col("_want") != "")))
+    pairs = req.join(buf, ["_block", "_account"]).where(
+        (F.col("_idx") > F.col("_n") - capacity) & (F.col("_idx") <= F.col("_n"))
     )
     limit = F.greatest(F.lit(1), F.least(F.coalesce(F.col("lim"), F.lit(DEFAULT_LIMIT)), F.lit(capacity)))
     ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("_idx"))))

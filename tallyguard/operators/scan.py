@@ -145,6 +145,15 @@ def _range_chunks(df: DataFrame, ord0: str, chunk_rows: int):
     return F.floor((F.col(ord0) - F.lit(lo)) / F.lit(width)).cast("long")
 
 
+def in_ranges(df: DataFrame, order_cols) -> DataFrame:
+    """``df``, written once, with ``_chunk``: the number of each row's range in the order of ``order_cols``.
+
+    Spark cuts the ranges at sampled quantiles of all order columns, so neither
+    a burst of rows at one moment nor a stray time makes one range large.
+    """
+    return materialize(df.repartitionByRange(*order_cols).withColumn("_chunk", F.spark_partition_id().cast("long")))
+
+
 def global_scan(
     df: DataFrame,
     order_cols,
@@ -154,6 +163,7 @@ def global_scan(
     inclusive: bool = True,
     clock_by=(),
     chunk_rows: int | None = None,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Adds ``out_col``: the running sum or max of ``value`` in arrival order.
 
@@ -161,13 +171,14 @@ def global_scan(
     ``inclusive=False`` covers only earlier rows.  Rows are cut into equal
     ranges of the first (numeric) order column; each range is scanned in its
     own task and the per-range results are prefix-combined in a small table,
-    so no task holds more than one range.
+    so no task holds more than one range.  Equal ranges suit positions, which
+    are dense; for an order by time, pass the ``chunk`` of :func:`in_ranges`.
     """
     order_cols = list(order_cols)
     clock_by = list(clock_by)
     chunk_rows = CHUNK_ROWS * 4 if chunk_rows is None else chunk_rows
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
-    chunk = _range_chunks(df, order_cols[0], chunk_rows)
+    chunk = _range_chunks(df, order_cols[0], chunk_rows) if chunk is None else chunk
     if chunk is None:
         return df.withColumn(out_col, F.lit(None).cast(df.select(value).schema[0].dataType))
     df = df.withColumn("_chunk", chunk).withColumn("_v", value)

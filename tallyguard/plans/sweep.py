@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.operators.lateness import with_late_flag
-from tallyguard.operators.rules import suspicious, to_alerts, with_reason
+from tallyguard.operators.rules import amount_rule, reason, to_alerts, velocity_rule
 from tallyguard.operators.scan import hot_groups
 from tallyguard.operators.stats import GROUP, running_stats
 from tallyguard.plans.detection import detect_alerts, windowed_transfers
@@ -89,9 +89,14 @@ def _window_pass(transfers: DataFrame, window_ms: int, detected_at: str | None):
     return flagged, updates
 
 
-def _rule_alerts(updates: DataFrame, rule_id: int, rule: Rules, detected_at: str | None) -> DataFrame:
-    alerts = to_alerts(with_reason(suspicious(updates, rule), rule), detected_at, keep=["seq"])
-    return alerts.select(F.lit(rule_id).cast("long").alias("rule_id"), *alerts.columns)
+def _rule_alerts(updates: DataFrame, group: list[tuple[int, Rules]], detected_at: str | None) -> DataFrame:
+    """Alerts of all rule sets in ``group`` in one pass: each update lists the rule sets it meets."""
+    met = [
+        F.when(velocity_rule(rule) | amount_rule(rule), F.struct(F.lit(rule_id).cast("long").alias("rule_id"), reason(rule).alias("reason")))
+        for rule_id, rule in group
+    ]
+    tagged = updates.withColumn("_met", F.explode(F.array_compact(F.array(*met)))).select("*", "_met.*")
+    return to_alerts(tagged, detected_at, keep=["rule_id", "seq"])
 
 
 def rule_sweep_alerts(transfers: DataFrame, rules: DataFrame, detected_at: str | None = None) -> DataFrame:
@@ -103,7 +108,7 @@ def rule_sweep_alerts(transfers: DataFrame, rules: DataFrame, detected_at: str |
     parts = []
     for window_ms, group in _by_window(valid_rule_sets(rules)).items():
         _, updates = _window_pass(transfers, window_ms, detected_at)
-        parts += [_rule_alerts(updates, rule_id, rule, detected_at) for rule_id, rule in group]
+        parts.append(_rule_alerts(updates, group, detected_at))
     if not parts:
         return _empty_sweep(transfers)
     return reduce(DataFrame.unionByName, parts)
@@ -120,24 +125,20 @@ def rule_sweep_summary(transfers: DataFrame, rules: DataFrame) -> DataFrame:
     for window_ms, group in _by_window(valid_rule_sets(rules)).items():
         flagged, updates = _window_pass(transfers, window_ms, None)
         late = flagged.agg(F.count(F.when(F.col("_late"), 1)).cast("long").alias("late_rows"))
-        for rule_id, rule in group:
-            alerts = _rule_alerts(updates, rule_id, rule, None)
-            summary = alerts.groupBy("rule_id").agg(
-                F.count(F.lit(1)).alias("alerts"),
-                F.count(F.when(F.col("reason") == "VELOCITY", 1)).alias("velocity_alerts"),
-                F.count(F.when(F.col("reason") == "AMOUNT", 1)).alias("amount_alerts"),
-                F.count_distinct("account_id", "window_start").alias("alerting_windows"),
-                F.count_distinct("account_id").alias("alerting_accounts"),
-            )
-            base = late.select(F.lit(rule_id).cast("long").alias("rule_id"), "late_rows")
-            parts.append(
-                base.join(summary, "rule_id", "left").select(
-                    "rule_id",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
-                      ["alerts", "velocity_alerts", "amount_alerts", "alerting_windows", "alerting_accounts"]],
-                    "late_rows",
-                )
+        base = late.select(F.explode(F.array(*(F.lit(rule_id).cast("long") for rule_id, _ in group))).alias("rule_id"), "late_rows")
+        summary = _rule_alerts(updates, group, None).groupBy("rule_id").agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.count(F.when(F.col("reason") == "VELOCITY", 1)).alias("velocity_alerts"),
+            F.count(F.when(F.col("reason") == "AMOUNT", 1)).alias("amount_alerts"),
+            F.count_distinct("account_id", "window_start").alias("alerting_windows"),
+            F.count_distinct("account_id").alias("alerting_accounts"),
+        )
+        counts = ["alerts", "velocity_alerts", "amount_alerts", "alerting_windows", "alerting_accounts"]
+        parts.append(
+            base.join(summary, "rule_id", "left").select(
+                "rule_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts], "late_rows"
             )
+        )
     if not parts:
         return transfers.sparkSession.createDataFrame([], SUMMARY)
     return reduce(DataFrame.unionByName, parts)

@@ -11,10 +11,12 @@ previous batch:
 * the lateness clock: largest event time seen, per clock group;
 * open windows: count and total of every account window not yet closed
   (closed windows are expired, so state stays proportional to open windows);
-* for topic input, the highest offset read per partition, so records copied
+* for topic input, the (partition, offset) keys read so far, so records copied
   into a later batch are skipped.
 
-Alerts, window deltas and rejects are written per batch id, and the state
+Open windows, together with the windows that each batch closed, are the live
+window table: one row per window, updated by every batch that adds to it.
+Alerts, closed windows and rejects are written per batch id, and the state
 for the next batch is written last.  A re-run batch overwrites its folders,
 so a stop and restart from the checkpoint neither repeats nor loses alerts.
 """
@@ -47,14 +49,6 @@ from tallyguard.sources.transfers import decode_transfers
 from tallyguard.streaming import state
 
 WINDOWS_SCHEMA = StructType(
-    [
-        StructField("account_id", StringType()),
-        StructField("window_start", TimestampType()),
-        StructField("_n0", LongType()),
-        StructField("_s0", DecimalType(34, 6)),
-    ]
-)
-DELTA_SCHEMA = StructType(
     [
         StructField("account_id", StringType()),
         StructField("window_start", TimestampType()),
@@ -76,6 +70,8 @@ class DetectionJob:
     first ``clock_by`` column, e.g. every partition of the topic: a window's
     state expires once the clocks of all of them have passed it.  Without the
     list nobody knows which clocks are still to come, and no state expires.
+    ``versions`` states are kept, so a reader of the live window table has that
+    many triggers, less one, to finish.
     """
 
     root: str
@@ -87,6 +83,7 @@ class DetectionJob:
     detected_at: str | None = None
     decode: bool = False
     publish: dict | None = None
+    versions: int = 10
     extra: tuple = field(default_factory=tuple)
     # State versions written by this process; older ones are removed once unneeded.
     written: set = field(default_factory=set, repr=False, compare=False)
@@ -108,8 +105,8 @@ class DetectionJob:
         return f"{self.root}/seen"
 
     @property
-    def deltas_path(self) -> str:
-        return f"{self.root}/window_deltas"
+    def closed_path(self) -> str:
+        return f"{self.root}/closed_windows"
 
     @property
     def state_path(self) -> str:
@@ -153,26 +150,25 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
         value = old_clocks.agg(F.max("_clock_us")).collect()[0][0]
         carried = None if value is None else int(value)
     flagged = with_late_flag(rows, job.rules, job.order_cols, job.clock_by, carried, stage=False)
-    # Alerts and window deltas both read the kept rows.
+    # Alerts and the window table both read the kept rows.
     kept = flagged.where(~F.col("_late")).drop("_late").persist()
     state.write_batch(flagged.where("_late").drop("_late"), job.late_path, batch_id)
     windows = _read_part(spark, job, prev, "windows", WINDOWS_SCHEMA)
-    updates = running_totals(kept, GROUP, job.order_cols, "amount", initial=windows)
+    carried_totals = windows.select(*GROUP, F.col("tx_count").alias("_n0"), F.col("total_amount").alias("_s0"))
+    updates = running_totals(kept, GROUP, job.order_cols, "amount", initial=carried_totals)
     alerts = to_alerts(with_reason(suspicious(updates, job.rules), job.rules), job.detected_at, keep=list(job.keep))
     alerts = alerts.persist()
     state.write_batch(alerts, job.alerts_path, batch_id)
     if job.publish:
         _publish(encode_alerts(alerts, keep=list(job.keep)), job.publish, batch_id)
     alerts.unpersist()
-    # Window deltas of this batch (the live window table is their sum).
+    # What this batch adds to each window.
     last = F.max(order_key(job.order_cols[:1]))
     delta = kept.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum(F.coalesce(F.col("amount"), zero())).cast("decimal(34,6)").alias("total_amount"),
         last.cast("long").alias("last_seq"),
     )
-    delta = delta.persist()
-    state.write_batch(delta, job.deltas_path, batch_id)
     # Next state: clocks, then open windows.
     batch_clock = rows.groupBy(*job.clock_by).agg(F.max(micros("event_time")).alias("_clock_us"))
     clocks = (
@@ -188,16 +184,19 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     told = {r[job.clock_by[0]] for r in clock_rows} if job.clock_by else set()
     complete = not job.clock_by or (job.clocks and told >= set(job.clocks))
     floor_clock = min(known) if known and complete else None
-    merged = (
-        windows.unionByName(delta.select(*GROUP, F.col("tx_count").alias("_n0"), F.col("total_amount").alias("_s0")))
-        .groupBy(*GROUP)
-        .agg(F.sum("_n0").alias("_n0"), F.sum("_s0").cast("decimal(34,6)").alias("_s0"))
+    merged = windows.unionByName(delta).groupBy(*GROUP).agg(
+        F.sum("tx_count").alias("tx_count"),
+        F.sum("total_amount").cast("decimal(34,6)").alias("total_amount"),
+        F.max("last_seq").alias("last_seq"),
     )
+    merged = merged.persist()
+    still_open = F.lit(True)
     if floor_clock is not None:
         deadline = micros("window_start") + F.lit(job.rules.window_us + job.rules.grace_us)
-        merged = merged.where(deadline > F.lit(int(floor_clock)))
-    merged.write.mode("overwrite").parquet(_state_part(job, batch_id, "windows"))
-    delta.unpersist()
+        still_open = deadline > F.lit(int(floor_clock))
+    state.write_batch(merged.where(~still_open), job.closed_path, batch_id)
+    merged.where(still_open).write.mode("overwrite").parquet(_state_part(job, batch_id, "windows"))
+    merged.unpersist()
     kept.unpersist()
     rows.unpersist()
     if received is not None:
@@ -206,13 +205,13 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
 
 
 def _retire_state(spark: SparkSession, job: DetectionJob, batch_id: int) -> None:
-    """Remove the state of batch N - 2 if this process wrote it.
+    """Remove the state of batch N - ``versions`` (2 at least) if this process wrote it.
 
     Batch N reads the state of N - 1; it only runs after N - 1 is committed,
-    so the state of N - 2 can no longer be read, even by a re-run of N.
+    so no batch reads older states, even when N runs again.
     """
     job.written.add(batch_id)
-    old = batch_id - 2
+    old = batch_id - max(2, job.versions)
     if old in job.written:
         state.remove(spark, state.batch_path(job.state_path, old))
         job.written.discard(old)
@@ -260,12 +259,10 @@ def read_alerts(spark: SparkSession, job: DetectionJob, schema: StructType) -> D
 def live_window_state(spark: SparkSession, job: DetectionJob) -> DataFrame:
     """Current count, total and last counted seq of every account window with a kept row.
 
-    Readable while the stream runs: the sum of the per-batch window deltas
-    committed so far.  The aggregate is partial per task before its shuffle.
+    Readable while the stream runs: the open windows of the newest complete
+    state and all windows closed up to it.  Each window is in one of the two.
     """
-    deltas = state.read_all_batches(spark, job.deltas_path, DELTA_SCHEMA)
-    return deltas.groupBy(*GROUP).agg(
-        F.sum("tx_count").cast("long").alias("tx_count"),
-        F.sum("total_amount").cast("decimal(34,6)").alias("total_amount"),
-        F.max("last_seq").alias("last_seq"),
-    )
+    newest = state.newest_batch(spark, job.state_path, "windows")
+    closed = state.read_all_batches(spark, job.closed_path, StructType([*WINDOWS_SCHEMA.fields, StructField("batch", LongType())]))
+    still_open = _read_part(spark, job, newest, "windows", WINDOWS_SCHEMA)
+    return closed.where(F.col("batch") <= newest).drop("batch").unionByName(still_open)

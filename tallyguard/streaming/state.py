@@ -30,6 +30,14 @@ def remove(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def newest_batch(spark: SparkSession, root: str, part: str) -> int:
+    """The newest batch whose ``part`` under ``root`` is completely written (Spark marked it a success), or -1."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch=*/{part}/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((int(f.getPath().getParent().getParent().getName().split("=")[1]) for f in found), default=-1)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(batch_path(root, batch_id))
 

@@ -28,6 +28,20 @@ def test_global_scan_matches_window(spark, monkeypatch):
             assert a == b, (how, inclusive)
 
 
+def test_ranges_by_time_stay_even_with_a_burst_and_a_stray_time(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") == 0, 10**15).when(F.col("id") < 15_000, 5).otherwise(F.col("id")).alias("t"), "id")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        ranged = scan.in_ranges(df, ["t", "id"])
+    finally:
+        spark.conf.unset(setting)
+    assert max(r["count"] for r in ranged.groupBy("_chunk").count().collect()) < 5_000
+    got = scan.global_scan(ranged, ["t", "id"], F.lit(1), "n", chunk=F.col("_chunk"))
+    want = df.withColumn("n", F.row_number().over(Window.orderBy("t", "id")))
+    assert got.join(want, ["t", "id", "n"]).count() == 20_000
+
+
 def test_chunked_close_table_gives_same_alerts(spark, monkeypatch):
     spec = "1:600@10 2:1@60 1:600@20 3:10@61 3:10@62 3:10@63 3:10@64 3:10@65 1:5@30 4:1000@200 3:1@70"
     events = events_df(spark, spec)

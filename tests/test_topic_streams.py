@@ -44,6 +44,30 @@ def test_state_expires_once_every_clock_has_passed(spark, scratch):
     assert left.where(F.col("window_start") < at(60)).count() == 0 and left.count() == 2
 
 
+def test_window_table_has_one_current_row_per_window_after_every_batch(spark, scratch):
+    job = topic_job(scratch, clocks=(0,), versions=2)
+    batches = [
+        [transfer(0, 0, 1, 5, 10), transfer(0, 1, 2, 7, 20)],
+        [transfer(0, 2, 1, 6, 30)],
+        [transfer(0, 3, 1, 1, 70)],
+        [transfer(0, 4, 1, 2, 80)],
+    ]
+    first, second = at(0), at(60)
+    want = [
+        {("1", first, 1, 5, 0), ("2", first, 1, 7, 1)},
+        {("1", first, 2, 11, 2), ("2", first, 1, 7, 1)},
+        {("1", first, 2, 11, 2), ("2", first, 1, 7, 1), ("1", second, 1, 1, 3)},
+        {("1", first, 2, 11, 2), ("2", first, 1, 7, 1), ("1", second, 2, 3, 4)},
+    ]
+    assert per_event.live_window_state(spark, job).count() == 0
+    for number, (rows, table) in enumerate(zip(batches, want)):
+        for _ in range(2):  # the second time as after a failure
+            per_event.process_batch(job, spark.createDataFrame(rows, ENVELOPE), number)
+            got = per_event.live_window_state(spark, job).collect()
+            assert len(got) == len(table)
+            assert {(r.account_id, r.window_start, r.tx_count, int(r.total_amount), r.last_seq) for r in got} == table
+
+
 def test_late_transfers_are_written_beside_the_alerts(spark, scratch):
     job = topic_job(scratch)
     run_batches(spark, job, [[transfer(0, 0, 1, 5, 10), transfer(0, 1, 1, 5, 60), transfer(0, 2, 1, 5, 20)]])
