@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -88,6 +89,25 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert decontaminate.contaminated(docs(spark, texts).limit(0), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [decontaminate.SHARE, 0.6])
+def test_a_seed_survives_every_accepted_replacement(share):
+    for n in range(decontaminate.LEAST_WORDS, decontaminate.STRETCH + 1):
+        mask = decontaminate.mask_of(n, share)
+        places = [{at + i for i, c in enumerate(mask) if c == "1"} for at in range(n - len(mask) + 1)]
+        for replaced in range(n + 1):
+            if n - replaced >= share * n:
+                assert all(any(p.isdisjoint(gone) for p in places) for gone in combinations(range(n), replaced))
+
+
+def test_quotations_are_found_wherever_two_words_were_replaced(spark):
+    # Made-up quotations of a 13-word and a 10-word item.
+    items = [[f"{c}{i}" for i in range(n)] for c, n in (("a", 13), ("b", 10))]
+    texts = [" ".join("other" if i in gone else w for i, w in enumerate(item)) for item in items for gone in combinations(range(len(item)), 2)]
+    benchmark = spark.createDataFrame([(len(i), " ".join(i)) for i in items], "item_id long, text string")
+    out = decontaminate.contaminated(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.matched_words) for r in out) == [(i, 13 if i < 78 else 10, 11 if i < 78 else 8) for i in range(len(texts))]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
