@@ -5,7 +5,9 @@ outputs of the network, in classes: the network names a class, then a word of
 it.  One more class stands for all other words, which share its chance by their
 smoothed counts, so every word has a probability.  Documents run side by side
 in lanes, window after window; states carry over from each window to the next,
-and nothing of a long document is cut.
+and nothing of a long document is cut.  The network trains on all training
+documents: every partition on its own, and after each round the weights of all
+partitions are averaged.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from heapq import heapreplace
 from itertools import count
 
@@ -34,9 +36,9 @@ ENDINGS = 512
 STATE = 16
 SMOOTHING = 0.1
 LANES, STEPS = 256, 64
+# Fewer lanes in training: more and smaller steps over the same words.
+TRAINING_LANES, TRAINING_ROUNDS = 64, 3
 TEXT_BYTES = 1_500_000
-# The network trains on a bounded sample: so many documents, none longer than this.
-TRAINING_DOCS, TRAINING_BYTES, TRAINING_ROUNDS = 1000, 20_000, 3
 END = b""
 
 
@@ -105,15 +107,17 @@ class LanguageModel:
         return out, past
 
     def log_chances(self, states: np.ndarray, words: np.ndarray, grads: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log probability of each word (``NETWORK_WORDS``: any other) after its state, and gradients of the mean loss."""
-        w, n, rows = self.weights, len(words), np.arange(len(words))
+        """Natural log probability of each word (``NETWORK_WORDS``: any other) after its state, and gradients of the loss.
+
+        The loss is divided by the words of a full window, so every word has the same weight however many run beside it.
+        """
+        w, n = self.weights, TRAINING_LANES * STEPS
         group = words // CLASS_WORDS
-        chance, total = _softmax(states @ w["class"] + w["class_bias"])
-        out = np.log(chance[rows, group] / total)
+        chance, out = _softmax(states @ w["class"] + w["class_bias"], group)
         back = None
         if grads is not None:
-            d = chance / total[:, None]
-            d[rows, group] -= 1
+            d = chance
+            d[np.arange(len(words)), group] -= 1
             d /= n
             grads["class"] += states.T @ d
             grads["class_bias"] += d.sum(axis=0)
@@ -124,10 +128,10 @@ class LanguageModel:
             if a < b:
                 of = order[a:b]
                 word, local = words[of] % CLASS_WORDS, np.arange(b - a)
-                chance, total = _softmax(states[of] @ w["word"][c] + w["word_bias"][c])
-                out[of] += np.log(chance[local, word] / total)
+                chance, logs = _softmax(states[of] @ w["word"][c] + w["word_bias"][c], word)
+                out[of] += logs
                 if grads is not None:
-                    d = chance / total[:, None]
+                    d = chance
                     d[local, word] -= 1
                     d /= n
                     grads["word"][c] += states[of].T @ d
@@ -142,7 +146,7 @@ class LanguageModel:
         the last word number is the end of a text, which also precedes it.
         """
         scores = np.zeros(len(docs))
-        lanes = in_lanes(docs)
+        lanes = in_lanes(docs, TRAINING_LANES if adam else LANES)
         end = len(inputs) - 1
         h, last, last_doc = np.zeros((len(lanes), STATE), np.float32), np.full(len(lanes), end), np.full(len(lanes), -1)
         for words, doc in windows(lanes):
@@ -168,14 +172,12 @@ class LanguageModel:
         return scores
 
 
-def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unscaled chances and their sums.
-
-    States lie within one of zero and each weight moves by ``Adam.rate`` a step
-    at most, so logits stay far below what overflows.
-    """
+def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chances in each row, and the natural log of the chosen one."""
+    logits = logits - logits.max(axis=1, keepdims=True)
     chance = np.exp(logits)
-    return chance, chance @ np.ones(logits.shape[1], chance.dtype)
+    total = chance @ np.ones(logits.shape[1], chance.dtype)
+    return chance / total[:, None], logits[np.arange(len(logits)), chosen] - np.log(total)
 
 
 class Numbered:
@@ -191,8 +193,41 @@ class Numbered:
         self.outputs = np.where((self.common >= 0) & (self.common < NETWORK_WORDS), self.common, NETWORK_WORDS)
 
 
+def train(docs: DataFrame, model: LanguageModel) -> None:
+    """Trains the network on every text of ``docs``, in place.
+
+    In each round every partition starts from the same weights and learns from
+    its own texts; the results are averaged by their numbers of words.
+    """
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    shared = context.broadcast(model)
+    for turn in range(TRAINING_ROUNDS):
+        start = context.broadcast(model.weights)
+
+        def per_partition(batches: Iterator[pa.RecordBatch], start=start, rate=0.01 / (1 + turn)) -> Iterator[pa.RecordBatch]:
+            mine = replace(shared.value, weights={k: w.copy() for k, w in start.value.items()})
+            adam, words = Adam(mine.weights, rate), 0
+            for batch in batches:
+                for rows in chunks(batch, "text", TEXT_BYTES):
+                    n = Numbered([t or b"" for t in rows["text"].to_pylist()], mine)
+                    mine.run(n.docs, n.inputs, n.outputs, adam)
+                    words += sum(map(len, n.docs))
+            if words:
+                flat = np.concatenate([w.ravel() for w in mine.weights.values()])
+                yield pa.RecordBatch.from_arrays([pa.array([words], pa.int64()), pa.array([flat.tobytes()], pa.binary())], ["words", "weights"])
+
+        parts = texts.mapInArrow(per_partition, "words long, weights binary").rdd
+        add = lambda a, b: (a[0] + b[0], a[1] + b[1])
+        words, total = parts.map(lambda r: (r.words, r.words * np.frombuffer(r.weights, np.float32).astype(float))).treeAggregate((0, 0.0), add, add)
+        if not words:
+            return
+        ends = np.cumsum([w.size for w in model.weights.values()])[:-1]
+        model.weights = {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(model.weights.items(), np.split(total / words, ends))}
+
+
 def fit(docs: DataFrame, counts: DataFrame, seed: int = 3) -> LanguageModel:
-    """A model from ``counts`` of all words of ``docs``, its network trained on a bounded sample of them."""
+    """A model from ``counts`` of all words of ``docs``, its network trained on all of them."""
     words, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     common = counts.orderBy(F.col("word") != F.lit(bytearray(END)), F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
     n = common.n.to_numpy(float)
@@ -216,17 +251,7 @@ def fit(docs: DataFrame, counts: DataFrame, seed: int = 3) -> LanguageModel:
         rest + SMOOTHING * (words - len(network) + 1),
         weights,
     )
-    # Documents in order of a hash of their text, so the sample is the same in every run.
-    sample = docs.select(F.col("text").cast("binary").alias("text")).where(F.length("text") <= TRAINING_BYTES)
-    few = [bytes(r.text) for r in sample.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCS).toLocalIterator()]
-    if few:
-        numbered = Numbered(few, model)
-        adam = Adam(weights, 0.01)
-        for turn in range(TRAINING_ROUNDS):
-            adam.rate = 0.01 / (1 + turn)
-            order = rng.permutation(len(few))
-            for part in np.array_split(order, max(1, len(order) // 128)):
-                model.run([numbered.docs[i] for i in part], numbered.inputs, numbered.outputs, adam)
+    train(docs, model)
     return model
 
 

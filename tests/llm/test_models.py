@@ -104,3 +104,13 @@ def test_language_model_scores_whole_texts(spark, monkeypatch):
         assert (out[i].n_tokens, out[i].n_known) == (len(split(t)), sum(seen[w] > 0 for w in split(t)))
     states = rng.uniform(-1, 1, (1, language_model.STATE)).repeat(language_model.NETWORK_WORDS + 1, 0).astype(np.float32)
     assert abs(np.exp(model.log_chances(states, np.arange(language_model.NETWORK_WORDS + 1))[0]).sum() - 1) < 1e-3
+
+
+def test_language_model_learns_from_every_text(spark):
+    """Word order that only one long text among thousands of copies shows is learnt."""
+    order = " ".join(WORDS * 2500)
+    rows = spark.createDataFrame([(i, "some copied line") for i in range(3000)] + [(3000, order)], "doc_id long, text string").repartition(2, "doc_id")
+    counts = language_model.count_words(rows)
+    model = language_model.fit(rows, counts)
+    found = language_model.score_documents(rows.where("doc_id = 3000"), model, counts).first()
+    assert len(order) > 20_000 and found.score > 0.5 * found.base_score
