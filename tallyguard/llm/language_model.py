@@ -28,7 +28,7 @@ from tallyguard.llm.common import cut
 from tallyguard.llm.pieces import chunks
 from tallyguard.llm.recurrent import Adam, gru_back, gru_step, summed
 
-CLASSES, CLASS_WORDS = 16, 64
+CLASSES, CLASS_WORDS = 64, 64
 NETWORK_WORDS = CLASSES * CLASS_WORDS
 # Words whose counts travel to every task; the counts of all others are joined.
 COMMON_WORDS = 1 << 17

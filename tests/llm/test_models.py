@@ -114,3 +114,10 @@ def test_language_model_learns_from_every_text(spark):
     model = language_model.fit(rows, counts)
     found = language_model.score_documents(rows.where("doc_id = 3000"), model, counts).first()
     assert len(order) > 20_000 and found.score > 0.5 * found.base_score
+
+
+def test_language_model_predicts_thousands_of_words_by_name(spark):
+    rows = spark.createDataFrame([(0, " ".join(f"w{i}" for i in range(4000)))], "doc_id long, text string")
+    model = language_model.fit(rows, language_model.count_words(rows))
+    numbered = language_model.Numbered([rows.first().text.encode()], model)
+    assert len(set(numbered.outputs)) == 4001 and language_model.NETWORK_WORDS not in numbered.outputs
