@@ -23,6 +23,7 @@ STRETCH = 13
 SHARE = 0.8
 # By number of words and how many of them may be replaced: positions of a seed, "1" is hashed, "0" may differ.
 MASKS = {(13, 2): "11010011", (12, 2): "11101", (11, 2): "11101", (10, 2): "1101", (9, 1): "1101101"}
+# Shorter items must be equal in every word.
 LEAST_WORDS = 9
 
 
@@ -51,7 +52,7 @@ def _seeds(words: Column, mask: str) -> Column:
 def _hits(docs: DataFrame, items: DataFrame, stretch: int, share: float) -> DataFrame:
     """Distinct ``(doc_id, item_id, shift)``: where an item's first word would lie in the text."""
     compared = F.least(F.size("item"), F.lit(stretch))
-    masks = {r.n: mask_of(r.n, share) for r in items.select(compared.alias("n")).distinct().collect()} or {stretch: mask_of(stretch, share)}
+    masks = {r.n: "1" * r.n if r.n < min(LEAST_WORDS, stretch) else mask_of(r.n, share) for r in items.select(compared.alias("n")).distinct().collect()} or {stretch: mask_of(stretch, share)}
     joined = lambda seeds: F.inline(F.flatten(F.array_compact(F.array(*seeds))))
     of_items = cut(items.select("item_id", joined(F.when(compared == n, _seeds(F.col("item"), mask)) for n, mask in masks.items())).withColumnRenamed("at", "item_at"))
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
@@ -65,11 +66,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, stretch: int = STRETCH,
     An item counts as found when, along one alignment, some ``stretch``
     consecutive words of it (all of a shorter item) lie in the text with at
     least ``share`` of them equal.  Of several places the best one is returned,
-    then the first.  Items of fewer than ``LEAST_WORDS`` words are too common to
-    be evidence and are never found; rows without an id are left out, of rows that repeat
+    then the first.  Items of fewer than ``LEAST_WORDS`` words count only where
+    all words are equal, since ordinary phrases come close to them; rows without an id are left out, of rows that repeat
     an id each is searched.
     """
-    items = cut(benchmark.where("item_id is not null").select("item_id", F.array_remove(words_of(F.col("text")), "").alias("item")).distinct().where(F.size("item") >= LEAST_WORDS))
+    items = cut(benchmark.where("item_id is not null").select("item_id", F.array_remove(words_of(F.col("text")), "").alias("item")).distinct().where(F.size("item") > 0))
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     hits = cut(_hits(docs, items, stretch, share))
     found_in = docs.join(bounded_broadcast(cut(hits.select("doc_id").distinct())), "doc_id").select("doc_id", words_of(F.col("text")).alias("words"))

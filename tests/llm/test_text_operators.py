@@ -99,6 +99,13 @@ def test_a_seed_survives_every_accepted_replacement(share):
                 assert all(any(p.isdisjoint(gone) for p in places) for gone in combinations(range(n), replaced))
 
 
+def test_short_benchmark_items_are_found_as_exact_copies(spark):
+    texts = ["So: Paris!", "ask what is the capital of France", "ask what was the capital of France", "what is the"]
+    benchmark = spark.createDataFrame([(1, "paris"), (2, "What is the capital of France?"), (3, "?")], "item_id long, text string")
+    out = decontaminate.contaminated(docs(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.matched_words) for r in out} == {(0, 1, 1, 1), (1, 2, 1, 6)}
+
+
 def test_quotations_are_found_wherever_two_words_were_replaced(spark):
     # Made-up quotations of a 13-word and a 10-word item.
     items = [[f"{c}{i}" for i in range(n)] for c, n in (("a", 13), ("b", 10))]
