@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.llm import decontaminate, language_model, main_text, pieces, quality, secrets, simhash, toxicity, vectors
+from tallyguard.llm import decontaminate, filter_audit, language_model, main_text, pieces, quality, secrets, simhash, top_k, toxicity, vectors
 from tallyguard.llm.common import cut, fold, labelled_sample, read_table
 
 # Labelled documents that a classifier is fitted on, about.
@@ -95,3 +95,17 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five text filters removes from every language of the corpus, in every order of applying them."""
+    return filter_audit.filter_interactions(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 embeddings with the largest products for every twentieth one, in steps of a 64th."""
+    rows = read_table(spark, tables, "embeddings").where(top_k.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    rows = rows.select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    found = top_k.largest_products(rows, rows.where("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
