@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 US_PER_SECOND = 1_000_000
 US_PER_HOUR = 3_600 * US_PER_SECOND
 US_PER_DAY = 86_400 * US_PER_SECOND
+# Epoch seconds of the first and last second that ISO-8601 text can name.
+YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
 
 
 def micros(ts) -> Column:
@@ -37,8 +39,9 @@ def utc_hour(ts) -> Column:
 
 
 def seconds_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds (a decimal) to a timestamp, truncated to the microsecond."""
-    return F.timestamp_micros(F.floor(seconds * F.lit(US_PER_SECOND)).cast("long"))
+    """Epoch seconds (a decimal) to a timestamp, truncated to the microsecond; null outside the years 1 to 9999."""
+    known = seconds.between(*YEARS_1_TO_9999)
+    return F.when(known, F.timestamp_micros(F.floor(F.when(known, seconds) * F.lit(US_PER_SECOND)).try_cast("long")))
 
 
 def iso_instant(ts) -> Column:

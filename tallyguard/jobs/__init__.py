@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tallyguard.operators import lateness, lookups, prepare, reports, stats
 from tallyguard.operators.rules import suspicious, to_alerts, with_reason
 from tallyguard.operators.scan import hot_groups
-from tallyguard.operators.sizing import checkpoint_root
-from tallyguard.plans import detection, sweep, tables as table_writes
+from tallyguard.operators.sizing import checkpoint_root, materialize
+from tallyguard.plans import detection, reconcile, restate, reviews, sweep, tables as table_writes
 from tallyguard.rules import DEFAULT_RULES, Rules
 from tallyguard.schemas import ALERT_LOOKUPS, DETECTION_RULES
 from tallyguard.sources import alerts as alert_codec
@@ -199,6 +199,40 @@ def alert_volume_hourly(spark: SparkSession, tables: str) -> DataFrame:
     return reports.alert_volume_hourly(decode_alerts(spark, tables))
 
 
+def alert_delivery_delay(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.alert_delivery_delay(decode_alerts(spark, tables))
+
+
+def reconcile_alert_topic(spark: SparkSession, tables: str) -> DataFrame:
+    """Per account window: replayed alerts found on the alert topic or missing there, and alerts no replay explains."""
+    return reconcile.reconcile_alerts(backlog_replay_alerts(spark, tables), decode_alerts(spark, tables))
+
+
+# --- reviews of detection --------------------------------------------------------
+
+def alert_evidence(spark: SparkSession, tables: str) -> DataFrame:
+    return reviews.alert_evidence(transfer_events(spark, tables))
+
+
+def alert_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    return reviews.alert_incidents(transfer_events(spark, tables))
+
+
+def retry_only_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    return reviews.retry_only_alerts(transfer_events(spark, tables))
+
+
+def missed_boundary_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    return reviews.missed_boundary_bursts(transfer_events(spark, tables))
+
+
+def late_rate_by_partition(spark: SparkSession, tables: str) -> DataFrame:
+    """How many topic records each partition drops as late, hour by hour."""
+    decoded = transfer_codec.decode_transfers(transfer_records(spark, tables), on_error="drop")
+    rows = detection.windowed_transfers(decoded, DEFAULT_RULES, ("offset",), ("partition",))
+    return reports.late_rate_by_partition(materialize(rows))
+
+
 # --- rule settings -------------------------------------------------------------
 
 def detection_rules(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,6 +252,10 @@ def rule_sweep_summary(spark: SparkSession, tables: str) -> DataFrame:
     return sweep.rule_sweep_summary(transfer_events(spark, tables), detection_rules(spark, tables))
 
 
+def alert_precision_by_rule(spark: SparkSession, tables: str) -> DataFrame:
+    return sweep.alert_precision_by_rule(transfer_events(spark, tables), detection_rules(spark, tables))
+
+
 # --- writing jobs ----------------------------------------------------------------
 
 def output_folder(spark: SparkSession, name: str) -> str:
@@ -246,11 +284,17 @@ def alert_table_upsert(spark: SparkSession, tables: str, out: str | None = None)
     return table_writes.read_alert_windows(spark, out)
 
 
+def restate_late_windows(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Correct the stored account windows for late transfers; the windows concerned, before and after."""
+    out = out or output_folder(spark, "account_windows")
+    return restate.restate_late_windows(spark, transfer_events(spark, tables), out)
+
+
 def reference_sql(name: str) -> str | None:
     """DuckDB SQL stating what job ``name`` returns over views named like the tables, if there is one.
 
-    A file whose first line is ``-- uses: other`` reads ``other`` as a table;
-    that query is placed in front of it as a common table expression.
+    A file whose first line is ``-- uses: other, another`` reads these queries as
+    tables; they are placed in front of it as common table expressions.
     """
     path = resources.files(__name__) / f"{name}.sql"
     if not path.is_file():
@@ -258,8 +302,9 @@ def reference_sql(name: str) -> str | None:
     text = path.read_text()
     first = text.splitlines()[0] if text else ""
     if first.startswith("-- uses:"):
-        used = first.removeprefix("-- uses:").strip()
-        return f"WITH {used} AS (\n{reference_sql(used)}\n)\nSELECT * FROM (\n{text}\n)"
+        used = [n.strip() for n in first.removeprefix("-- uses:").split(",")]
+        tables = ", ".join(f"{n} AS (\n{reference_sql(n)}\n)" for n in used)
+        return f"WITH {tables}\nSELECT * FROM (\n{text}\n)"
     return text
 
 

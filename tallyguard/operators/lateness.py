@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.time import floor_to, micros
-from tallyguard.operators.scan import global_scan, order_key, prefix_max_before
+from tallyguard.operators.scan import global_scan, order_key
 from tallyguard.operators.sizing import bounded_broadcast, materialize
 from tallyguard.rules import DEFAULT_RULES, Rules
 
@@ -31,6 +31,8 @@ from tallyguard.rules import DEFAULT_RULES, Rules
 # Above this many rows the suffix minimum over the close table runs as a
 # range-chunked scan instead of one window task.
 SINGLE_TASK_ROWS = 2_000_000
+# Arrival positions per block when looking for the clock of late rows: 2 to this power.
+CLOCK_BLOCK_BITS = 4
 
 
 def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=(), stage: bool = True) -> tuple[DataFrame, int]:
@@ -129,8 +131,27 @@ def drop_late(rows: DataFrame, rules: Rules = DEFAULT_RULES, order_cols=("seq",)
     return flagged.where(~F.col("_late")).drop("_late")
 
 
+def with_clock_time(late: DataFrame, rows: DataFrame, order_cols=("seq",), clock_by=()) -> DataFrame:
+    """Adds ``clock_time`` to the ``late`` ones of ``rows``: the largest event time that arrived before each.
+
+    Arrival positions are cut into short blocks, and a scan over one maximum per
+    block tells the clock at each block's start.  Within a block only rows next to
+    a late one are read, so few of the rows are ever shuffled.
+    """
+    keys = [*clock_by, "_block"]
+    blocked = lambda df: df.withColumn("_block", F.shiftright(F.col(order_cols[0]), CLOCK_BLOCK_BITS))
+    late = materialize(blocked(late))
+    maxima = materialize(blocked(rows).groupBy(*keys).agg(F.max("event_time").alias("_max")))
+    before = global_scan(maxima, ["_block"], F.col("_max"), "_before", how="max", inclusive=False, clock_by=clock_by)
+    arrival = F.struct(order_key(order_cols).alias("at"), F.col("event_time").alias("time"))
+    beside = blocked(rows).join(bounded_broadcast(late.select(*keys).distinct()), keys, "left_semi").groupBy(*keys).agg(F.collect_list(arrival).alias("_beside"))
+    clocked = late.join(before.select(*keys, "_before"), keys).join(beside, keys)
+    earlier = F.filter("_beside", lambda r: r["at"] < order_key(order_cols))
+    clock = F.greatest("_before", F.array_max(F.transform(earlier, lambda r: r["time"])))
+    return clocked.withColumn("clock_time", clock).drop("_block", "_before", "_beside")
+
+
 def late_transfers(rows: DataFrame, rules: Rules = DEFAULT_RULES, order_cols=("seq",), clock_by=()) -> DataFrame:
     """The rows :func:`drop_late` removes, with ``clock_time``: the largest earlier event time."""
-    flagged = with_late_flag(rows, rules, order_cols, clock_by)
-    clocked = prefix_max_before(flagged, order_cols, "event_time", "clock_time", clock_by)
-    return clocked.where(F.col("_late")).drop("_late")
+    late = with_late_flag(rows, rules, order_cols, clock_by).where("_late").drop("_late")
+    return with_clock_time(late, rows, order_cols, clock_by)

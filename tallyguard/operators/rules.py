@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tallyguard.rules import DEFAULT_RULES, Rules
 
 
-def velocity_rule(rules: Rules) -> Column:
-    return F.col("tx_count") >= F.lit(rules.velocity_threshold)
+def velocity_rule(rules: Rules, count: str = "tx_count") -> Column:
+    return F.col(count) >= F.lit(rules.velocity_threshold)
 
 
-def amount_rule(rules: Rules) -> Column:
+def amount_rule(rules: Rules, total: str = "total_amount") -> Column:
     # A decimal literal, so 1000.00 meets 1000 whatever the scale.
-    return F.col("total_amount") >= F.lit(rules.amount_threshold)
+    return F.col(total) >= F.lit(rules.amount_threshold)
+
+
+def meets_rule(rules: Rules, count: str = "tx_count", total: str = "total_amount") -> Column:
+    return velocity_rule(rules, count) | amount_rule(rules, total)
 
 
 def suspicious(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -74,6 +74,29 @@ def hot_groups(
     return bounded_broadcast(hot)
 
 
+def running_sums(df: DataFrame, group_cols, order_cols, values: dict[str, Column], hot: DataFrame | None = None) -> DataFrame:
+    """Adds, under each name of ``values``, the running sum of that value per group in arrival order, all in one pass.
+
+    ``hot`` is the table of :func:`hot_groups`.  Values must not be null.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    chunk = F.lit(0)
+    if hot is not None:
+        df = df.join(hot, group_cols, "left")
+        chunk = F.when(F.col("_hot"), F.floor(F.col(order_cols[0]) / CHUNK_ROWS)).otherwise(0)
+    rows = df.withColumn("_chunk", chunk.cast("long"))
+    w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    df = rows.select("*", *(F.sum(v).over(w).alias(name) for name, v in values.items()))
+    if hot is not None:
+        totals = rows.where("_hot").groupBy(*group_cols, "_chunk").agg(*(F.sum(v).alias(f"_{name}") for name, v in values.items()))
+        before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = materialize(totals.select(*group_cols, "_chunk", *(F.sum(f"_{name}").over(before).alias(f"_{name}") for name in values)))
+        df = df.join(bounded_broadcast(offsets), group_cols + ["_chunk"], "left")
+        df = df.withColumns({name: F.col(name) + F.coalesce(F.col(f"_{name}"), F.lit(0)) for name in values})
+        df = df.drop("_hot", *(f"_{name}" for name in values))
+    return df.drop("_chunk")
+
+
 def running_totals(
     df: DataFrame,
     group_cols,
@@ -90,40 +113,10 @@ def running_totals(
     :func:`hot_groups`; ``initial`` (group_cols + _n0, _s0) carries counts and
     totals from earlier input, as a streaming job does across micro-batches.
     """
-    group_cols = list(group_cols)
-    order_cols = list(order_cols)
-    ord0 = order_cols[0]
-    if hot is not None:
-        df = df.join(hot, group_cols, "left")
-        chunk = F.when(F.col("_hot"), F.floor(F.col(ord0) / CHUNK_ROWS)).otherwise(0)
-    else:
-        chunk = F.lit(0)
-    df = df.withColumn("_chunk", chunk.cast("long"))
     amount = F.coalesce(F.col(amount_col).cast("decimal(24,6)"), zero())
-    rows = df
-    w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    df = df.select("*", F.count(F.lit(1)).over(w).alias("_n"), F.sum(amount).over(w).alias("_s"))
-    if hot is not None:
-        totals = (
-            rows.where("_hot")
-            .groupBy(*group_cols, "_chunk")
-            .agg(F.count(F.lit(1)).alias("_cn"), F.sum(amount).alias("_cs"))
-        )
-        before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            *group_cols,
-            "_chunk",
-            F.sum("_cn").over(before).alias("_on"),
-            F.sum("_cs").over(before).alias("_os"),
-        )
-        offsets = materialize(offsets)
-        df = df.join(bounded_broadcast(offsets), group_cols + ["_chunk"], "left")
-        df = df.withColumn("_n", F.col("_n") + F.coalesce(F.col("_on"), F.lit(0))).withColumn(
-            "_s", F.col("_s") + F.coalesce(F.col("_os"), zero())
-        )
-        df = df.drop("_on", "_os", "_hot")
+    df = running_sums(df, group_cols, order_cols, {"_n": F.lit(1), "_s": amount}, hot)
     if initial is not None:
-        df = df.join(initial, group_cols, "left")
+        df = df.join(initial, list(group_cols), "left")
         df = df.withColumn("_n", F.col("_n") + F.coalesce(F.col("_n0"), F.lit(0))).withColumn(
             "_s", F.col("_s") + F.coalesce(F.col("_s0"), zero())
         )
@@ -131,7 +124,7 @@ def running_totals(
     return (
         df.withColumn(count_name, F.col("_n").cast("long"))
         .withColumn(total_name, F.col("_s").cast("decimal(34,6)"))
-        .drop("_n", "_s", "_chunk")
+        .drop("_n", "_s")
     )
 
 
@@ -197,7 +190,3 @@ def global_scan(
         combined = F.least(F.col("_carry"), running)
     return df.withColumn(out_col, combined).drop("_chunk", "_carry", "_v")
 
-
-def prefix_max_before(df: DataFrame, order_cols, value_col: str, out_col: str, clock_by=()) -> DataFrame:
-    """Adds ``out_col``: the largest ``value_col`` over rows earlier in arrival order."""
-    return global_scan(df, order_cols, F.col(value_col), out_col, how="max", inclusive=False, clock_by=clock_by)

@@ -8,15 +8,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.functions.time import micros
 from tallyguard.operators.lateness import with_late_flag
 from tallyguard.operators.rules import amount_rule, reason, to_alerts, velocity_rule
 from tallyguard.operators.scan import hot_groups
+from tallyguard.operators.sizing import materialize
 from tallyguard.operators.stats import GROUP, running_stats
 from tallyguard.plans.detection import detect_alerts, windowed_transfers
-from tallyguard.rules import ISO_DURATION, SHORT_DURATION, UNIT_NANOS, Rules
+from tallyguard.rules import DEFAULT_RULES, ISO_DURATION, SHORT_DURATION, UNIT_NANOS, Rules
 
 DEFAULT_AMOUNT = Decimal(1000)
 SUMMARY = "rule_id long, alerts long, velocity_alerts long, amount_alerts long, alerting_windows long, alerting_accounts long, late_rows long"
+PRECISION = "rule_id long, alerting_windows long, confirmed_windows long, precision double, missed_default_windows long"
 
 
 def _duration_nanos(text: Column) -> Column:
@@ -142,3 +145,38 @@ def rule_sweep_summary(transfers: DataFrame, rules: DataFrame) -> DataFrame:
     if not parts:
         return transfers.sparkSession.createDataFrame([], SUMMARY)
     return reduce(DataFrame.unionByName, parts)
+
+
+def alert_precision_by_rule(transfers: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per valid rule set: its alerting windows, how many of them share time with one of the default rules, and which of those it misses.
+
+    All windows lie on grids from the epoch.  So on the grid of the longer of both
+    lengths, one side's window is a whole cell and the other's touches one or two;
+    windows share time exactly if they share a cell.
+    """
+    rule_sets = valid_rule_sets(rules)
+    if not rule_sets:
+        return transfers.sparkSession.createDataFrame([], PRECISION)
+    default_us = DEFAULT_RULES.window_us
+    lengths = F.create_map(*(F.lit(v) for rule_id, rule in rule_sets for v in (rule_id, rule.window_us)))
+    windows = lambda alerts, *keys: materialize(alerts.select(*keys, *GROUP).distinct())
+    ours, defaults = windows(rule_sweep_alerts(transfers, rules), "rule_id"), windows(detect_alerts(transfers, DEFAULT_RULES))
+    ids = [F.lit(rule_id).cast("long") for rule_id, _ in rule_sets]
+    theirs = defaults.withColumn("rule_id", F.explode(F.array(*ids)))
+
+    def in_cells(df, length, name):
+        cell, start = F.greatest(lengths[F.col("rule_id")], F.lit(default_us)), micros("window_start")
+        first, last = (t - F.pmod(t, cell) for t in (start, start + length - 1))
+        return df.select("rule_id", "account_id", F.col("window_start").alias(name), F.explode(F.array_distinct(F.array(first, last))).alias("cell"))
+
+    met = in_cells(ours, lengths[F.col("rule_id")], "ours").join(in_cells(theirs, F.lit(default_us), "theirs"), ["rule_id", "account_id", "cell"])
+    shared = met.groupBy("rule_id").agg(F.count_distinct("account_id", "ours").alias("confirmed"), F.count_distinct("account_id", "theirs").alias("found"))
+    every = transfers.sparkSession.createDataFrame([(rule_id,) for rule_id, _ in rule_sets], "rule_id long")
+    counted = every.join(ours.groupBy("rule_id").agg(F.count("*").alias("n")), "rule_id", "left").join(shared, "rule_id", "left").na.fill(0)
+    return counted.select(
+        "rule_id",
+        F.col("n").alias("alerting_windows"),
+        F.col("confirmed").alias("confirmed_windows"),
+        F.when(F.col("n") > 0, F.col("confirmed") / F.col("n")).alias("precision"),
+        (F.lit(defaults.count()) - F.col("found")).alias("missed_default_windows"),
+    )

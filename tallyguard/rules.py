@@ -64,6 +64,9 @@ def parse_duration_ms(value) -> int:
         raise ValueError(f"not a whole number of milliseconds: {value!r}")
     return nanos // 1_000_000
 
+# 36,000 years: sums of a few such lengths and a time still fit in 64 bits.
+LONGEST_US = 1 << 60
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -98,11 +101,12 @@ class Rules:
 
     @property
     def window_us(self) -> int:
-        return self.window_ms * 1000
+        """The window in microseconds; a longer one than ``LONGEST_US`` never closes either way."""
+        return min(self.window_ms * 1000, LONGEST_US)
 
     @property
     def grace_us(self) -> int:
-        return self.grace_ms * 1000
+        return min(self.grace_ms * 1000, LONGEST_US)
 
 
 DEFAULT_RULES = Rules()

@@ -40,26 +40,15 @@ class FeedJob:
     def rejects_path(self) -> str:
         return f"{self.root}/rejects"
 
-    @property
-    def seen_path(self) -> str:
-        return f"{self.root}/seen"
-
     @property
     def state_path(self) -> str:
         return f"{self.root}/state"
 
 
-def _read(spark, path, schema):
-    if not state.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def process_batch(job: FeedJob, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
-    prev = state.batch_path(job.state_path, batch_id - 1)
     batch = batch.persist()
-    fresh = state.unseen(batch, job.seen_path, batch_id).dropDuplicates(["partition", "offset"]).persist()
+    fresh = state.unseen(batch, job.state_path, batch_id).dropDuplicates(["partition", "offset"]).persist()
     decoded = decode_alerts(fresh, on_error="reject")
     state.write_batch(decoded.rejects, job.rejects_path, batch_id)
     alerts = decoded.transfers.persist()
@@ -67,7 +56,7 @@ def process_batch(job: FeedJob, batch: DataFrame, batch_id: int) -> None:
     state.write_batch(lines, job.lines_path, batch_id)
     state.write_batch(lines.select("line"), job.log_path, batch_id, fmt="text")
     here = state.batch_path(job.state_path, batch_id)
-    previous = _read(spark, f"{prev}/latest", alerts.schema) if batch_id > 0 else alerts.limit(0)
+    previous = state.read_state(spark, job.state_path, batch_id - 1, "latest", alerts.schema)
     latest = previous.unionByName(alerts.select(*DECODED_ALERT_COLUMNS)).orderBy(*newest_first()).limit(job.capacity)
     latest.write.mode("overwrite").parquet(f"{here}/latest")
     alerts.unpersist()

@@ -11,8 +11,8 @@ previous batch:
 * the lateness clock: largest event time seen, per clock group;
 * open windows: count and total of every account window not yet closed
   (closed windows are expired, so state stays proportional to open windows);
-* for topic input, the (partition, offset) keys read so far, so records copied
-  into a later batch are skipped.
+* for topic input, the ranges of offsets read so far, so records copied into a
+  later batch are skipped.
 
 Open windows, together with the windows that each batch closed, are the live
 window table: one row per window, updated by every batch that adds to it.
@@ -38,9 +38,10 @@ from pyspark.sql.types import (
 )
 
 from tallyguard.functions.time import micros
+from tallyguard.operators import scan
 from tallyguard.operators.lateness import with_late_flag
 from tallyguard.operators.rules import suspicious, to_alerts, with_reason
-from tallyguard.operators.scan import order_key, running_totals, zero
+from tallyguard.operators.scan import hot_groups, order_key, running_totals, zero
 from tallyguard.operators.stats import GROUP
 from tallyguard.plans.detection import windowed_transfers
 from tallyguard.rules import DEFAULT_RULES, Rules
@@ -100,10 +101,6 @@ class DetectionJob:
     def late_path(self) -> str:
         return f"{self.root}/late"
 
-    @property
-    def seen_path(self) -> str:
-        return f"{self.root}/seen"
-
     @property
     def closed_path(self) -> str:
         return f"{self.root}/closed_windows"
@@ -121,13 +118,6 @@ def _state_part(job: DetectionJob, batch_id: int, part: str) -> str:
     return f"{state.batch_path(job.state_path, batch_id)}/{part}"
 
 
-def _read_part(spark: SparkSession, job: DetectionJob, batch_id: int, part: str, schema: StructType) -> DataFrame:
-    path = _state_part(job, batch_id, part)
-    if batch_id < 0 or not state.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     """Detection for one micro-batch, continuing from the state of the one before."""
     spark = batch.sparkSession
@@ -135,7 +125,7 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     received = None
     if job.decode:
         received = batch.persist()
-        decoded = decode_transfers(state.unseen(received, job.seen_path, batch_id), on_error="reject")
+        decoded = decode_transfers(state.unseen(received, job.state_path, batch_id), on_error="reject")
         state.write_batch(decoded.rejects, job.rejects_path, batch_id)
         batch = decoded.transfers
     extra = tuple(c for c in (*job.keep, job.detected_at, *job.extra) if c and c not in GROUP)
@@ -143,7 +133,7 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     rows = rows.persist()
     types = {f.name: f.dataType for f in rows.schema.fields}
     clock_schema = job.clock_schema(types)
-    old_clocks = _read_part(spark, job, prev, "clocks", clock_schema)
+    old_clocks = state.read_state(spark, job.state_path, prev, "clocks", clock_schema)
     if job.clock_by:
         carried = old_clocks
     else:
@@ -153,9 +143,11 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     # Alerts and the window table both read the kept rows.
     kept = flagged.where(~F.col("_late")).drop("_late").persist()
     state.write_batch(flagged.where("_late").drop("_late"), job.late_path, batch_id)
-    windows = _read_part(spark, job, prev, "windows", WINDOWS_SCHEMA)
+    windows = state.read_state(spark, job.state_path, prev, "windows", WINDOWS_SCHEMA)
     carried_totals = windows.select(*GROUP, F.col("tx_count").alias("_n0"), F.col("total_amount").alias("_s0"))
-    updates = running_totals(kept, GROUP, job.order_cols, "amount", initial=carried_totals)
+    # Only a large batch can hold a window too large for one task.
+    hot = hot_groups(kept, GROUP) if kept.count() >= scan.HOT_ROWS else None
+    updates = running_totals(kept, GROUP, job.order_cols, "amount", hot=hot, initial=carried_totals)
     alerts = to_alerts(with_reason(suspicious(updates, job.rules), job.rules), job.detected_at, keep=list(job.keep))
     alerts = alerts.persist()
     state.write_batch(alerts, job.alerts_path, batch_id)
@@ -264,5 +256,5 @@ def live_window_state(spark: SparkSession, job: DetectionJob) -> DataFrame:
     """
     newest = state.newest_batch(spark, job.state_path, "windows")
     closed = state.read_all_batches(spark, job.closed_path, StructType([*WINDOWS_SCHEMA.fields, StructField("batch", LongType())]))
-    still_open = _read_part(spark, job, newest, "windows", WINDOWS_SCHEMA)
+    still_open = state.read_state(spark, job.state_path, newest, "windows", WINDOWS_SCHEMA)
     return closed.where(F.col("batch") <= newest).drop("batch").unionByName(still_open)

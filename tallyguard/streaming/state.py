@@ -8,7 +8,7 @@ state of batch N is read by batch N + 1 only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,14 @@ def remove(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def complete_folders(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers of the folders ``name=<number>`` under ``root`` that Spark has marked as completely written, in order."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+
 def newest_batch(spark: SparkSession, root: str, part: str) -> int:
     """The newest batch whose ``part`` under ``root`` is completely written (Spark marked it a success), or -1."""
     jvm = spark.sparkContext._jvm
@@ -57,24 +65,47 @@ def read_all_batches(spark: SparkSession, root: str, schema: StructType) -> Data
     return spark.read.schema(schema).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
 
 
-# Offsets of one folder of processed record keys.
+# Topic offsets read so far: every one from ``first`` to ``last``.
+RANGES = "partition int, first long, last long"
+# Offsets whose gaps are looked for in one task.
 OFFSET_BLOCK = 1_000_000
 
 
+def read_state(spark: SparkSession, root: str, batch_id: int, part: str, schema) -> DataFrame:
+    """One part of the state that ``batch_id`` left; before the first batch it is empty.
+
+    Going on without it would silently start all counts anew, so missing state is
+    an error.
+    """
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    path = f"{batch_path(root, batch_id)}/{part}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"no state of batch {batch_id} at {path}: restore it, or start the stream anew with another checkpoint and folder")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _joined_ranges(ranges: DataFrame) -> DataFrame:
+    """``ranges`` with those that overlap or touch made one."""
+    by_first = Window.partitionBy("partition").orderBy("first", "last")
+    reach = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    apart = ranges.withColumn("apart", F.coalesce(F.col("first") > reach + 1, F.lit(False)).cast("int"))
+    numbered = apart.withColumn("range", F.sum("apart").over(by_first.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("partition", "range").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("range")
+
+
 def unseen(records: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Topic records whose (partition, offset) no earlier batch has processed.
+    """Topic records whose (partition, offset) no earlier batch has read, in whatever order offsets arrive.
 
-    The keys of this batch are stored under ``root`` by block of offsets, so a
-    check reads only the blocks that the batch touches, in whatever order
-    offsets arrive.  A re-run of a batch replaces its keys and ignores them.
+    The state keeps ranges of offsets.  Those of a topic without gaps are one per
+    partition, however long the stream has run.
     """
-    spark = records.sparkSession
-    block = F.floor(F.col("offset") / OFFSET_BLOCK).cast("long")
+    earlier = read_state(records.sparkSession, root, batch_id - 1, "offsets", RANGES)
+    block = F.floor(F.col("offset") / OFFSET_BLOCK)
     keys = records.select("partition", "offset", block.alias("block")).distinct()
-    touched = [r.block for r in keys.select("block").distinct().collect()]
-    if path_exists(spark, root):
-        earlier = spark.read.schema("partition int, offset long, block long, batch long").option("basePath", root).parquet(f"{root}/batch=*")
-        earlier = earlier.where((F.col("batch") < batch_id) & F.col("block").isin(touched))
-        records = records.join(earlier.select("partition", "offset"), ["partition", "offset"], "left_anti").select(records.columns)
-    keys.write.mode("overwrite").partitionBy("block").parquet(batch_path(root, batch_id))
-    return records
+    run = F.col("offset") - F.row_number().over(Window.partitionBy("partition", "block").orderBy("offset"))
+    runs = keys.withColumn("run", run).groupBy("partition", "block", "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    merged = _joined_ranges(earlier.union(runs.select("partition", "first", "last")))
+    merged.coalesce(1).write.mode("overwrite").parquet(f"{batch_path(root, batch_id)}/offsets")
+    read = (earlier["partition"] == records["partition"]) & records["offset"].between(earlier["first"], earlier["last"])
+    return records.join(earlier, read, "left_anti")

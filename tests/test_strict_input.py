@@ -27,6 +27,14 @@ def test_text_after_the_object_is_rejected(spark, decode, good):
     assert out.rejects.count() == len(bad)
 
 
+@pytest.mark.parametrize("number", ["99999999999999", "1e15", "1e25", "1772409600123456789", "-1e12", "253402300800"])
+def test_numbers_that_are_no_time_spoil_only_their_record(spark, number):
+    out = decode_transfers(records(spark, ['{"fromAccountId":1,"occurredAt":1772409600.5}', f'{{"fromAccountId":1,"occurredAt":{number}}}']), on_error="reject")
+    assert [r.offset for r in out.transfers.collect()] == [0] and [r.offset for r in out.rejects.collect()] == [1]
+    out = decode_alerts(records(spark, [ALERT, ALERT.replace('"2026-03-02T00:00:00Z"', number)]))
+    assert [r.offset for r in out.transfers.collect()] == [0] and [r.offset for r in out.rejects.collect()] == [1]
+
+
 def test_amounts_are_rounded_once(spark):
     texts = ["0.0000004999999999999999999", "0.0000005", "-0.0000005", "1.2345675"]
     out = decode_transfers(records(spark, [f'{{"fromAccountId":1,"amount":{t}}}' for t in texts]), on_error="drop")
