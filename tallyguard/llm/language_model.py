@@ -2,12 +2,15 @@
 
 Words are counted over all training documents.  The most frequent ones are
 outputs of the network, in classes: the network names a class, then a word of
-it.  One more class stands for all other words, which share its chance by their
-smoothed counts, so every word has a probability.  Documents run side by side
-in lanes, window after window; states carry over from each window to the next,
-and nothing of a long document is cut.  The network trains on all training
-documents: every partition on its own, and after each round the weights of all
-partitions are averaged.
+it.  Classes of frequent words are small, so most words cost little.  One more
+class stands for all other words, which share its chance by their smoothed
+counts, so every word has a probability.  Words are numbered once; the network
+then reads numbers only.
+
+The network trains on all training documents, window after window: every
+partition on its own, and after each round the weights of all partitions are
+averaged.  For scoring, documents run side by side in lanes; states carry over
+from each window to the next, and nothing of a long document is cut.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from heapq import heapreplace
 from itertools import count
 
@@ -26,20 +29,26 @@ from pyspark.sql import functions as F
 
 from tallyguard.llm.common import cut
 from tallyguard.llm.pieces import chunks
-from tallyguard.llm.recurrent import Adam, gru_back, gru_step, summed
+from tallyguard.llm.recurrent import Adam, gru_window, gru_window_back, summed
 
-CLASSES, CLASS_WORDS = 64, 64
-NETWORK_WORDS = CLASSES * CLASS_WORDS
+NETWORK_WORDS, CLASSES = 4096, 48
+# Where each class ends; sizes grow with the rank of the words.
+CLASS_ENDS = np.ceil(NETWORK_WORDS * (np.arange(1, CLASSES + 1) / CLASSES) ** 2).astype(int)
+CLASS_OF = np.searchsorted(CLASS_ENDS, np.arange(NETWORK_WORDS + 1), "right").astype(np.uint8)
 # Words whose counts travel to every task; the counts of all others are joined.
 COMMON_WORDS = 1 << 17
 ENDINGS = 512
 STATE = 16
 SMOOTHING = 0.1
-LANES, STEPS = 256, 64
-# Fewer lanes in training: more and smaller steps over the same words.
-TRAINING_LANES, TRAINING_ROUNDS = 64, 3
-TEXT_BYTES = 1_500_000
+LANES = 256
+TRAINING_STEPS, TRAINING_ROUNDS, RATE = 32, 3, 0.02
+LEAST_UPDATES = 64
+# Steps between refills of the lanes, and words whose chances are computed at once.
+STEPS, SCORED_AT_ONCE = 64, 1 << 15
+TEXT_BYTES, NUMBER_BYTES = 4_000_000, 2_000_000
 END = b""
+# The network's number for the end of a text, the most frequent word by definition.
+END_INPUT = 0
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -56,251 +65,272 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(per_batch, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def in_lanes(docs: list[np.ndarray], lanes: int = LANES) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Documents end to end in at most ``lanes`` lanes of similar length, longest first: tokens and document numbers."""
-    order = sorted(range(len(docs)), key=lambda i: -len(docs[i]))
-    parts: list[list[int]] = [[] for _ in range(min(lanes, len(docs)))]
-    ends = [(0, i) for i in range(len(parts))]
-    for i in order:
-        length, lane = ends[0]
-        parts[lane].append(i)
-        heapreplace(ends, (length + len(docs[i]), lane))
-    out = [(np.concatenate([docs[i] for i in p]), np.repeat(p, [len(docs[i]) for i in p])) for p in parts]
-    return sorted(out, key=lambda lane: -len(lane[0]))
-
-
-def windows(lanes: list[tuple[np.ndarray, np.ndarray]], steps: int = STEPS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tokens and document numbers of each window, a column for every lane that reaches it; -1 after a lane's end."""
-    for at in range(0, len(lanes[0][0]) if lanes else 0, steps):
-        reached = [lane for lane in lanes if len(lane[0]) > at]
-        out = np.full((2, steps, len(reached)), -1)
-        for i, lane in enumerate(reached):
-            for k in (0, 1):
-                part = lane[k][at : at + steps]
-                out[k, : len(part), i] = part
-        yield out[0], out[1]
-
-
 @dataclass
-class LanguageModel:
-    """``common`` numbers the frequent words, most frequent first; ``logs`` are the decimal logs of their smoothed counts."""
+class Vocabulary:
+    """``common`` numbers the frequent words, the end of text first; ``logs`` are the decimal logs of their smoothed counts."""
 
     common: dict[bytes, int]
-    logs: np.ndarray
-    all_mass: float
-    rest_mass: float
-    weights: dict[str, np.ndarray]
+    counts: np.ndarray
+    words: int
+    total: int
+
+    def __post_init__(self):
+        self.logs = np.log10(self.counts + SMOOTHING)
+        self.all_mass = self.total + SMOOTHING * (self.words + 1)
+        named = self.counts[:NETWORK_WORDS]
+        self.rest = self.total - named.sum()
+        self.rest_mass = self.rest + SMOOTHING * (self.words - len(named) + 1)
 
     def input_of(self, word: bytes) -> int:
-        """The network's input for a word: its own, or one for all rarer words with its ending."""
+        """The network's number for a word: its own, or one for all rarer words with its ending."""
         i = self.common.get(word, NETWORK_WORDS)
         return i if i < NETWORK_WORDS else NETWORK_WORDS + zlib.crc32(word[-2:]) % ENDINGS
 
-    def states(self, inputs: np.ndarray, first: np.ndarray, h: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-        """States after each step; where ``first`` is set, a document starts and the state is empty."""
-        out, past = np.empty((*inputs.shape, STATE), np.float32), []
-        for t, ids in enumerate(inputs):
-            h, step = gru_step(self.weights["input"][ids], h * ~first[t][:, None], self.weights["state"])
-            out[t] = h
-            if keep:
-                past.append(step)
-        return out, past
 
-    def log_chances(self, states: np.ndarray, words: np.ndarray, grads: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log probability of each word (``NETWORK_WORDS``: any other) after its state, and gradients of the loss.
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """The vocabulary of ``counts`` ``(word, n)``; only its most frequent words reach the driver."""
+    words, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    common = counts.orderBy(F.col("word") != F.lit(bytearray(END)), F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    return Vocabulary({bytes(w): i for i, w in enumerate(common.word)}, common.n.to_numpy(float), words, int(total))
+
+
+def _numbered(rows: pa.RecordBatch, known: Vocabulary) -> pa.RecordBatch:
+    """Texts as the network's numbers, with the sums of logs as far as the common words tell, and the rarer words."""
+    number: defaultdict[bytes, int] = defaultdict(count().__next__)
+    docs = [np.fromiter(map(number.__getitem__, (t or b"").lower().split()), np.int64) for t in rows["text"].to_pylist()]
+    words, end = [*number, END], len(number)
+    flat, sizes = np.concatenate([x for d in docs for x in (d, [end])]).astype(np.int64), np.array([len(d) + 1 for d in docs])
+    ids = np.fromiter((known.common.get(w, -1) for w in words), np.int64, len(words))
+    inputs = np.fromiter(map(known.input_of, words), np.uint16, len(words))[flat]
+    common, doc = ids[flat], np.repeat(np.arange(len(sizes)), sizes)
+    logs = np.where(common >= 0, known.logs[common] if len(known.logs) else 0, 0)
+    per_doc = lambda values: np.bincount(doc, values, len(sizes))
+    other = inputs >= NETWORK_WORDS
+    rare, times = np.unique(doc[common < 0] * len(words) + flat[common < 0], return_counts=True)
+    offsets = pa.array(np.searchsorted(rare, np.arange(len(sizes) + 1) * len(words)), pa.int32())
+    ends = np.cumsum(sizes)
+    columns = {
+        "doc_id": rows["doc_id"],
+        "numbers": pa.array([inputs[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary()),
+        "n_tokens": pa.array(sizes, pa.int64()),
+        "n_known": pa.array(per_doc(common >= 0).astype(np.int64)),
+        "base_score": pa.array(per_doc(logs) - sizes * np.log10(known.all_mass)),
+        "other_score": pa.array(per_doc(logs * other) - per_doc(other) * np.log10(known.rest_mass)),
+        "words": pa.ListArray.from_arrays(offsets, pa.array([words[i] for i in (rare % len(words)).tolist()], pa.binary())),
+        "times": pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64())),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def number_documents(docs: DataFrame, known: Vocabulary) -> DataFrame:
+    """Every row of ``docs`` with its words as numbers, written once for training and scoring."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch, "text", TEXT_BYTES):
+                yield _numbered(rows, shared.value)
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    schema = "doc_id long, numbers binary, n_tokens long, n_known long, base_score double, other_score double, words array<binary>, times array<long>"
+    return cut(texts.mapInArrow(per_batch, schema).withColumn("row", F.monotonically_increasing_id()))
+
+
+def _side_by_side(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All numbers of some documents, the number before each (the end of text before the first), and where documents start."""
+    docs = rows["numbers"].to_pylist()
+    flat, starts = np.frombuffer(b"".join(docs), np.uint16), np.cumsum([0, *map(len, docs[:-1])]) // 2
+    before = np.r_[np.uint16(END_INPUT), flat[:-1]]
+    before[starts] = END_INPUT
+    return flat, before, starts
+
+
+def in_lanes(sizes: np.ndarray, lanes: int = LANES) -> list[np.ndarray]:
+    """Documents end to end in at most ``lanes`` lanes of similar length, longest first: the positions of their words."""
+    parts: list[list[int]] = [[] for _ in range(min(lanes, len(sizes)))]
+    ends = [(0, i) for i in range(len(parts))]
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        length, lane = ends[0]
+        parts[lane].append(i)
+        heapreplace(ends, (length + int(sizes[i]), lane))
+    start = np.cumsum(sizes) - sizes
+    return sorted((np.concatenate([np.arange(start[i], start[i] + sizes[i]) for i in p]) for p in parts), key=len, reverse=True)
+
 
-        The loss is divided by the words of a full window, so every word has the same weight however many run beside it.
+class LanguageModel:
+    """The network: a gated recurrent layer over word numbers, and class-factored outputs."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights = weights
+
+    @classmethod
+    def untrained(cls, known: Vocabulary, seed: int = 3) -> LanguageModel:
+        """A network that starts out with the words' shares."""
+        rng = np.random.default_rng(seed)
+        draw = lambda *shape: (rng.normal(size=shape) * 0.1).astype(np.float32)
+        named = np.zeros(NETWORK_WORDS)
+        named[: len(known.counts)] = known.counts[:NETWORK_WORDS]
+        named += SMOOTHING
+        mass = np.add.reduceat(named, np.r_[0, CLASS_ENDS[:-1]])
+        classes = np.r_[mass, known.rest + SMOOTHING]
+        return cls({
+            "input": draw(NETWORK_WORDS + ENDINGS, 3 * STATE),
+            "state": draw(STATE, 3 * STATE) * 3,
+            "class": draw(STATE, CLASSES + 1),
+            "class_bias": np.log(classes / classes.sum()).astype(np.float32),
+            "word": draw(STATE, NETWORK_WORDS),
+            "word_bias": np.log(named / mass[CLASS_OF[:-1]]).astype(np.float32),
+        })
+
+    def log_chances(self, states: np.ndarray, words: np.ndarray, grads: dict[str, np.ndarray] | None = None, weight: float = 1.0) -> tuple[np.ndarray, np.ndarray | None]:
+        """Natural log probability of each word (``NETWORK_WORDS``: any other) after its state.
+
+        With ``grads``, adds the gradients of the loss, each word counting
+        ``weight``, and returns those of the states.
         """
-        w, n = self.weights, TRAINING_LANES * STEPS
-        group = words // CLASS_WORDS
-        chance, out = _softmax(states @ w["class"] + w["class_bias"], group)
-        back = None
-        if grads is not None:
-            d = chance
-            d[np.arange(len(words)), group] -= 1
-            d /= n
-            grads["class"] += states.T @ d
-            grads["class_bias"] += d.sum(axis=0)
-            back = d @ w["class"].T
+        w, group = self.weights, CLASS_OF[words]
         order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c, (a, b) in enumerate(zip(ends, ends[1:])):
+        states, words, group = states[order], words[order], group[order]
+        logs, back = _softmax(states, w, grads, "class", slice(None), group, weight)
+        ends = np.searchsorted(group, np.arange(CLASSES + 1))
+        for first, last, a, b in zip(np.r_[0, CLASS_ENDS], CLASS_ENDS, ends, ends[1:]):
             if a < b:
-                of = order[a:b]
-                word, local = words[of] % CLASS_WORDS, np.arange(b - a)
-                chance, logs = _softmax(states[of] @ w["word"][c] + w["word_bias"][c], word)
-                out[of] += logs
+                more, d = _softmax(states[a:b], w, grads, "word", slice(first, last), words[a:b] - first, weight)
+                logs[a:b] += more
                 if grads is not None:
-                    d = chance
-                    d[local, word] -= 1
-                    d /= n
-                    grads["word"][c] += states[of].T @ d
-                    grads["word_bias"][c] += d.sum(axis=0)
-                    back[of] += d @ w["word"][c].T
-        return out, back
-
-    def run(self, docs: list[np.ndarray], inputs: np.ndarray, outputs: np.ndarray, adam: Adam | None = None) -> np.ndarray:
-        """Log probability of each document of word numbers; with ``adam``, trains on every window on the way.
-
-        ``inputs`` and ``outputs`` are what the network calls each word number;
-        the last word number is the end of a text, which also precedes it.
+                    back[a:b] += d
+        out = np.empty_like(logs)
+        out[order] = logs
+        if grads is None:
+            return out, None
+        d_states = np.empty_like(states)
+        d_states[order] = back
+        return out, d_states
+
+    def learn(self, rows: pa.RecordBatch, adam: Adam) -> int:
+        """One training step per window over all words of some documents; their number.
+
+        The documents lie end to end in lanes of equal length, so a lane may start
+        within a document, with an empty state.
         """
-        scores = np.zeros(len(docs))
-        lanes = in_lanes(docs, TRAINING_LANES if adam else LANES)
-        end = len(inputs) - 1
-        h, last, last_doc = np.zeros((len(lanes), STATE), np.float32), np.full(len(lanes), end), np.full(len(lanes), -1)
-        for words, doc in windows(lanes):
-            n = words.shape[1]
-            before, before_doc = np.vstack([last[:n], words[:-1]]), np.vstack([last_doc[:n], doc[:-1]])
-            first = doc != before_doc
-            states, past = self.states(inputs[np.where(first, end, before)], first, h[:n], adam is not None)
-            h, last, last_doc = states[-1], words[-1], doc[-1]
-            there = doc >= 0
-            grads = {k: np.zeros_like(w) for k, w in self.weights.items()} if adam else None
-            chances, back = self.log_chances(states[there], outputs[words[there]], grads)
-            scores += np.bincount(doc[there], chances, len(docs))
-            if adam:
-                d_states = np.zeros_like(states)
-                d_states[there] = back
-                d_inputs, d_h = np.empty((*words.shape, 3 * STATE), np.float32), np.zeros((n, STATE), np.float32)
-                for t in range(len(words) - 1, -1, -1):
-                    d_inputs[t], d_h, d = gru_back(d_states[t] + d_h, past[t], self.weights["state"])
-                    d_h *= ~first[t][:, None]
-                    grads["state"] += d
-                grads["input"] = summed(d_inputs.reshape(-1, 3 * STATE), inputs[np.where(first, end, before)].ravel(), len(self.weights["input"]))
-                adam.step(grads)
-        return scores
-
-
-def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chances in each row, and the natural log of the chosen one."""
-    logits = logits - logits.max(axis=1, keepdims=True)
-    chance = np.exp(logits)
-    total = chance @ np.ones(logits.shape[1], chance.dtype)
-    return chance / total[:, None], logits[np.arange(len(logits)), chosen] - np.log(total)
-
-
-class Numbered:
-    """Texts as word numbers, the end of text last."""
-
-    def __init__(self, texts: list[bytes], model: LanguageModel):
-        number: defaultdict[bytes, int] = defaultdict(count().__next__)
-        docs = [np.fromiter(map(number.__getitem__, t.lower().split()), np.int64) for t in texts]
-        self.words = [*number, END]
-        self.docs = [np.r_[d, len(number)] for d in docs]
-        self.common = np.fromiter((model.common.get(w, -1) for w in self.words), np.int64, len(self.words))
-        self.inputs = np.fromiter(map(model.input_of, self.words), np.int64, len(self.words))
-        self.outputs = np.where((self.common >= 0) & (self.common < NETWORK_WORDS), self.common, NETWORK_WORDS)
-
-
-def train(docs: DataFrame, model: LanguageModel) -> None:
-    """Trains the network on every text of ``docs``, in place.
+        flat, before, starts = _side_by_side(rows)
+        first = np.zeros(len(flat), bool)
+        first[starts] = True
+        # Fewer lanes for few words, so that they too are learnt in many steps.
+        lanes = int(np.clip(len(flat) // (TRAINING_STEPS * LEAST_UPDATES), 8, LANES))
+        length = -(-len(flat) // lanes)
+        laid = lambda x, fill: np.r_[x, np.full(length * lanes - len(x), fill, x.dtype)].reshape(lanes, length).T
+        before, words, first = laid(before, END_INPUT), laid(np.minimum(flat, NETWORK_WORDS).astype(np.int32), -1), laid(first, True)
+        h = np.zeros((lanes, STATE), np.float32)
+        for at in range(0, length, TRAINING_STEPS):
+            inputs, expected, fresh = (x[at : at + TRAINING_STEPS] for x in (before, words, first))
+            states, past = gru_window(self.weights["input"][inputs], fresh, h, self.weights["state"])
+            h, there = states[-1].copy(), expected >= 0
+            grads = {k: np.zeros_like(self.weights[k]) for k in ("class", "class_bias", "word", "word_bias")}
+            d_states = np.zeros_like(states)
+            d_states[there] = self.log_chances(states[there], expected[there], grads, 1 / (lanes * TRAINING_STEPS))[1]
+            d_inputs, grads["state"] = gru_window_back(d_states, fresh, past, self.weights["state"])
+            grads["input"] = summed(d_inputs, inputs.ravel(), len(self.weights["input"]))
+            adam.step(grads)
+        return len(flat)
+
+    def score(self, rows: pa.RecordBatch) -> np.ndarray:
+        """Log probability of each document's numbers; its state is carried from its first word to its last."""
+        flat, before, starts = _side_by_side(rows)
+        lanes = in_lanes(np.diff(np.r_[starts, len(flat)]))
+        # One more place takes what lanes write after their end.
+        first, before, states = np.zeros(len(flat) + 1, bool), np.r_[before, np.uint16(END_INPUT)], np.empty((len(flat) + 1, STATE), np.float32)
+        first[starts] = True
+        h, lengths = np.zeros((len(lanes), STATE), np.float32), np.array(list(map(len, lanes)))
+        for at in range(0, lengths[0], STEPS):
+            reached = int((lengths > at).sum())
+            places = np.full((reached, STEPS), len(flat))
+            for place, lane in zip(places, lanes):
+                part = lane[at : at + STEPS]
+                place[: len(part)] = part
+            places = places.T
+            out, _ = gru_window(self.weights["input"][before[places]], first[places], h[:reached], self.weights["state"])
+            states[places], h = out, out[-1]
+        words = np.minimum(flat, NETWORK_WORDS)
+        parts = (slice(at, at + SCORED_AT_ONCE) for at in range(0, len(flat), SCORED_AT_ONCE))
+        chances = np.concatenate([self.log_chances(states[:-1][part], words[part])[0] for part in parts])
+        return np.add.reduceat(chances.astype(float), starts)
+
+
+def _softmax(states: np.ndarray, w: dict[str, np.ndarray], grads: dict[str, np.ndarray] | None, name: str, part: slice, chosen: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log chance of the ``chosen`` one of some outputs in each row, and the gradients of the states."""
+    out = states @ w[name][:, part]
+    out += w[f"{name}_bias"][part]
+    # Far beyond what training reaches; larger exponents would overflow.
+    np.minimum(out, 80, out=out)
+    at = np.arange(len(out))
+    logs = out[at, chosen]
+    np.exp(out, out=out)
+    total = out @ np.ones(out.shape[1], out.dtype)
+    logs -= np.log(total)
+    if grads is None:
+        return logs, None
+    out *= (np.float32(weight) / total)[:, None]
+    out[at, chosen] -= weight
+    grads[name][:, part] += states.T @ out
+    grads[f"{name}_bias"][part] += np.ones(len(out), out.dtype) @ out
+    return logs, out @ w[name][:, part].T
+
+
+def train(numbered: DataFrame, known: Vocabulary, seed: int = 3) -> LanguageModel:
+    """A network trained on all rows of ``numbered``.
 
     In each round every partition starts from the same weights and learns from
-    its own texts; the results are averaged by their numbers of words.
+    its own documents; the results are averaged by their numbers of words.  So the
+    weights depend on how the rows are partitioned, within the noise of training.
     """
-    context = docs.sparkSession.sparkContext
-    texts = docs.select(F.col("text").cast("binary").alias("text"))
-    shared = context.broadcast(model)
+    context, model = numbered.sparkSession.sparkContext, LanguageModel.untrained(known, seed)
     for turn in range(TRAINING_ROUNDS):
         start = context.broadcast(model.weights)
 
-        def per_partition(batches: Iterator[pa.RecordBatch], start=start, rate=0.01 / (1 + turn)) -> Iterator[pa.RecordBatch]:
-            mine = replace(shared.value, weights={k: w.copy() for k, w in start.value.items()})
+        def per_partition(batches: Iterator[pa.RecordBatch], start=start, rate=RATE / (1 + turn)) -> Iterator[pa.RecordBatch]:
+            mine = LanguageModel({k: w.copy() for k, w in start.value.items()})
             adam, words = Adam(mine.weights, rate), 0
             for batch in batches:
-                for rows in chunks(batch, "text", TEXT_BYTES):
-                    n = Numbered([t or b"" for t in rows["text"].to_pylist()], mine)
-                    mine.run(n.docs, n.inputs, n.outputs, adam)
-                    words += sum(map(len, n.docs))
+                for rows in chunks(batch, "numbers", NUMBER_BYTES):
+                    words += mine.learn(rows, adam)
             if words:
                 flat = np.concatenate([w.ravel() for w in mine.weights.values()])
                 yield pa.RecordBatch.from_arrays([pa.array([words], pa.int64()), pa.array([flat.tobytes()], pa.binary())], ["words", "weights"])
 
-        parts = texts.mapInArrow(per_partition, "words long, weights binary").rdd
+        parts = numbered.select("numbers").mapInArrow(per_partition, "words long, weights binary").rdd
         add = lambda a, b: (a[0] + b[0], a[1] + b[1])
         words, total = parts.map(lambda r: (r.words, r.words * np.frombuffer(r.weights, np.float32).astype(float))).treeAggregate((0, 0.0), add, add)
         if not words:
-            return
+            break
         ends = np.cumsum([w.size for w in model.weights.values()])[:-1]
         model.weights = {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(model.weights.items(), np.split(total / words, ends))}
-
-
-def fit(docs: DataFrame, counts: DataFrame, seed: int = 3) -> LanguageModel:
-    """A model from ``counts`` of all words of ``docs``, its network trained on all of them."""
-    words, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = counts.orderBy(F.col("word") != F.lit(bytearray(END)), F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    n = common.n.to_numpy(float)
-    network = n[:NETWORK_WORDS]
-    rest = float(total) - network.sum()
-    rng = np.random.default_rng(seed)
-    draw = lambda *shape: (rng.normal(size=shape) * 0.1).astype(np.float32)
-    padded = np.r_[network, np.zeros(NETWORK_WORDS - len(network))].reshape(CLASSES, CLASS_WORDS) + SMOOTHING
-    weights = {
-        "input": draw(NETWORK_WORDS + ENDINGS, 3 * STATE),
-        "state": draw(STATE, 3 * STATE) * 3,
-        "class": draw(STATE, CLASSES + 1),
-        "class_bias": np.log(np.r_[padded.sum(axis=1), rest + SMOOTHING]).astype(np.float32),
-        "word": draw(CLASSES, STATE, CLASS_WORDS),
-        "word_bias": np.log(padded).astype(np.float32),
-    }
-    model = LanguageModel(
-        {bytes(w): i for i, w in enumerate(common.word)},
-        np.log10(n + SMOOTHING),
-        float(total) + SMOOTHING * (words + 1),
-        rest + SMOOTHING * (words - len(network) + 1),
-        weights,
-    )
-    train(docs, model)
     return model
 
 
-def _scored(rows: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
-    """Scores of texts as far as the common words tell, and the words whose counts are still to come."""
-    n = Numbered([t or b"" for t in rows["text"].to_pylist()], model)
-    sizes = np.array(list(map(len, n.docs)))
-    flat, doc = np.concatenate(n.docs), np.repeat(np.arange(len(sizes)), sizes)
-    common = n.common[flat]
-    logs = np.where(common >= 0, model.logs[common] if len(model.logs) else 0, 0)
-    per_doc = lambda values: np.bincount(doc, values, len(sizes))
-    other = n.outputs[flat] == NETWORK_WORDS
-    network = model.run(n.docs, n.inputs, n.outputs) / np.log(10)
-    rare, times = np.unique(doc[common < 0] * len(n.words) + flat[common < 0], return_counts=True)
-    offsets = pa.array(np.searchsorted(rare, np.arange(len(sizes) + 1) * len(n.words)), pa.int32())
-    words = pa.array([n.words[i] for i in (rare % len(n.words)).tolist()], pa.binary())
-    columns = {
-        "doc_id": rows["doc_id"],
-        "n_tokens": pa.array(sizes, pa.int64()),
-        "n_known": pa.array(per_doc(common >= 0).astype(np.int64)),
-        "base_score": pa.array(per_doc(logs) - sizes * np.log10(model.all_mass)),
-        "score": pa.array(network + per_doc(logs * other) - per_doc(other) * np.log10(model.rest_mass)),
-        "words": pa.ListArray.from_arrays(offsets, words),
-        "times": pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64())),
-    }
-    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-
-def score_documents(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
+def score_documents(numbered: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score)`` for every row: decimal logs of the probability of the whole text.
 
-    ``base_score`` is that of smoothed word counts alone.  A null text counts as
-    empty and has one token, its end.
+    ``numbered`` comes from :func:`number_documents`, ``counts`` are those of its
+    vocabulary.  ``base_score`` is that of smoothed word counts alone.  A null
+    text counts as empty and has one token, its end.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = numbered.sparkSession.sparkContext.broadcast(model)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch, "text", TEXT_BYTES):
-                yield _scored(rows, shared.value)
+            for rows in chunks(batch, "numbers", NUMBER_BYTES):
+                network = pa.array(shared.value.score(rows) / np.log(10))
+                yield pa.RecordBatch.from_arrays([rows["row"], network], ["row", "network"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, words array<binary>, times array<long>"
-    rows = cut(texts.mapInArrow(per_batch, schema).withColumn("row", F.monotonically_increasing_id()))
     # Words beyond the common ones are rare, so no key of this join is hot.
-    rare = rows.select("row", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("times").alias("times")))).join(counts, "word", "left")
+    rare = numbered.select("row", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("times").alias("times")))).join(counts, "word", "left")
     n = F.coalesce("n", F.lit(0))
-    told = rare.groupBy("row").agg(F.sum(F.col("times") * F.log10(n + SMOOTHING)).alias("log"), F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"))
-    log, known = F.coalesce("log", F.lit(0.0)), F.coalesce("known", F.lit(0))
-    return rows.drop("words", "times").join(told, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + known).alias("n_known"), (F.col("base_score") + log).alias("base_score"), (F.col("score") + log).alias("score")
+    told = rare.select("row", (F.col("times") * F.log10(n + SMOOTHING)).alias("log"), F.when(n > 0, F.col("times")).otherwise(0).alias("known"), F.lit(0.0).alias("network"))
+    network = numbered.select("row", "numbers").mapInArrow(per_batch, "row long, network double").select("row", F.lit(0.0).alias("log"), F.lit(0).cast("long").alias("known"), "network")
+    # One sum brings together what the network and the rarer words add to each row.
+    more = told.union(network).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("log", "known", "network")))
+    return numbered.drop("numbers", "words", "times").join(more.withColumnRenamed("known", "more"), "row").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.col("more")).alias("n_known"), (F.col("base_score") + F.col("log")).alias("base_score"),
+        (F.col("network") + F.col("other_score") + F.col("log")).alias("score"),
     )

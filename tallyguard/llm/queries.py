@@ -56,11 +56,11 @@ def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """Log-likelihood of every document under a recurrent model and under word counts; a tenth is held out from both."""
     docs = read_table(spark, tables, "documents")
     held_out = fold(F.col("doc_id"), 10) == 0
-    training = docs.where(~held_out)
-    counts = cut(language_model.count_words(training))
-    seen = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    scores = language_model.score_documents(docs, language_model.fit(training, counts), counts)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(seen).cast("long").alias("train_tokens"), "base_score", "score")
+    counts = cut(language_model.count_words(docs.where(~held_out)))
+    known = language_model.vocabulary(counts)
+    numbered = language_model.number_documents(docs, known)
+    scores = language_model.score_documents(numbered, language_model.train(numbered.where(~held_out), known), counts)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(known.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def sampled_pieces(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,6 +29,56 @@ def gru_back(grad: np.ndarray, past: tuple, u: np.ndarray) -> tuple[np.ndarray,
     return np.hstack([d_keep, d_reset, d_new]), grad * keep + d_a @ u.T, h.T @ d_a
 
 
+def gru_window(x: np.ndarray, starts: np.ndarray, h: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """States after each of several steps, from projected inputs ``x`` ``(steps, rows, gates)``, which are changed.
+
+    Where ``starts`` is set the state before the step is empty.  Also returns
+    what :func:`gru_window_back` needs.
+    """
+    steps, rows, n = *x.shape[:2], h.shape[1]
+    # Sigmoids are computed as hyperbolic tangents of half the value.
+    half = u * np.r_[np.full(2 * n, 0.5), np.ones(n)].astype(u.dtype)
+    x[:, :, : 2 * n] *= 0.5
+    before, new, out = (np.empty((steps, rows, n), x.dtype) for _ in range(3))
+    gates, a = np.empty((steps, rows, 2 * n), x.dtype), np.empty((steps, rows, 3 * n), x.dtype)
+    some = starts.any(axis=1)
+    for t in range(steps):
+        before[t] = h * ~starts[t][:, None] if some[t] else h
+        np.matmul(before[t], half, out=a[t])
+        g = np.add(x[t, :, : 2 * n], a[t, :, : 2 * n], out=gates[t])
+        np.tanh(g, out=g)
+        g *= 0.5
+        g += 0.5
+        z = np.multiply(g[:, n:], a[t, :, 2 * n :], out=new[t])
+        z += x[t, :, 2 * n :]
+        np.tanh(z, out=z)
+        h = np.subtract(before[t], z, out=out[t])
+        h *= g[:, :n]
+        h += z
+    return out, (before, gates, a[:, :, 2 * n :], new)
+
+
+def gru_window_back(grad: np.ndarray, starts: np.ndarray, past: tuple, u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of projected inputs and weights, from those of the states of a window, which are changed."""
+    before, gates, a, new = past
+    steps, rows, n = before.shape
+    keep, reset = gates[:, :, :n], gates[:, :, n:]
+    of_new = (1 - keep) * (1 - new * new)
+    factors = np.stack([(before - new) * keep * (1 - keep), of_new * a * reset * (1 - reset), of_new * reset], axis=2)
+    d, back, later = np.empty_like(factors), np.ascontiguousarray(u.T), np.zeros((rows, n), grad.dtype)
+    some = starts.any(axis=1)
+    for t in range(steps - 1, -1, -1):
+        grad[t] += later
+        np.multiply(factors[t], grad[t][:, None], out=d[t])
+        later = d[t].reshape(rows, 3 * n) @ back
+        later += grad[t] * keep[t]
+        if some[t]:
+            later *= ~starts[t][:, None]
+    weights = before.reshape(-1, n).T @ d.reshape(-1, 3 * n)
+    np.multiply(of_new, grad, out=d[:, :, 2])
+    return d.reshape(-1, 3 * n), weights
+
+
 def summed(rows: np.ndarray, index: np.ndarray, n: int) -> np.ndarray:
     """``n`` rows: the sums of those ``rows`` with each ``index``."""
     out = np.zeros((n, rows.shape[1]), np.float32)

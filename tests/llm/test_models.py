@@ -79,6 +79,35 @@ def test_toxicity_gradients_and_held_out_accuracy(spark):
         model.weights[name][at] += 1e-3
 
 
+def modelled(rows, training):
+    """Scores of ``rows`` under a model of ``training``, and the model."""
+    counts = language_model.count_words(training)
+    known = language_model.vocabulary(counts)
+    model = language_model.train(language_model.number_documents(training, known), known)
+    return language_model.score_documents(language_model.number_documents(rows, known), model, counts), model, known
+
+
+def plain_score(model, known, words):
+    """The network's decimal log probability of a text, word by word in double precision."""
+    w = {k: v.astype(float) for k, v in model.weights.items()}
+    sigmoid, n = lambda x: 1 / (1 + np.exp(-x)), language_model.STATE
+    h, before, score = np.zeros(n), known.input_of(b""), 0.0
+    for word in words:
+        x, a = w["input"][before], h @ w["state"]
+        keep, reset = sigmoid(x[:n] + a[:n]), sigmoid(x[n : 2 * n] + a[n : 2 * n])
+        h = keep * h + (1 - keep) * np.tanh(x[2 * n :] + reset * a[2 * n :])
+        before = known.input_of(word)
+        named = min(before, language_model.NETWORK_WORDS)
+        group = int(language_model.CLASS_OF[named])
+        logits = h @ w["class"] + w["class_bias"]
+        score += logits[group] - np.log(np.exp(logits).sum())
+        if group < language_model.CLASSES:
+            part = np.flatnonzero(language_model.CLASS_OF[:-1] == group)
+            logits = h @ w["word"][:, part] + w["word_bias"][part]
+            score += logits[named - part[0]] - np.log(np.exp(logits).sum())
+    return score / np.log(10)
+
+
 def test_language_model_scores_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 5)
     rng = np.random.default_rng(6)
@@ -93,15 +122,17 @@ def test_language_model_scores_whole_texts(spark, monkeypatch):
     texts = [chain(int(rng.integers(3, 60))) for _ in range(300)] + [None, "", "Unseen WORDS\x0bhere", chain(9000)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     training = rows.where("doc_id < 250")
-    counts = language_model.count_words(training)
-    model = language_model.fit(training, counts)
-    out = {r.doc_id: r for r in language_model.score_documents(rows, model, counts).collect()}
+    scores, model, known = modelled(rows, training)
+    out = {r.doc_id: r for r in scores.collect()}
     split = lambda t: (t or "").lower().encode().split() + [b""]
     seen = Counter(w for t in texts[:250] for w in split(t))
     total = log10(sum(seen.values()) + 0.1 * (len(seen) + 1))
     for i, t in enumerate(texts):
         assert abs(out[i].base_score - sum(log10(seen[w] + 0.1) - total for w in split(t))) < 1e-6 * len(split(t))
         assert (out[i].n_tokens, out[i].n_known) == (len(split(t)), sum(seen[w] > 0 for w in split(t)))
+        # Words that the network does not name share the chance of their class by their counts.
+        other = sum(log10(seen[w] + 0.1) - log10(known.rest_mass) for w in split(t) if known.input_of(w) >= language_model.NETWORK_WORDS)
+        assert abs(out[i].score - plain_score(model, known, split(t)) - other) < 1e-3 * len(split(t)) ** 0.5
     states = rng.uniform(-1, 1, (1, language_model.STATE)).repeat(language_model.NETWORK_WORDS + 1, 0).astype(np.float32)
     assert abs(np.exp(model.log_chances(states, np.arange(language_model.NETWORK_WORDS + 1))[0]).sum() - 1) < 1e-3
 
@@ -110,14 +141,19 @@ def test_language_model_learns_from_every_text(spark):
     """Word order that only one long text among thousands of copies shows is learnt."""
     order = " ".join(WORDS * 2500)
     rows = spark.createDataFrame([(i, "some copied line") for i in range(3000)] + [(3000, order)], "doc_id long, text string").repartition(2, "doc_id")
-    counts = language_model.count_words(rows)
-    model = language_model.fit(rows, counts)
-    found = language_model.score_documents(rows.where("doc_id = 3000"), model, counts).first()
+    found = modelled(rows.where("doc_id = 3000"), rows)[0].first()
     assert len(order) > 20_000 and found.score > 0.5 * found.base_score
 
 
 def test_language_model_predicts_thousands_of_words_by_name(spark):
     rows = spark.createDataFrame([(0, " ".join(f"w{i}" for i in range(4000)))], "doc_id long, text string")
-    model = language_model.fit(rows, language_model.count_words(rows))
-    numbered = language_model.Numbered([rows.first().text.encode()], model)
-    assert len(set(numbered.outputs)) == 4001 and language_model.NETWORK_WORDS not in numbered.outputs
+    known = language_model.vocabulary(language_model.count_words(rows))
+    numbers = np.frombuffer(language_model.number_documents(rows, known).first().numbers, np.uint16)
+    assert len(set(numbers)) == 4001 and numbers.max() < language_model.NETWORK_WORDS
+
+
+def test_language_model_of_an_empty_table(spark):
+    rows = spark.createDataFrame([(1, "one text")], "doc_id long, text string")
+    scores = modelled(rows, rows.limit(0))[0].collect()
+    assert [(r.n_tokens, r.n_known) for r in scores] == [(3, 0)]
+    assert modelled(rows.limit(0), rows)[0].count() == 0
