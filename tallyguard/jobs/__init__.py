@@ -20,7 +20,7 @@ from tallyguard.operators import lateness, lookups, prepare, reports, stats
 from tallyguard.operators.rules import suspicious, to_alerts, with_reason
 from tallyguard.operators.scan import hot_groups
 from tallyguard.operators.sizing import checkpoint_root, materialize
-from tallyguard.plans import detection, reconcile, restate, reviews, sweep, tables as table_writes
+from tallyguard.plans import detection, ledger, reconcile, restate, reviews, sweep, tables as table_writes, trails
 from tallyguard.rules import DEFAULT_RULES, Rules
 from tallyguard.schemas import ALERT_LOOKUPS, DETECTION_RULES
 from tallyguard.sources import alerts as alert_codec
@@ -48,6 +48,18 @@ def alert_records(spark: SparkSession, tables: str) -> DataFrame:
     return topic.read_records(spark, table(tables, "alert_records"), distinct=False)
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's written tables, under the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/tallyguard/{name}-{uuid.uuid4().hex}"
+
+
+def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new table and read from there."""
+    path = output_folder(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # --- ingest ------------------------------------------------------------------
 
 def read_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,8 +73,8 @@ def decode_transfers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decode_transfers_reject(spark: SparkSession, tables: str) -> DataFrame:
-    """The transfer records that fail decoding, raw."""
-    return transfer_codec.decode_transfers(transfer_records(spark, tables), on_error="reject").rejects
+    """The transfer records that fail decoding, raw, written to a reject table and read back."""
+    return stored(spark, transfer_codec.decode_transfers(transfer_records(spark, tables), on_error="reject").rejects, "transfer_rejects")
 
 
 def event_time(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,8 +125,9 @@ def drop_late(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def late_transfers(spark: SparkSession, tables: str) -> DataFrame:
+    """Transfers dropped as late with the clock that closed their window, written to a side table and read back."""
     late = lateness.late_transfers(_windowed(spark, tables), DEFAULT_RULES)
-    return late.select("seq", "account_id", "event_time", "window_start", "clock_time")
+    return stored(spark, late.select("seq", "account_id", "event_time", "window_start", "clock_time"), "late_transfers")
 
 
 def _updates(spark: SparkSession, tables: str) -> DataFrame:
@@ -171,11 +184,15 @@ def decode_alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decode_alerts_reject(spark: SparkSession, tables: str) -> DataFrame:
-    return alert_codec.decode_alerts(alert_records(spark, tables)).rejects
+    """The alert records that do not decode, raw, written to a reject table and read back."""
+    return stored(spark, alert_codec.decode_alerts(alert_records(spark, tables)).rejects, "alert_rejects")
 
 
 def alert_log_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return alert_codec.alert_log_lines(decode_alerts(spark, tables))
+    """One log line per alert, written to a text log as well."""
+    lines = materialize(alert_codec.alert_log_lines(decode_alerts(spark, tables)))
+    lines.select("line").write.text(output_folder(spark, "alert_log"))
+    return lines
 
 
 def latest_alerts(spark: SparkSession, tables: str) -> DataFrame:
@@ -191,6 +208,11 @@ def alert_lookup_replay(spark: SparkSession, tables: str) -> DataFrame:
     return lookups.lookup_replay(decode_alerts(spark, tables), requests)
 
 
+def lookup_retention_needed(spark: SparkSession, tables: str) -> DataFrame:
+    requests = spark.read.schema(ALERT_LOOKUPS).parquet(table(tables, "alert_lookups"))
+    return lookups.retention_needed(materialize(decode_alerts(spark, tables)), requests)
+
+
 def account_alert_summary(spark: SparkSession, tables: str) -> DataFrame:
     return reports.account_alert_summary(decode_alerts(spark, tables))
 
@@ -218,6 +240,14 @@ def alert_incidents(spark: SparkSession, tables: str) -> DataFrame:
     return reviews.alert_incidents(transfer_events(spark, tables))
 
 
+def alert_rarity(spark: SparkSession, tables: str) -> DataFrame:
+    return reviews.alert_rarity(transfer_events(spark, tables))
+
+
+def flagged_money_trail(spark: SparkSession, tables: str) -> DataFrame:
+    return trails.flagged_money_trail(transfer_events(spark, tables))
+
+
 def retry_only_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return reviews.retry_only_alerts(transfer_events(spark, tables))
 
@@ -258,11 +288,6 @@ def alert_precision_by_rule(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- writing jobs ----------------------------------------------------------------
 
-def output_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for a job's written tables, under the session's shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/tallyguard/{name}-{uuid.uuid4().hex}"
-
-
 def ingest_transfer_backlog(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Land the transfer backlog as a date-partitioned typed table (rejects beside it) and read it back."""
     out = out or output_folder(spark, "landed_transfers")
@@ -284,6 +309,13 @@ def alert_table_upsert(spark: SparkSession, tables: str, out: str | None = None)
     return table_writes.read_alert_windows(spark, out)
 
 
+def payment_ledger(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Bring the transfer topic into the payment ledger and read it back."""
+    out = out or output_folder(spark, "payment_ledger")
+    ledger.load_payments(spark, transfer_records(spark, tables), out)
+    return ledger.read_ledger(spark, out)
+
+
 def restate_late_windows(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Correct the stored account windows for late transfers; the windows concerned, before and after."""
     out = out or output_folder(spark, "account_windows")

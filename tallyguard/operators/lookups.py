@@ -123,3 +123,29 @@ def lookup_replay(alerts: DataFrame, lookups: DataFrame, capacity: int = CAPACIT
         "offset",
         *[c for c in ALERT_COLUMNS if c != "detected_at"],
     )
+
+
+def retention_needed(alerts: DataFrame, lookups: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Per logged lookup: matches it wanted, those it got, and how many of the newest alerts would have held all it wanted.
+
+    Alerts are numbered in arrival order, over all accounts and within their own.
+    The oldest match that a request wants is then found by its number within the
+    account, and its overall number tells how far back it lies.
+    """
+    limit = F.greatest(F.lit(1), F.least(F.coalesce(F.col("lim"), F.lit(DEFAULT_LIMIT)), F.lit(capacity)))
+    a = alerts.select(micros("timestamp").alias("_t"), F.lit(0).alias("_kind"), "partition", "offset", F.lit(None).cast("long").alias("request_id"), "account_id", F.lit(None).cast("int").alias("limit"))
+    q = lookups.select(micros("requested_at").alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), "request_id", "account_id", limit.alias("limit"))
+    order, is_alert = ["_t", "_kind", "partition", "offset", "request_id"], (F.col("_kind") == 0).cast("long")
+    ranged = in_ranges(materialize(a.unionByName(q)), order)
+    counted = global_scan(ranged.withColumn("range", F.col("_chunk")), order, is_alert, "n", chunk=F.col("_chunk"))
+    numbered = materialize(global_scan(counted.where("account_id is not null"), order, is_alert, "own", clock_by=["account_id"], chunk=F.col("range")))
+    asked = numbered.where("_kind = 1").withColumn("wanted", F.least("limit", "own"))
+    oldest = numbered.where("_kind = 0").select("account_id", (F.col("own")).alias("first"), F.col("n").alias("at"))
+    one = asked.withColumn("first", F.col("own") - F.col("wanted") + 1).join(oldest, ["account_id", "first"], "left")
+    needed = F.when(F.col("wanted") > 0, F.col("n") - F.col("at") + 1).otherwise(0)
+    every = counted.where("_kind = 1 and account_id is null").withColumn("wanted", F.least("limit", "n"))
+    found = one.select("request_id", "wanted", needed.alias("retention_needed")).union(every.select("request_id", "wanted", "wanted"))
+    returned = lookup_replay(alerts, lookups, capacity).groupBy("request_id").agg(F.count("*").alias("returned"))
+    return found.join(returned, "request_id", "left").select(
+        "request_id", F.col("wanted").cast("long").alias("wanted"), F.coalesce("returned", F.lit(0)).cast("long").alias("returned"), F.col("retention_needed").cast("long").alias("retention_needed")
+    )

@@ -144,3 +144,30 @@ def alert_incidents(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         F.sum("tx_count").alias("tx_count"),
         F.sum("total_amount").cast("decimal(34,6)").alias("total_amount"),
     ).drop("run")
+
+
+def alert_rarity(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For every alerting window, how many earlier windows of its account were as busy or as large.
+
+    Comparing all windows of an account with each other would grow with the
+    square of their number.  Instead they are numbered in time and halved again and
+    again: each earlier window lies in the left half of exactly one stretch in
+    whose right half the alerting window lies, and there one sorted pass counts.
+    """
+    counted, hot = counted_transfers(transfers, rules)
+    windows = materialize(window_outcomes(counted, rules, hot))
+    account = Window.partitionBy("account_id")
+    place = F.row_number().over(account.orderBy("window_start")) - 1
+    # Only windows up to an account's last alert can matter.
+    last = F.max(F.when(F.col("alerts") > 0, F.col("window_start"))).over(account)
+    placed = windows.withColumns({"place": place, "last": last}).where("window_start <= last")
+    halvings = F.sequence(F.lit(0), F.length(F.bin(F.count("*").over(account))))
+    halved = placed.withColumn("level", halvings).withColumn("level", F.explode("level"))
+    left = F.expr("(shiftright(place, level) & 1) = 0")
+    halved = halved.withColumns({"stretch": F.expr("shiftright(place, level + 1)"), "left": left.cast("int")})
+    at_least = lambda value: F.sum("left").over(Window.partitionBy("account_id", "level", "stretch").orderBy(F.desc(value)))
+    found = halved.withColumns({"busy": at_least("tx_count"), "large": at_least("total_amount")}).where("alerts > 0")
+    right = lambda value, name: F.sum(F.when(F.col("left") == 0, F.col(value)).otherwise(0)).cast("long").alias(name)
+    return found.groupBy(*GROUP, "tx_count", "total_amount", F.col("place").cast("long").alias("earlier_windows")).agg(
+        right("busy", "earlier_as_busy"), right("large", "earlier_as_large")
+    )

@@ -50,6 +50,14 @@ def merge_by_key(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     _append_by_date(new.dropDuplicates(key), path, date_col)
 
 
+def decoded_once(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed transfers and raw rejects of envelope records, decoded and written a single time; copies count once."""
+    decoded = with_decoded_transfer(records)
+    decoded = materialize(decoded.withColumn("value", F.when(F.col("_bad"), F.col("value"))).dropDuplicates(["partition", "offset"]))
+    good = decoded.where("not _bad").withColumnRenamed("timestamp", "event_time")
+    return good.select(*DECODED_COLUMNS), decoded.where("_bad").select(*REJECT_COLUMNS)
+
+
 def ingest_transfer_backlog(spark: SparkSession, records: DataFrame, table_path: str, reject_path: str) -> None:
     """Land envelope records as a typed transfer table partitioned by event date.
 
@@ -57,12 +65,10 @@ def ingest_transfer_backlog(spark: SparkSession, records: DataFrame, table_path:
     records again leaves one row per (partition, offset).  Every record is
     decoded once.
     """
-    decoded = with_decoded_transfer(records)
-    decoded = materialize(decoded.withColumn("value", F.when(F.col("_bad"), F.col("value"))))
-    landed = decoded.where("not _bad").withColumnRenamed("timestamp", "event_time").withColumn("event_date", utc_date("event_time"))
+    transfers, rejects = decoded_once(records)
+    landed = transfers.withColumn("event_date", utc_date("event_time"))
     merge_by_key(spark, landed.select(*LANDED_COLUMNS), table_path, ["partition", "offset"], "event_date")
-    rejects = decoded.where("_bad").select(*REJECT_COLUMNS).withColumn("record_date", utc_date("timestamp"))
-    merge_by_key(spark, rejects, reject_path, ["partition", "offset"], "record_date")
+    merge_by_key(spark, rejects.withColumn("record_date", utc_date("timestamp")), reject_path, ["partition", "offset"], "record_date")
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
