@@ -37,7 +37,7 @@ def _unescaped_role(role: Column) -> Column:
 
 
 def _placed(conversations: DataFrame, budget: int, history: int) -> DataFrame:
-    """Every turn with its ``window``; turns that later windows repeat have a further row for each."""
+    """Every turn with its ``window``; turns that later windows repeat have a further row for each, but for the system turn."""
     turns = conversations.where("conv_id is not null").select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
@@ -59,7 +59,6 @@ def _placed(conversations: DataFrame, budget: int, history: int) -> DataFrame:
         F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("sum_before"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
         F.when(opening["role"] == SYSTEM, opening["tokens"]).otherwise(0).alias("system_tokens"),
-        F.sum("sum").over(whole).alias("all_tokens"),
     )
     turns = turns.withColumn("no", F.row_number().over(inside)).withColumn("upto", F.sum("tokens").over(inside))
     turns = turns.join(blocks, ["conv_id", "block"])
@@ -67,12 +66,13 @@ def _placed(conversations: DataFrame, budget: int, history: int) -> DataFrame:
     no = F.col("no") + F.col("n_before")
     upto = F.col("upto") + F.col("sum_before") - F.col("system_tokens")
     stride = F.greatest(F.lit(1), F.floor((F.lit(budget - history) - F.col("system_tokens")) / 2))
-    turns = turns.select("conv_id", "role", "text", "tokens", no.alias("no"), upto.alias("upto"), stride.alias("stride"), "all_tokens", "system_tokens")
+    turns = turns.select("conv_id", "role", "text", "tokens", no.alias("no"), upto.alias("upto"), stride.alias("stride"), "system_tokens")
     opens = (F.col("no") == 1) & (F.col("system_tokens") > 0)
     own = F.when(opens, 0).otherwise(F.floor((F.col("upto") - 1) / F.col("stride")))
-    last = F.floor((F.col("all_tokens") - F.col("system_tokens")) / F.col("stride"))
-    repeats = F.when(opens, last).otherwise(F.greatest(own, F.floor((F.col("upto") - F.col("tokens") + history) / F.col("stride"))))
-    return turns.select("conv_id", "no", "role", "text", "tokens", own.alias("own"), F.explode(F.sequence(own, repeats)).alias("window"))
+    # Where the system turn leaves little room, less history is repeated.
+    repeated = F.least(F.lit(history), 4 * F.col("stride"))
+    repeats = F.when(opens, 0).otherwise(F.greatest(own, F.floor((F.col("upto") - F.col("tokens") + repeated) / F.col("stride"))))
+    return turns.select("conv_id", "no", "role", "text", "tokens", opens.alias("opens"), own.alias("own"), F.explode(F.sequence(own, repeats)).alias("window"))
 
 
 def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -86,7 +86,15 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     turn first; null roles and texts are empty; rows without conv_id are left out.
     """
     turn = F.struct("no", (F.col("own") == F.col("window")).alias("new"), _escaped_role(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"), (F.col("role") == TARGET).alias("target"))
-    windows = _placed(conversations, budget, history).groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(turn)).alias("turns"), F.sum("tokens").alias("tokens"))
+    placed = _placed(conversations, budget, history)
+    windows = placed.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(turn)).alias("turns"), F.sum("tokens").alias("tokens"))
+    windows = windows.where(F.exists("turns", lambda t: t["new"]))
+    # Only windows that hold a new turn get the system turn, so a long one is not copied for nothing.
+    system = placed.where("opens").select("conv_id", F.array(turn.withField("new", F.lit(False))).alias("system"), F.col("tokens").alias("more"))
+    later = F.col("system").isNotNull() & (F.col("window") > 0)
+    windows = windows.join(system, "conv_id", "left").select(
+        "conv_id", "window", F.when(later, F.concat("system", "turns")).otherwise(F.col("turns")).alias("turns"), (F.col("tokens") + F.when(later, F.col("more")).otherwise(0)).alias("tokens")
+    )
 
     def step(done: Column, t: Column) -> Column:
         head = F.concat(F.lit("<s>"), t["role"], F.lit("\n"))
@@ -97,7 +105,7 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     text = F.array_join(F.transform("turns", lambda t: F.concat(F.lit("<s>"), t["role"], F.lit("\n"), t["text"], F.lit("</s>\n"))), "")
-    return windows.where(F.exists("turns", lambda t: t["new"])).select(
+    return windows.select(
         "conv_id",
         "window",
         text.alias("text"),

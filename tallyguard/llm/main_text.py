@@ -1,8 +1,9 @@
 """The main text of web pages by their line-block distribution.
 
 Markup is stripped to lines of text, one per block element.  The text lengths
-of a few neighbouring lines are summed; the main text starts where this sum
-surges and ends where it dives back to nothing, and everything between is kept.
+of a few neighbouring lines are summed; the main text lies around each surge of
+this sum, back to where it rose from nothing and on to where it dives back, and
+everything between is kept.
 Lines that the markup itself marks as menus, adverts and the like weigh nothing.
 """
 
@@ -34,9 +35,9 @@ MARKED = re.compile(
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
-def lines_of(html: str) -> list[tuple[str, bool, bool]]:
-    """Text of each block in page order, whether it lies in boilerplate, and whether in an article element."""
-    lines: list[tuple[str, bool, bool]] = []
+def lines_of(html: str) -> list[tuple[str, bool]]:
+    """Text of each block in page order, and whether it lies in boilerplate.  The header of an article is none."""
+    lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     open_names: list[str] = []
     open_kinds: list[int] = []  # 1: boilerplate, 2: main
@@ -47,7 +48,7 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
             text = " ".join("".join(parts).split())
             parts.clear()
             if text:
-                lines.append((text, skipping > 0, main > 0))
+                lines.append((text, skipping > 0))
 
     while tag := TAG.search(html, at):
         if tag.start() > at:
@@ -88,27 +89,27 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by one space; empty if there is none.
 
-    Where the page names an article, only its lines weigh, and any weight is a
-    surge.  Otherwise a surge takes ``SURGE_CHARS`` characters in
-    ``WINDOW_LINES`` lines; a page without one has its heaviest stretch kept.
+    A surge takes ``SURGE_CHARS`` characters in ``WINDOW_LINES`` lines; a page
+    without one has its heaviest stretch kept.
     """
     lines = lines_of(html or "")
-    named = any(main and not skipped for _, skipped, main in lines)
-    sizes = np.array([0 if skipped or named and not main else len(text) for text, skipped, main in lines], np.int64)
+    sizes = np.array([0 if skipped else len(text) for text, skipped in lines], np.int64)
     if not sizes.any():
         return ""
     sums = np.convolve(sizes, np.ones(WINDOW_LINES, np.int64))[WINDOW_LINES - 1 :]  # of each line and those after it
-    surge = min(1 if named else SURGE_CHARS, sums.max())
-    kept, inside = [], False
-    for (text, _, _), size, ahead in zip(lines, sizes, sums):
-        inside = ahead > 0 if inside else ahead >= surge
-        if inside and size:
-            kept.append(text)
-    return " ".join(kept)
+    # A stretch lasts from one dive to the next.
+    stretch = np.cumsum(sums == 0)
+    heaviest = np.zeros(stretch[-1] + 1, np.int64)
+    np.maximum.at(heaviest, stretch, sums)
+    kept = (heaviest[stretch] >= min(SURGE_CHARS, sums.max())) & (sizes > 0)
+    return " ".join(lines[i][0] for i in np.flatnonzero(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, text, n_chars)`` for every row of ``pages``; a null page has empty text."""
+    """``(page_id, url, text, n_chars)`` for every row of ``pages``; a null page has empty text.
+
+    A page of any length is read whole, in one pass over its markup.
+    """
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -156,6 +156,30 @@ def test_main_text_is_what_stands_between_surge_and_dive():
     assert [main_text.main_text(h) for h in (None, "", "<p>", "<nav>x</nav>", "<!-- x", "a < b")] == ["", "", "", "", "", "a < b"]
 
 
+def test_short_blocks_beside_long_ones_are_kept_without_an_article_element(spark):
+    prose = "<p>" + "words of a story " * 9 + "</p>"
+    page = f"<nav>menu</nav><p>Before.</p><p>By me.</p>{prose}<p>After.</p><aside>x</aside><aside>y</aside><aside>z</aside><p>Stray.</p><footer>f</footer>"
+    assert main_text.main_text(page) == "Before. By me. " + ("words of a story " * 9).strip() + " After."
+    # Made-up pages: null, empty, very long, repeated, with a further column that has the name of a result.
+    pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "", "x"), (3, "u", prose * 20_000, "x"), (3, "u", page, "x"), (None, "u", page, "x")], "page_id long, url string, html string, text string")
+    out = main_text.extract_main_text(pages).collect()
+    assert sorted((r.page_id or 0, r.n_chars) for r in out) == [(0, 174), (1, 0), (2, 0), (3, 174), (3, 153 * 20_000 - 1)] and all(r.n_chars == len(r.text) for r in out)
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("words", [10, 1_700, 2_000])
+def test_long_system_turns_are_not_copied_for_every_word(spark, words):
+    # Made-up conversation of a hundred turns.
+    turns = [(1, 0, "system", "rule " * words)] + [(1, i, ("assistant", "user")[i % 2], f"w{i} " * 100) for i in range(1, 101)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    assert chat._placed(table, chat.BUDGET, chat.HISTORY).count() <= 6 * len(turns)
+    windows = chat.chat_windows(table).collect()
+    assert len(windows) <= len(turns) and all(w.text.startswith("<s>system\nrule ") for w in windows)
+    assert all(w.tokens <= chat.BUDGET or words > 1_600 for w in windows)
+    told = chat.conversation_digests(chat.chat_windows(table)).first()
+    assert told.n_turns == 101 and told.loss_chars == sum(len(t) for _, _, role, t in turns if role == "assistant")
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up chat turns; some say what the template itself uses.
     rows = [(1, 0, "system", "be brief"), *((1, t, ("assistant", "user")[t % 2], f"turn {t} " + "word " * (t * 7 % 40)) for t in range(1, 60))]
