@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.llm.common import cut
 from tallyguard.llm.pieces import chunks
 from tallyguard.llm.recurrent import Adam, gru_back, gru_step, sigmoid, summed
 
@@ -27,8 +28,8 @@ WORD_SIZE, STATE = 8, 8
 FRAGMENT, FRAGMENT_ROWS = 5, 1 << 15
 TEXT_BYTES = 1_000_000
 WINDOWS_AT_ONCE = 2048
-# Training: texts beyond this size are left out of the sample, so its memory is bounded.
-TRAINING_BYTES = 50_000
+# Most bytes of text that are trained on, which bounds the memory it takes.
+TRAINING_BYTES = 13_000_000
 ROUNDS, RATE, BATCH = 5, 0.01, 256
 
 
@@ -224,8 +225,14 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 5) -> ToxicityMode
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
-    """A model of ``labelled`` rows ``(text as binary, label)``, a bounded sample; its longest texts are left out."""
-    rows = labelled.where(F.length("text") <= TRAINING_BYTES).select("text", "label").toPandas()
+    """A model of ``labelled`` rows ``(text as binary, label)``, a bounded sample.
+
+    Of a sample with more than ``TRAINING_BYTES`` of text, only a share of the
+    rows is taken, long and short ones alike.
+    """
+    rows = cut(labelled.select("text", "label").where(F.length("text") <= TRAINING_BYTES))
+    share = TRAINING_BYTES / max(TRAINING_BYTES, rows.agg(F.sum(F.length("text"))).first()[0] or 0)
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).toPandas()
     return train([bytes(t) for t in rows.text], rows.label.to_numpy(float))
 
 
