@@ -53,8 +53,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     """All documents, with secrets in their texts replaced and ``n_chars`` counted anew."""
     weights = secrets.transition_weights(secrets.labelled_strings(docs))
     found = secrets.find_secrets(docs.select(F.struct("*").alias("doc"), "text"), weights)
-    text = secrets.redacted(F.col("text"), F.col("secrets"))
-    new = {"text": text, "n_chars": F.when(F.size("secrets") > 0, F.length(text)).otherwise(F.col("doc.n_chars")).cast("long")}
+    found = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
+    new = {"text": F.col("text"), "n_chars": F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("doc.n_chars")).cast("long")}
     return found.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
