@@ -28,8 +28,8 @@ from tallyguard.operators.sizing import bounded_broadcast, materialize
 from tallyguard.rules import DEFAULT_RULES, Rules
 
 
-# Above this many rows the suffix minimum over the close table runs as a
-# range-chunked scan instead of one window task.
+# Above this many rows the scans over the close table and over the maxima of
+# arrival blocks run in range chunks instead of one window task.
 SINGLE_TASK_ROWS = 2_000_000
 # Arrival positions per block when looking for the clock of late rows: 2 to this power.
 CLOCK_BLOCK_BITS = 4
@@ -142,7 +142,11 @@ def with_clock_time(late: DataFrame, rows: DataFrame, order_cols=("seq",), clock
     blocked = lambda df: df.withColumn("_block", F.shiftright(F.col(order_cols[0]), CLOCK_BLOCK_BITS))
     late = materialize(blocked(late))
     maxima = materialize(blocked(rows).groupBy(*keys).agg(F.max("event_time").alias("_max")))
-    before = global_scan(maxima, ["_block"], F.col("_max"), "_before", how="max", inclusive=False, clock_by=clock_by)
+    if maxima.count() <= SINGLE_TASK_ROWS:
+        earlier_blocks = Window.partitionBy(*clock_by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        before = maxima.withColumn("_before", F.max("_max").over(earlier_blocks))
+    else:
+        before = global_scan(maxima, ["_block"], F.col("_max"), "_before", how="max", inclusive=False, clock_by=clock_by)
     arrival = F.struct(order_key(order_cols).alias("at"), F.col("event_time").alias("time"))
     beside = blocked(rows).join(bounded_broadcast(late.select(*keys).distinct()), keys, "left_semi").groupBy(*keys).agg(F.collect_list(arrival).alias("_beside"))
     clocked = late.join(before.select(*keys, "_before"), keys).join(beside, keys)

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyguard.operators import lateness, scan
-from tallyguard.plans.detection import detect_alerts
+from tallyguard.plans.detection import detect_alerts, windowed_transfers
 from tallyguard.rules import Rules
 from tests.fixtures import alert_tuples, events_df
 
@@ -53,6 +53,19 @@ def test_chunked_close_table_gives_same_alerts(spark, monkeypatch):
     assert want == ["3/60/5/50/VELOCITY", "4/180/1/1000/AMOUNT"]
 
 
+def test_clock_of_late_transfers_in_one_scan_or_in_chunks(spark, monkeypatch):
+    rnd = random.Random(5)
+    spec = " ".join(f"{rnd.randint(1, 3)}:1@{max(0, 20 * i - rnd.choice([0, 0, 10, 300]))}" for i in range(150))
+    rows = windowed_transfers(events_df(spark, spec), Rules(), ("seq",))
+    arrived = sorted((r.seq, r.event_time, r.window_start) for r in rows.collect())
+    clocks = {seq: max((t for s, t, _ in arrived if s < seq), default=None) for seq, _, _ in arrived}
+    want = {seq: clocks[seq] for seq, _, start in arrived if clocks[seq] and (clocks[seq] - start).total_seconds() >= 60}
+    for most in (lateness.SINGLE_TASK_ROWS, 0):
+        monkeypatch.setattr(lateness, "SINGLE_TASK_ROWS", most)
+        assert {r.seq: r.clock_time for r in lateness.late_transfers(rows).collect()} == want
+    assert len(want) > 10
+
+
 def test_running_stats_with_split_groups_matches_sql(spark, monkeypatch):
     """Split every account window of the real log into chunks of about two rows."""
     from tallyguard import jobs
