@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 # Largest row count of a derived table that is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+# Most characters that a broadcast table of texts may hold.
+BROADCAST_MAX_CHARS = 100_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,15 +50,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None, chars: Column | None = None) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows.
 
     ``df`` should already be materialised; ``rows`` may pass a count known
-    from an earlier action.  Beyond the bound the table is returned
-    unchanged and joins against it shuffle on their keys instead.
+    from an earlier action.  For a table of texts, ``chars`` tells the length of a
+    row; it is broadcast only if all rows have ``BROADCAST_MAX_CHARS`` at most.
+    Beyond the bounds the table is returned unchanged and joins against it
+    shuffle on their keys instead.
     """
+    size = 0
+    if chars is not None:
+        rows, size = df.agg(F.count("*"), F.coalesce(F.sum(chars), F.lit(0))).first()
     n = df.count() if rows is None else rows
-    if n <= max_rows:
+    if n <= max_rows and size <= BROADCAST_MAX_CHARS:
         return F.broadcast(df)
-    log.info("table of %d rows exceeds the broadcast bound %d; joining by shuffle", n, max_rows)
+    log.info("table of %d rows and %d characters exceeds the broadcast bounds; joining by shuffle", n, size)
     return df

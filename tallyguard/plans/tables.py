@@ -79,13 +79,16 @@ def publish_alert_records(spark: SparkSession, records: DataFrame, path: str, ke
     """Append encoded alert records (``key`` column + key + value) to a folder, each once.
 
     Records whose ``key`` is already in the folder are not written again,
-    so a re-run over the same alerts writes nothing.  Only the key column of
-    the folder is read for the check.
+    so a re-run over the same alerts writes nothing.  The check reads the keys
+    between the least and the greatest new one, so as keys grow it skips what
+    earlier runs published.
     """
+    records = materialize(records)
     if path_exists(spark, path):
-        present = spark.read.parquet(path).select(key)
-        records = records.join(present, key, "left_anti")
-    materialize(records).write.mode("append").parquet(path)
+        least, greatest = records.agg(F.min(key), F.max(key)).first()
+        present = spark.read.schema(records.schema).parquet(path).where(F.col(key).between(least, greatest)).select(key)
+        records = records.join(present, key, "left_anti").select(records.columns)
+    records.write.mode("append").parquet(path)
 
 
 def upsert_alert_windows(spark: SparkSession, alerts: DataFrame, table_root: str) -> None:
