@@ -74,7 +74,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, stretch: int = STRETCH,
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     hits = cut(_hits(docs, items, stretch, share))
     found_in = docs.join(bounded_broadcast(cut(hits.select("doc_id").distinct())), "doc_id").select("doc_id", words_of(F.col("text")).alias("words"))
-    both = hits.join(bounded_broadcast(items), "item_id").join(found_in, "doc_id")
+    both = hits.join(bounded_broadcast(items, chars=F.length(F.array_join("item", " "))), "item_id").join(found_in, "doc_id")
 
     size = F.size("item")
     equal = F.transform(F.col("item"), lambda word, i: F.when((i + F.col("shift") >= 0) & (word == F.get("words", i + F.greatest("shift", -i))), 1).otherwise(0))
