@@ -5,12 +5,13 @@ word shingles have there.  Two texts are linked when their fingerprints differ
 in at most ``MAX_BITS`` bits, and a group is everything reachable over links.
 
 Searching for such pairs never compares all fingerprints.  Each 32-bit half of
-a fingerprint is cut into 16 segments of two bits and mapped to the vector of
-their bit counts.  The Manhattan distance of two such vectors never exceeds the
-number of differing bits, and of at most three differing bits one half has at
-most one.  So a linked pair always meets in a cell of the grid of count vectors
-when each fingerprint also visits the cells at distance one; pairs that meet
-are then compared bit by bit.
+a fingerprint is mapped to the bit counts of its segments: every two neighbouring
+bits are one, so segments overlap and unlike halves rarely have equal counts.  A
+differing bit moves the counts of its two segments by one, which bounds the
+Manhattan distance of linked halves, and of at most three differing bits one half
+has at most one.  So a linked pair always meets in a cell of the grid of counts when each
+fingerprint also visits the cells that one more bit would lead to; pairs that
+meet are then compared bit by bit.
 """
 
 from __future__ import annotations
@@ -59,27 +60,35 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def _cells(bits: DataFrame) -> DataFrame:
-    """Both halves of each fingerprint with the bit counts of their segments, two bits of the cell each."""
+    """Both halves of each fingerprint with the bit counts of their 31 segments, two bits of the cell each."""
     half = F.explode(F.array(*(F.struct(F.lit(h).alias("half"), F.shiftrightunsigned("bits", 32 * h).bitwiseAND(F.lit(0xFFFFFFFF)).alias("part")) for h in (0, 1))))
-    pairs = F.lit(0x55555555)
-    return bits.select("bits", half.alias("h")).select("bits", "h.half", (F.col("h.part").bitwiseAND(pairs) + F.shiftright("h.part", 1).bitwiseAND(pairs)).alias("cell"))
+    counts = lambda part: part.bitwiseAND(F.lit(0x55555555)) + F.shiftright(part, 1).bitwiseAND(F.lit(0x55555555))
+    inner = F.shiftright("part", 1).bitwiseAND(F.lit(0x3FFFFFFF))
+    return bits.select("bits", half.alias("h")).select("bits", "h.*").withColumn("cell", counts(F.col("part")) + F.shiftleft(counts(inner), 32))
 
 
-def linked_fingerprints(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, of the distinct fingerprints ``bits`` that differ in at most ``max_bits`` bits."""
+def _one_more(bit: int) -> int:
+    """What setting ``bit`` of a half adds to its cell; the first and the last bit lie in one segment only."""
+    return (1 << bit // 2 * 2) + (1 << 32 + (bit - 1) // 2 * 2 if 0 < bit < 31 else 0)
+
+
+def candidate_pairs(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Pairs ``(a, b)`` of the distinct fingerprints ``bits`` that meet in a cell, all linked ones among them."""
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be 0 to 3: one half of the fingerprint may differ in one bit at most")
     home = _cells(bits)
-    count = lambda segment: F.shiftright("cell", 2 * segment).bitwiseAND(F.lit(3))
-    around = [F.col("cell")]
-    if max_bits > 1:
-        for segment in range(16):
-            step = F.lit(1 << 2 * segment)
-            around += [F.when(count(segment) < 2, F.col("cell") + step), F.when(count(segment) > 0, F.col("cell") - step)]
-    visits = home.select(F.col("bits").alias("a"), "half", F.explode(F.filter(F.array(*around), lambda c: c.isNotNull())).alias("cell"))
+    # Of two halves that differ in one bit, the one without it visits the other.
+    steps = [F.when(F.col("part").bitwiseAND(F.lit(1 << bit)) == 0, F.col("cell") + F.lit(_one_more(bit))) for bit in range(32 if max_bits > 1 else 0)]
+    visits = home.select(F.col("bits").alias("a"), "half", F.posexplode(F.array_compact(F.array("cell", *steps))).alias("step", "cell"))
     homes = home.select(F.col("bits").alias("b"), "half", "cell")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return visits.join(homes, (visits.half == homes.half) & (visits.cell == homes.cell) & near).select("a", "b")
+    once = (F.col("step") > 0) | (F.col("a") < F.col("b"))
+    return visits.join(homes, (visits.half == homes.half) & (visits.cell == homes.cell) & once).select("a", "b")
+
+
+def linked_fingerprints(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, of the distinct fingerprints ``bits`` that differ in at most ``max_bits`` bits."""
+    near = candidate_pairs(bits, max_bits).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

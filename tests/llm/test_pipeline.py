@@ -38,6 +38,18 @@ def test_every_stage_takes_effect(spark, folder):
     assert docs.where("not lossless").count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark, folder):
+    a, b, c, d = (r.text for r in spark.read.parquet(f"{folder}/documents.parquet").where("doc_id between 20 and 23").orderBy("doc_id").collect())
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").where("item_id = 1").first().text
+    leaks = [f"{' '.join(text.split()[:80])} {leak}" for text in (b, c)]
+    rows = [(None, a), (None, a), (None, leaks[0]), (5, c), (5, d), (6, c), (7, leaks[1]), (7, b)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string").repartition(3)
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, folder)
+    left = lambda df: sorted(((r.doc_id or 0, r.text) for r in df.collect()))
+    assert once.columns == docs.columns and left(once) == sorted([(0, a), (0, leaks[0]), (5, d), (6, c), (7, leaks[1]), (7, b)])
+    assert left(corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)) == sorted([(0, a), (0, a), (5, c), (5, d), (6, c), (7, b)])
+
+
 def test_pipeline_of_no_documents(spark, folder, scratch):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{scratch}/empty/{name}.parquet")

@@ -50,6 +50,11 @@ def test_linked_fingerprints_find_every_close_pair(spark):
         assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= most}
 
 
+def test_unlike_fingerprints_rarely_meet(spark):
+    values = [(int(v),) for v in np.random.default_rng(2).integers(-1 << 63, (1 << 63) - 1, 20_000)]
+    assert simhash.candidate_pairs(spark.createDataFrame(values, "bits long")).count() < 5e-8 * len(values) ** 2
+
+
 def test_secret_spans_and_redaction(spark):
     # Made-up credentials.
     key, token = "AKIA" + "ABCD1234" * 2, "0123456789abcdef" * 2
