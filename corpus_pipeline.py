@@ -1,9 +1,8 @@
 """From raw documents to token sequences: quality, near duplicates, benchmark leaks, secrets, tokens.
 
 Each stage takes ``(spark, docs, tables)``, works on all documents that the one
-before it kept, and is written as Parquet before the next one reads it.  A
-document is named by its ``doc_id``; a row without one is kept by every stage
-that can only drop documents by name.
+before it kept, and is written as Parquet before the next one reads it.  Every
+row is judged by its own text, also where its ``doc_id`` is missing or repeated.
 """
 
 from __future__ import annotations
@@ -21,9 +20,30 @@ from tallyguard.operators.sizing import bounded_broadcast, checkpoint_root
 from tallyguard.streaming.state import remove
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``ids``."""
-    return docs.join(bounded_broadcast(cut(ids.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+def keyed(docs: DataFrame) -> DataFrame:
+    """``(key, doc)``: every row of ``docs`` with a key that no other row has.
+
+    The key is the doc_id.  Rows whose doc_id is missing or repeated are written once
+    with numbers above all ids.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("doc"))
+    shared = cut(rows.groupBy(F.col("key").alias("id")).agg(F.count("*").alias("rows")).where("id is null or rows > 1").select("id"))
+    if shared.isEmpty():
+        return rows
+    shared, same = bounded_broadcast(shared), F.col("key").eqNullSafe(F.col("id"))
+    above = F.lit((rows.agg(F.max("key")).first()[0] or 0) + 1)
+    numbered = cut(rows.join(shared, same, "left_semi").withColumn("key", above + F.monotonically_increasing_id()))
+    return rows.join(shared, same, "left_anti").union(numbered)
+
+
+def texts(rows: DataFrame) -> DataFrame:
+    """The texts of :func:`keyed` rows, named by their keys."""
+    return rows.select(F.col("key").alias("doc_id"), "doc.text")
+
+
+def without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents of :func:`keyed` ``rows`` whose key is no doc_id of ``found``."""
+    return rows.join(bounded_broadcast(cut(found.select(F.col("doc_id").alias("key")).distinct())), "key", "left_anti").select("doc.*")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,20 +53,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; of rows that repeat its id one."""
-    groups = cut(simhash.near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id is not null").withColumn("stays", F.expr("doc_id = component_id")))
-    ids = groups.groupBy("doc_id").agg(F.max("stays").alias("stays"), F.count("*").alias("rows"))
-    kept = without(docs, ids.where("not stays"))
-    repeated = cut(ids.where("stays and rows > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(bounded_broadcast(repeated), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return without(kept, repeated).union(once)
+    """One document of each near-duplicate group: that with the smallest id, if any id in it is neither missing nor repeated."""
+    rows = keyed(docs)
+    return without(rows, simhash.near_duplicates(texts(rows), shingle_words=3, max_bits=3).where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without(docs, decontaminate.contaminated(docs, read_table(spark, tables, "benchmark")))
+    rows = keyed(docs)
+    return without(rows, decontaminate.contaminated(texts(rows), read_table(spark, tables, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
