@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyguard.operators import lateness, scan
+from tallyguard.operators import lateness, scan, sizing
 from tallyguard.plans.detection import detect_alerts, windowed_transfers
 from tallyguard.rules import Rules
 from tests.fixtures import alert_tuples, events_df
@@ -78,3 +78,10 @@ def test_running_stats_with_split_groups_matches_sql(spark, monkeypatch):
     monkeypatch.setattr(scan, "HOT_COLLECT", 100)  # also take the written-table path
     tables = tables_dir("sf0.01")
     assert_same_rows(jobs.running_stats(spark, tables), jobs.reference_sql("running_stats"), tables)
+
+
+def test_long_texts_are_not_broadcast(spark, monkeypatch):
+    texts = spark.createDataFrame([("abc",), ("de",), (None,)], "text string")
+    for most, sent in ((5, True), (4, False)):
+        monkeypatch.setattr(sizing, "BROADCAST_MAX_CHARS", most)
+        assert (sizing.bounded_broadcast(texts, chars=F.length("text")) is not texts) == sent
