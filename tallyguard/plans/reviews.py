@@ -135,7 +135,7 @@ def alert_incidents(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     windows = alerting_windows(counted, rules, hot)
     start, by_time = micros("window_start"), Window.partitionBy("account_id").orderBy("window_start")
     # In a run, the start less the windows before it stays the same.
-    run = start - F.row_number().over(by_time) * F.lit(rules.window_us)
+    run = start - F.row_number().over(by_time).cast("long") * F.lit(rules.window_us)
     return windows.withColumn("run", run).groupBy("account_id", "run").agg(
         F.min("window_start").alias("incident_start"),
         F.timestamp_micros(F.max(start) + F.lit(rules.window_us)).alias("incident_end"),

@@ -88,6 +88,13 @@ def test_incidents_end_at_a_quiet_minute(spark):
     ]
 
 
+def test_an_account_may_have_any_number_of_alerting_windows(spark):
+    # 50 alerting minutes, the 41st of them quiet: more microseconds than an int holds.
+    minutes = [m for m in range(51) if m != 40]
+    out = reviews.alert_incidents(sent(spark, [(m, 1, 2000, 60 * m) for m in minutes])).orderBy("incident_start").collect()
+    assert [(r.incident_start, r.incident_end, r.alerting_windows, r.alerts) for r in out] == [(at(0), at(2400), 40, 40), (at(2460), at(3060), 10, 10)]
+
+
 def test_rule_sets_are_compared_by_shared_time(spark):
     events = events_df(spark, "1:2000@10 1:2000@70 1:2000@130 2:700@3590 2:700@3601 3:2000@3700")
     settings = [(1, "default", "PT1M", 5, None), (2, "day", "P1D", 5, None), (3, "second", "PT1S", 5, None), (4, "never", "PT1M", 99, Decimal(10**9)), (5, "ninety", "90s", 5, Decimal(2000)), (6, "endless", "P110000000D", 5, None), (7, "bad", "x", 5, None)]
