@@ -19,6 +19,8 @@ from tallyguard.rules import DEFAULT_RULES, Rules
 
 # Length of the stretches of time into which the transfers of an account are cut to scan for bursts.
 BURST_CHUNK_US = 10 * 60_000_000
+# Rows that one task sorts at most, about, when windows are compared with earlier ones.
+STRETCH_ROWS = 500_000
 
 
 def amount():
@@ -153,20 +155,26 @@ def alert_rarity(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     square of their number.  Instead they are numbered in time and halved again and
     again: each earlier window lies in the left half of exactly one stretch in
     whose right half the alerting window lies, and there one sorted pass counts.
+    A window is in one stretch per halving, so the stretches, not the accounts, are
+    dealt out, to as many tasks as their rows need.
     """
     counted, hot = counted_transfers(transfers, rules)
     windows = materialize(window_outcomes(counted, rules, hot))
+    flagged = windows.groupBy("account_id").agg(F.count("*").alias("n"), F.max("alerts").alias("alerts")).where("alerts > 0")
+    tasks = 1 + (flagged.agg(F.sum(F.col("n") * F.length(F.bin("n")))).first()[0] or 0) // STRETCH_ROWS
     account = Window.partitionBy("account_id")
     place = F.row_number().over(account.orderBy("window_start")) - 1
     # Only windows up to an account's last alert can matter.
     last = F.max(F.when(F.col("alerts") > 0, F.col("window_start"))).over(account)
-    placed = windows.withColumns({"place": place, "last": last}).where("window_start <= last")
-    halvings = F.sequence(F.lit(0), F.length(F.bin(F.count("*").over(account))))
-    halved = placed.withColumn("level", halvings).withColumn("level", F.explode("level"))
-    left = F.expr("(shiftright(place, level) & 1) = 0")
-    halved = halved.withColumns({"stretch": F.expr("shiftright(place, level + 1)"), "left": left.cast("int")})
-    at_least = lambda value: F.sum("left").over(Window.partitionBy("account_id", "level", "stretch").orderBy(F.desc(value)))
-    found = halved.withColumns({"busy": at_least("tx_count"), "large": at_least("total_amount")}).where("alerts > 0")
+    placed = windows.repartition(tasks, "account_id").withColumns({"place": place, "last": last, "alerted": F.col("alerts") > 0}).where("window_start <= last")
+    placed = placed.withColumn("levels", F.sequence(F.lit(0), F.length(F.bin(F.max("place").over(account))) - 1))
+    halved = placed.select(*GROUP, "tx_count", "total_amount", "alerted", "place", F.explode("levels").alias("level"))
+    halved = halved.withColumns({"stretch": F.expr("shiftright(place, level + 1)"), "left": F.expr("1 - (shiftright(place, level) & 1)")})
+    # In the right half only alerting windows are asked about.
+    stretches = ["account_id", "level", "stretch"]
+    halved = halved.where("left = 1 or alerted").repartition(tasks, *stretches)
+    at_least = lambda value: F.sum("left").over(Window.partitionBy(*stretches).orderBy(F.desc(value)))
+    found = halved.withColumns({"busy": at_least("tx_count"), "large": at_least("total_amount")}).where("alerted")
     right = lambda value, name: F.sum(F.when(F.col("left") == 0, F.col(value)).otherwise(0)).cast("long").alias(name)
     return found.groupBy(*GROUP, "tx_count", "total_amount", F.col("place").cast("long").alias("earlier_windows")).agg(
         right("busy", "earlier_as_busy"), right("large", "earlier_as_large")

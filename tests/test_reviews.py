@@ -1,6 +1,7 @@
 """Reviews of detection on made-up transfers: retries, bursts across windows, evidence, incidents, rule comparison, delays."""
 
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -88,6 +89,24 @@ def test_incidents_end_at_a_quiet_minute(spark):
     ]
 
 
+def test_rarity_deals_out_stretches_of_windows(spark, monkeypatch):
+    rng = random.Random(5)
+    times = sorted(60 * rng.randint(0, 90) for _ in range(500))
+    events = sent(spark, [(i, rng.choice([1, 1, 1, 2, 3]), rng.choice([None, 100, 400, 700, -200]), t) for i, t in enumerate(times)])
+    windows = reviews.window_outcomes(*reviews.counted_transfers(events, reviews.DEFAULT_RULES)[:1]).collect()
+    want = []
+    for w in windows:
+        earlier = [e for e in windows if e.account_id == w.account_id and e.window_start < w.window_start]
+        if w.alerts:
+            want.append((w.account_id, w.window_start, w.tx_count, w.total_amount, len(earlier), sum(e.tx_count >= w.tx_count for e in earlier), sum(e.total_amount >= w.total_amount for e in earlier)))
+    monkeypatch.setattr(reviews, "STRETCH_ROWS", 50, raising=False)
+    out = reviews.alert_rarity(events)
+    # A single account's windows go to many tasks, and more of them to more.
+    dealt = re.search(r"RepartitionByExpression \[account_id#\d+, level#\d+, stretch#\d+\], (\d+)", out._jdf.queryExecution().analyzed().toString())
+    assert dealt and int(dealt[1]) > 10
+    assert len(want) > 30 and rows_of(out.collect()) == rows_of(want)
+
+
 def test_an_account_may_have_any_number_of_alerting_windows(spark):
     # 50 alerting minutes, the 41st of them quiet: more microseconds than an int holds.
     minutes = [m for m in range(51) if m != 40]
