@@ -60,6 +60,15 @@ class Decoded:
     rejects: DataFrame
 
 
+def split_decoded(decoded: DataFrame, distinct: bool = True) -> Decoded:
+    """The good and the bad rows of :func:`with_decoded_transfer`, which each read all of ``decoded``."""
+    good = decoded.withColumnRenamed("timestamp", "event_time").where(J.decoded_filter(~F.col("_bad"))).select(*DECODED_COLUMNS)
+    bad = decoded.where(J.decoded_filter(F.col("_bad"))).select(*REJECT_COLUMNS)
+    if distinct:
+        good, bad = (rows.dropDuplicates(["partition", "offset"]) for rows in (good, bad))
+    return Decoded(good, bad)
+
+
 def decode_transfers(records: DataFrame, on_error: str = "fail", distinct: bool = True) -> DataFrame | Decoded:
     """Typed transfer rows from envelope records.
 
@@ -93,16 +102,9 @@ def decode_transfers(records: DataFrame, on_error: str = "fail", distinct: bool
         )
         checked = checked.where(J.decoded_filter(~F.col("_bad"))).select(*DECODED_COLUMNS)
         return checked.dropDuplicates(["partition", "offset"]) if distinct else checked
-    good = out.where(J.decoded_filter(~F.col("_bad"))).select(*DECODED_COLUMNS)
-    if distinct:
-        good = good.dropDuplicates(["partition", "offset"])
-    if on_error == "drop":
-        return good
-    if on_error == "reject":
-        bad = decoded.where(J.decoded_filter(F.col("_bad"))).select(*REJECT_COLUMNS)
-        if distinct:
-            bad = bad.dropDuplicates(["partition", "offset"])
-        return Decoded(good, bad)
+    if on_error in ("drop", "reject"):
+        parts = split_decoded(decoded, distinct)
+        return parts if on_error == "reject" else parts.transfers
     raise ValueError(f"on_error must be fail, reject or drop, not {on_error!r}")
 
 

@@ -46,7 +46,7 @@ from tallyguard.operators.stats import GROUP
 from tallyguard.plans.detection import windowed_transfers
 from tallyguard.rules import DEFAULT_RULES, Rules
 from tallyguard.sources.alerts import encode_alerts
-from tallyguard.sources.transfers import decode_transfers
+from tallyguard.sources.transfers import split_decoded, with_decoded_transfer
 from tallyguard.streaming import state
 
 WINDOWS_SCHEMA = StructType(
@@ -124,8 +124,10 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     prev = batch_id - 1
     received = None
     if job.decode:
-        received = batch.persist()
-        decoded = decode_transfers(state.unseen(received, job.state_path, batch_id), on_error="reject")
+        # Transfers and rejects both come from here, so each record is parsed once; only rejects need its text.
+        parsed = with_decoded_transfer(batch)
+        received = parsed.withColumns({c: F.when(F.col("_bad"), F.col(c)) for c in ("key", "value")}).persist()
+        decoded = split_decoded(state.unseen(received, job.state_path, batch_id))
         state.write_batch(decoded.rejects, job.rejects_path, batch_id)
         batch = decoded.transfers
     extra = tuple(c for c in (*job.keep, job.detected_at, *job.extra) if c and c not in GROUP)

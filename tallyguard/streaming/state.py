@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyguard.operators.sizing import bounded_broadcast
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
@@ -108,4 +110,5 @@ def unseen(records: DataFrame, root: str, batch_id: int) -> DataFrame:
     merged = _joined_ranges(earlier.union(runs.select("partition", "first", "last")))
     merged.coalesce(1).write.mode("overwrite").parquet(f"{batch_path(root, batch_id)}/offsets")
     read = (earlier["partition"] == records["partition"]) & records["offset"].between(earlier["first"], earlier["last"])
-    return records.join(earlier, read, "left_anti")
+    # Joined by shuffle, all records of a topic partition would go to one task.
+    return records.join(bounded_broadcast(earlier), read, "left_anti")

@@ -37,6 +37,20 @@ def test_partition_that_starts_late_still_finds_its_windows(spark, scratch):
         assert [(r.account_id, r.tx_count, int(r.total_amount)) for r in alerts] == [("1", 2, 1200)]
 
 
+def test_records_of_one_partition_stay_on_many_tasks(spark, scratch):
+    records = spark.createDataFrame([transfer(0, i, 1, 1, i) for i in range(400)], ENVELOPE).repartition(4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for a table whose size Spark does not know.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for number in range(2):
+            new = state.unseen(records.withColumn("offset", F.col("offset") + 300 * number), scratch, number)
+            counts = new.groupBy(F.spark_partition_id().alias("task")).count().collect()
+            assert len(counts) == 4 and sum(r["count"] for r in counts) == 400 - 100 * number
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_state_expires_once_every_clock_has_passed(spark, scratch):
     job = topic_job(scratch, clocks=(0, 1))
     run_batches(spark, job, [[transfer(0, 0, 1, 5, 10), transfer(0, 1, 1, 5, 70), transfer(1, 0, 2, 5, 65)]])
