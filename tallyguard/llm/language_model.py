@@ -16,20 +16,19 @@ from each window to the next, and nothing of a long document is cut.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapreplace
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.llm.common import cut
 from tallyguard.llm.pieces import chunks
-from tallyguard.llm.recurrent import Adam, gru_window, gru_window_back, summed
+from tallyguard.llm.recurrent import Adam, gru_window, gru_window_back, summed_by_input
 
 NETWORK_WORDS, CLASSES = 4096, 48
 # Where each class ends; sizes grow with the rank of the words.
@@ -45,26 +44,52 @@ TRAINING_STEPS, TRAINING_ROUNDS, RATE = 32, 3, 0.02
 LEAST_UPDATES = 64
 # Steps between refills of the lanes, and words whose chances are computed at once.
 STEPS, SCORED_AT_ONCE = 64, 1 << 15
-TEXT_BYTES, NUMBER_BYTES = 4_000_000, 2_000_000
+# Words whose classes are told at once; their chances stay in the processor's cache.
+CLASSED_AT_ONCE = 1 << 9
+HIGHEST = 80
+NUMBERS, ONES = np.arange(CLASSED_AT_ONCE), np.ones(NETWORK_WORDS, np.float32)
+COUNTED_BYTES, TEXT_BYTES, NUMBER_BYTES = 16_000_000, 4_000_000, 2_000_000
 END = b""
 # The network's number for the end of a text, the most frequent word by definition.
 END_INPUT = 0
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words of binary ``texts`` in lower case (A-Z), the empty word last; the place there of each word and, after those of a text, of its end; words and end by text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, b"").view(pa.string())))
+    encoded = pc.dictionary_encode(lists.flatten())
+    words, places = encoded.dictionary.view(pa.binary()), encoded.indices.to_numpy()
+    # White space around a text leaves empty words, which are none.
+    empty = pc.index(words, pa.scalar(END, pa.binary())).as_py()
+    real = places != empty
+    sizes = np.diff(np.r_[0, np.cumsum(real)][np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())]]) + 1
+    flat = np.full(sizes.sum(), len(words), np.int64)
+    inside = np.ones(len(flat), bool)
+    inside[np.cumsum(sizes) - 1] = False
+    flat[inside] = places[real]
+    if empty >= 0:
+        flat -= flat > empty
+        words = pa.concat_arrays([words[:empty], words[empty + 1 :]])
+    return pa.concat_arrays([words, pa.array([END], pa.binary())]), flat, sizes
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``(word, n)`` over all texts, words in lower case (A-Z); the empty word counts the ends of texts."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in batch["text"].to_pylist():
-                counts.update((text or b"").lower().split())
-            counts[END] += batch.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+            for rows in chunks(batch, "text", COUNTED_BYTES):
+                words, flat, _ = split_words(rows["text"])
+                yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(flat, minlength=len(words)), pa.int64())], ["word", "n"])
 
     return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(per_batch, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def ending_input(ending: bytes) -> int:
+    """The network's number for all words that it doesn't name with the same last two bytes."""
+    return NETWORK_WORDS + zlib.crc32(ending) % ENDINGS
+
+
 @dataclass
 class Vocabulary:
     """``common`` numbers the frequent words, the end of text first; ``logs`` are the decimal logs of their smoothed counts."""
@@ -84,7 +109,7 @@ class Vocabulary:
     def input_of(self, word: bytes) -> int:
         """The network's number for a word: its own, or one for all rarer words with its ending."""
         i = self.common.get(word, NETWORK_WORDS)
-        return i if i < NETWORK_WORDS else NETWORK_WORDS + zlib.crc32(word[-2:]) % ENDINGS
+        return i if i < NETWORK_WORDS else ending_input(word[-2:])
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -96,18 +121,17 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 def _numbered(rows: pa.RecordBatch, known: Vocabulary) -> pa.RecordBatch:
     """Texts as the network's numbers, with the sums of logs as far as the common words tell, and the rarer words."""
-    number: defaultdict[bytes, int] = defaultdict(count().__next__)
-    docs = [np.fromiter(map(number.__getitem__, (t or b"").lower().split()), np.int64) for t in rows["text"].to_pylist()]
-    words, end = [*number, END], len(number)
-    flat, sizes = np.concatenate([x for d in docs for x in (d, [end])]).astype(np.int64), np.array([len(d) + 1 for d in docs])
-    ids = np.fromiter((known.common.get(w, -1) for w in words), np.int64, len(words))
-    inputs = np.fromiter(map(known.input_of, words), np.uint16, len(words))[flat]
+    distinct, flat, sizes = split_words(rows["text"])
+    ids = pc.fill_null(pc.index_in(distinct, value_set=pa.array(list(known.common), pa.binary())), -1).to_numpy()
+    endings = pc.dictionary_encode(pc.binary_slice(distinct, -2))
+    by_ending = np.array(list(map(ending_input, endings.dictionary.to_pylist())), np.uint16)[endings.indices.to_numpy()]
+    inputs = np.where((ids >= 0) & (ids < NETWORK_WORDS), ids, by_ending).astype(np.uint16)[flat]
     common, doc = ids[flat], np.repeat(np.arange(len(sizes)), sizes)
     logs = np.where(common >= 0, known.logs[common] if len(known.logs) else 0, 0)
     per_doc = lambda values: np.bincount(doc, values, len(sizes))
     other = inputs >= NETWORK_WORDS
-    rare, times = np.unique(doc[common < 0] * len(words) + flat[common < 0], return_counts=True)
-    offsets = pa.array(np.searchsorted(rare, np.arange(len(sizes) + 1) * len(words)), pa.int32())
+    rare, times = np.unique(doc[common < 0] * len(distinct) + flat[common < 0], return_counts=True)
+    offsets = pa.array(np.searchsorted(rare, np.arange(len(sizes) + 1) * len(distinct)), pa.int32())
     ends = np.cumsum(sizes)
     columns = {
         "doc_id": rows["doc_id"],
@@ -116,7 +140,7 @@ def _numbered(rows: pa.RecordBatch, known: Vocabulary) -> pa.RecordBatch:
         "n_known": pa.array(per_doc(common >= 0).astype(np.int64)),
         "base_score": pa.array(per_doc(logs) - sizes * np.log10(known.all_mass)),
         "other_score": pa.array(per_doc(logs * other) - per_doc(other) * np.log10(known.rest_mass)),
-        "words": pa.ListArray.from_arrays(offsets, pa.array([words[i] for i in (rare % len(words)).tolist()], pa.binary())),
+        "words": pa.ListArray.from_arrays(offsets, distinct.take(pa.array(rare % len(distinct)))),
         "times": pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64())),
     }
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
@@ -185,25 +209,54 @@ class LanguageModel:
     def log_chances(self, states: np.ndarray, words: np.ndarray, grads: dict[str, np.ndarray] | None = None, weight: float = 1.0) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each word (``NETWORK_WORDS``: any other) after its state.
 
-        With ``grads``, adds the gradients of the loss, each word counting
+        With ``grads``, puts the gradients of the loss there, each word counting
         ``weight``, and returns those of the states.
         """
-        w, group = self.weights, CLASS_OF[words]
+        group = CLASS_OF[words]
         order = np.argsort(group, kind="stable")
-        states, words, group = states[order], words[order], group[order]
-        logs, back = _softmax(states, w, grads, "class", slice(None), group, weight)
-        ends = np.searchsorted(group, np.arange(CLASSES + 1))
-        for first, last, a, b in zip(np.r_[0, CLASS_ENDS], CLASS_ENDS, ends, ends[1:]):
-            if a < b:
-                more, d = _softmax(states[a:b], w, grads, "word", slice(first, last), words[a:b] - first, weight)
-                logs[a:b] += more
-                if grads is not None:
-                    back[a:b] += d
-        out = np.empty_like(logs)
-        out[order] = logs
+        words, group = words[order], group[order]
+        # One more column, of ones, for the bias.
+        ordered = np.ones((len(order), STATE + 1), states.dtype)
+        ordered[:, :-1] = states.take(order, axis=0)
+        top, named = (np.vstack([self.weights[k], self.weights[f"{k}_bias"]]) for k in ("class", "word"))
+        # States lie between -1 and 1.  Larger exponents, far beyond what training reaches, would overflow.
+        high = max(np.abs(w).sum(axis=0).max() for w in (top, named)) > HIGHEST
+        d_top, d_named = (None, None) if grads is None else (np.zeros_like(top), np.zeros_like(named))
+        chances, totals = np.zeros((2, len(order)), states.dtype), np.ones((2, len(order)), states.dtype)
+        back = None if grads is None else np.zeros((len(order), STATE), states.dtype)
+
+        def choose(of: int, a: int, b: int, w: np.ndarray, d_w: np.ndarray | None, chosen: np.ndarray) -> None:
+            """Words ``a`` to ``b`` each have one ``chosen`` of the outputs ``w``."""
+            columns = np.ascontiguousarray(ordered[a:b].T)
+            out = w.T @ columns
+            if high:
+                np.minimum(out, HIGHEST, out=out)
+            flat, at = out.reshape(-1), chosen * np.intp(b - a)
+            at += NUMBERS[: b - a]
+            chances[of, a:b] = flat[at]
+            np.exp(out, out=out)
+            total = np.matmul(ONES[: len(out)], out, out=totals[of, a:b])
+            if grads is not None:
+                out *= np.float32(weight) / total
+                flat[at] -= np.float32(weight)
+                d_w += columns @ out.T
+                back[a:b] += out.T @ w[:-1].T
+
+        for a in range(0, len(order), CLASSED_AT_ONCE):
+            b = min(a + CLASSED_AT_ONCE, len(order))
+            choose(0, a, b, top, d_top, group[a:b])
+        ends = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
+        for first, last, start, end in zip([0, *CLASS_ENDS.tolist()], CLASS_ENDS.tolist(), ends, ends[1:]):
+            for a in range(start, end, CLASSED_AT_ONCE):
+                b = min(a + CLASSED_AT_ONCE, end)
+                choose(1, a, b, named[:, first:last], None if grads is None else d_named[:, first:last], words[a:b] - first)
+        out = np.empty_like(chances[0])
+        out[order] = (chances - np.log(totals)).sum(axis=0)
         if grads is None:
             return out, None
-        d_states = np.empty_like(states)
+        for k, d in (("class", d_top), ("word", d_named)):
+            grads[k], grads[f"{k}_bias"] = d[:-1], d[-1]
+        d_states = np.empty_like(back)
         d_states[order] = back
         return out, d_states
 
@@ -219,18 +272,20 @@ class LanguageModel:
         # Fewer lanes for few words, so that they too are learnt in many steps.
         lanes = int(np.clip(len(flat) // (TRAINING_STEPS * LEAST_UPDATES), 8, LANES))
         length = -(-len(flat) // lanes)
-        laid = lambda x, fill: np.r_[x, np.full(length * lanes - len(x), fill, x.dtype)].reshape(lanes, length).T
+        laid = lambda x, fill: np.ascontiguousarray(np.r_[x, np.full(length * lanes - len(x), fill, x.dtype)].reshape(lanes, length).T)
         before, words, first = laid(before, END_INPUT), laid(np.minimum(flat, NETWORK_WORDS).astype(np.int32), -1), laid(first, True)
-        h = np.zeros((lanes, STATE), np.float32)
+        h = np.zeros((STATE, lanes), np.float32)
+        rows_of = lambda x: x.transpose(0, 2, 1).reshape(-1, x.shape[1])
         for at in range(0, length, TRAINING_STEPS):
             inputs, expected, fresh = (x[at : at + TRAINING_STEPS] for x in (before, words, first))
-            states, past = gru_window(self.weights["input"][inputs], fresh, h, self.weights["state"])
-            h, there = states[-1].copy(), expected >= 0
-            grads = {k: np.zeros_like(self.weights[k]) for k in ("class", "class_bias", "word", "word_bias")}
-            d_states = np.zeros_like(states)
-            d_states[there] = self.log_chances(states[there], expected[there], grads, 1 / (lanes * TRAINING_STEPS))[1]
+            states, past = gru_window(self.weights["input"], inputs, fresh, h, self.weights["state"], learning=True)
+            h, there = states[-1], np.flatnonzero(expected.ravel() >= 0)
+            grads: dict[str, np.ndarray] = {}
+            d_states = np.zeros((inputs.size, STATE), np.float32)
+            d_states[there] = self.log_chances(rows_of(states).take(there, axis=0), expected.ravel()[there], grads, 1 / (lanes * TRAINING_STEPS))[1]
+            d_states = np.ascontiguousarray(d_states.reshape(*inputs.shape, STATE).transpose(0, 2, 1))
             d_inputs, grads["state"] = gru_window_back(d_states, fresh, past, self.weights["state"])
-            grads["input"] = summed(d_inputs, inputs.ravel(), len(self.weights["input"]))
+            grads["input"] = summed_by_input(rows_of(d_inputs), inputs.ravel(), len(self.weights["input"]))
             adam.step(grads)
         return len(flat)
 
@@ -241,7 +296,7 @@ class LanguageModel:
         # One more place takes what lanes write after their end.
         first, before, states = np.zeros(len(flat) + 1, bool), np.r_[before, np.uint16(END_INPUT)], np.empty((len(flat) + 1, STATE), np.float32)
         first[starts] = True
-        h, lengths = np.zeros((len(lanes), STATE), np.float32), np.array(list(map(len, lanes)))
+        h, lengths = np.zeros((STATE, len(lanes)), np.float32), np.array(list(map(len, lanes)))
         for at in range(0, lengths[0], STEPS):
             reached = int((lengths > at).sum())
             places = np.full((reached, STEPS), len(flat))
@@ -249,34 +304,14 @@ class LanguageModel:
                 part = lane[at : at + STEPS]
                 place[: len(part)] = part
             places = places.T
-            out, _ = gru_window(self.weights["input"][before[places]], first[places], h[:reached], self.weights["state"])
-            states[places], h = out, out[-1]
+            out, _ = gru_window(self.weights["input"], before[places], first[places], h[:, :reached], self.weights["state"])
+            states[places], h = out.transpose(0, 2, 1), out[-1]
         words = np.minimum(flat, NETWORK_WORDS)
         parts = (slice(at, at + SCORED_AT_ONCE) for at in range(0, len(flat), SCORED_AT_ONCE))
         chances = np.concatenate([self.log_chances(states[:-1][part], words[part])[0] for part in parts])
         return np.add.reduceat(chances.astype(float), starts)
 
 
-def _softmax(states: np.ndarray, w: dict[str, np.ndarray], grads: dict[str, np.ndarray] | None, name: str, part: slice, chosen: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log chance of the ``chosen`` one of some outputs in each row, and the gradients of the states."""
-    out = states @ w[name][:, part]
-    out += w[f"{name}_bias"][part]
-    # Far beyond what training reaches; larger exponents would overflow.
-    np.minimum(out, 80, out=out)
-    at = np.arange(len(out))
-    logs = out[at, chosen]
-    np.exp(out, out=out)
-    total = out @ np.ones(out.shape[1], out.dtype)
-    logs -= np.log(total)
-    if grads is None:
-        return logs, None
-    out *= (np.float32(weight) / total)[:, None]
-    out[at, chosen] -= weight
-    grads[name][:, part] += states.T @ out
-    grads[f"{name}_bias"][part] += np.ones(len(out), out.dtype) @ out
-    return logs, out @ w[name][:, part].T
-
-
 def train(numbered: DataFrame, known: Vocabulary, seed: int = 3) -> LanguageModel:
     """A network trained on all rows of ``numbered``.
 

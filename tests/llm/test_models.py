@@ -4,9 +4,10 @@ from collections import Counter
 from math import log10, nan
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tallyguard.llm import language_model, quality, toxicity, vectors
+from tallyguard.llm import language_model, quality, recurrent, toxicity, vectors
 from tallyguard.llm.common import connected_components
 
 WORDS = ["river", "stone", "window", "garden", "paper", "silver", "morning", "letter", "winter", "market", "bridge", "candle"]
@@ -152,6 +153,37 @@ def test_language_model_predicts_thousands_of_words_by_name(spark):
     assert len(set(numbers)) == 4001 and numbers.max() < language_model.NETWORK_WORDS
 
 
+def test_words_are_split_as_bytes():
+    # Made-up texts: every byte once, white space around and within, bytes that only look like white space elsewhere.
+    texts = [bytes(range(256)) + b"A\xffB \t", None, b"", b" \x0b ", b"a", b" a  A\x85b\xa0 \x1c \x00"]
+    for some in (texts, texts[1:4], texts[4:5]):
+        words, flat, sizes = language_model.split_words(pa.array(some, pa.binary()))
+        words, ends = words.to_pylist(), np.cumsum(sizes)
+        assert len(set(words)) == len(words)
+        assert [[words[i] for i in flat[b - n : b]] for b, n in zip(ends, sizes)] == [(t or b"").lower().split() + [b""] for t in some]
+
+
+def test_recurrent_window_gradients():
+    rng = np.random.default_rng(8)
+    table, u, h, pull = (rng.normal(size=s) for s in ((40, 12), (4, 12), (4, 30), (5, 4, 30)))
+    inputs, starts = np.minimum(rng.zipf(1.3, (5, 30)), 39), rng.random((5, 30)) < 0.2
+    loss = lambda: float((recurrent.gru_window(table, inputs, starts, h, u)[0] * pull).sum())
+    states, past = recurrent.gru_window(table, inputs, starts, h, u, learning=True)
+    now = h.T
+    for t in range(5):
+        now = recurrent.gru_step(table[inputs[t]], now * ~starts[t][:, None], u)[0]
+        assert np.allclose(states[t].T, now)
+    d_inputs, d_u = recurrent.gru_window_back(pull.copy(), starts, past, u)
+    d_table = recurrent.summed_by_input(d_inputs.transpose(0, 2, 1).reshape(-1, 12), inputs.ravel(), 40)
+    for weights, grads in ((table, d_table), (u, d_u)):
+        for at in np.ndindex(weights.shape):
+            weights[at] += 1e-5
+            up = loss()
+            weights[at] -= 2e-5
+            assert abs((up - loss()) / 2e-5 - grads[at]) < 1e-5
+            weights[at] += 1e-5
+
+
 def test_language_model_of_an_empty_table(spark):
     rows = spark.createDataFrame([(1, "one text")], "doc_id long, text string")
     scores = modelled(rows, rows.limit(0))[0].collect()
