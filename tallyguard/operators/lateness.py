alert_precision_by_rule: window lengths share the search for closed and hot windows

Symptom: the query read the transfer log 36 times for nine window passes, four times for each.
Evidence: each pass sampled the log for hot windows and scanned it twice for the table of closed windows, since two branches needed different columns of one aggregate; over the sf0.1 tables that were 5,962,440 rows read and 72 exchanges in the plans.
Fix: the table of closed windows comes from one aggregate without branches, and one sample and one such table serve the windows of all lengths; only the running totals still read the log for each length.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 1421 s, shuffle 3.92 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 3.06 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 6158 -> 5491 s, shuffle 24.51 -> 24.48 GB, spill 0.00 -> 0.00 GB, read 45.16 -> 20.15 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1702 -> 1221 s, shuffle 3.70 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 3.04 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 365 -> 365 MB.

@@ -19,7 +19,7 @@ The large input is never shuffled for this.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.time import floor_to, micros
@@ -35,7 +35,9 @@ SINGLE_TASK_ROWS = 2_000_000
 CLOCK_BLOCK_BITS = 4
 
 
-def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=(), stage: bool = True) -> tuple[DataFrame, int]:
+def window_close(
+    rows: DataFrame, rules: Rules, order_cols, clock_by=(), stage: bool = True, length: Column | None = None
+) -> tuple[DataFrame, int]:
     """Per clock group and window: ``_close``, the arrival key of the first row at or past its end + grace.
 
     ``rows`` are valid rows with ``event_time``.  Returns the table
@@ -43,9 +45,12 @@ def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=(), stage:
     null when the window never closed), computed from a table written to
     the checkpoint folder, and that table's row count (an upper bound on the table's rows).  Its size is bounded by the time span over the
     window size, per clock group, not by the number of rows.
+
+    ``length`` is for windows of several lengths at once: the column that has each
+    row's length in microseconds.  It must be one of ``clock_by``.
     """
     clock_by = list(clock_by)
-    size, grace = rules.window_us, rules.grace_us
+    size, grace = rules.window_us if length is None else length, rules.grace_us
     shift = grace % size
     us = micros("event_time")
     agg = rows.groupBy(
@@ -54,29 +59,24 @@ def window_close(rows: DataFrame, rules: Rules, order_cols, clock_by=(), stage:
         floor_to(us - F.lit(shift), size).alias("_grid"),
     ).agg(F.min(order_key(order_cols)).alias("_m"))
     # Grid points carry the earliest arrival at or past them; asks are the
-    # windows' deadlines.  The small aggregate feeds both branches: its
-    # shuffle is planned once and reused.
-    points = agg.groupBy(*clock_by, "_grid").agg(F.min("_m").alias("_m")).select(
-        *clock_by,
+    # windows' deadlines.  Both come from each row of the small aggregate: two
+    # branches that need different columns of it would each scan ``rows``.
+    point = F.struct(
         F.col("_grid").alias("_key"),
         F.lit(0).alias("_q"),
         F.lit(None).cast("long").alias("_ws"),
-        "_m",
+        F.col("_m"),
     )
-    asks = (
-        agg.select(*clock_by, "_ws")
-        .distinct()
-        .select(
-            *clock_by,
-            (F.col("_ws") + F.lit(size + grace - shift)).alias("_key"),
-            F.lit(1).alias("_q"),
-            "_ws",
-            F.lit(None).cast(agg.schema["_m"].dataType).alias("_m"),
-        )
+    ask = F.struct(
+        (F.col("_ws") + F.lit(size + grace - shift)).alias("_key"),
+        F.lit(1).alias("_q"),
+        F.col("_ws"),
+        F.lit(None).cast(agg.schema["_m"].dataType).alias("_m"),
     )
+    both = agg.select(*clock_by, F.inline(F.array(point, ask)))
+    table = both.groupBy(*clock_by, "_key", "_q", "_ws").agg(F.min("_m").alias("_m"))
     # ``stage=False`` is for inputs already held in memory (a micro-batch):
     # the small table is then recomputed from them instead of written.
-    table = points.unionByName(asks)
     if stage:
         table = materialize(table)
     n = table.count()
@@ -100,16 +100,18 @@ def with_late_flag(
     clock_by=(),
     carried_clock: DataFrame | None = None,
     stage: bool = True,
+    closed: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
     """Adds boolean ``_late`` to valid rows.
 
     ``carried_clock`` holds the largest event time (epoch microseconds) of
     rows that arrived before this input, as a streaming job carries it between
     micro-batches: an int for a single clock, or a small table of clock_by +
-    ``_clock_us`` for one clock per group.
+    ``_clock_us`` for one clock per group.  ``closed`` is the result of
+    :func:`window_close`, if it is known already.
     """
     clock_by = list(clock_by)
-    close, n = window_close(rows, rules, order_cols, clock_by, stage)
+    close, n = closed or window_close(rows, rules, order_cols, clock_by, stage)
     ws = floor_to(micros("event_time"), rules.window_us)
     # The close table has at most n rows (one per window and grid point).
     flagged = rows.withColumn("_ws", ws).join(bounded_broadcast(close, rows=n), clock_by + ["_ws"], "left")
@@ -125,9 +127,9 @@ def with_late_flag(
     return flagged.drop("_ws", "_close", "_clock_us")
 
 
-def drop_late(rows: DataFrame, rules: Rules = DEFAULT_RULES, order_cols=("seq",), clock_by=(), carried_clock=None) -> DataFrame:
+def drop_late(rows: DataFrame, rules: Rules = DEFAULT_RULES, order_cols=("seq",), clock_by=(), carried_clock=None, closed=None) -> DataFrame:
     """Valid rows whose window was still open when they arrived."""
-    flagged = with_late_flag(rows, rules, order_cols, clock_by, carried_clock)
+    flagged = with_late_flag(rows, rules, order_cols, clock_by, carried_clock, closed=closed)
     return flagged.where(~F.col("_late")).drop("_late")
 
 

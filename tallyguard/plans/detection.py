@@ -8,11 +8,14 @@ streaming micro-batch passes the state it carries (clock and open windows).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.time import micros
-from tallyguard.operators.lateness import drop_late
+from tallyguard.operators import scan
+from tallyguard.operators.lateness import drop_late, window_close
 from tallyguard.operators.prepare import key_by_account, valid_transfers, with_window
 from tallyguard.operators.rules import suspicious, to_alerts, with_reason
 from tallyguard.operators.scan import hot_groups
@@ -28,6 +31,41 @@ def windowed_transfers(transfers: DataFrame, rules: Rules, order_cols, clock_by=
     return with_window(key_by_account(valid_transfers(transfers)), rules).select(*cols)
 
 
+@dataclass(frozen=True)
+class SharedScans:
+    """What detection looks up before its main pass, for windows of several lengths at once.
+
+    ``sample`` holds the transfers that show which windows are hot, or is None if no
+    account is.  ``closes`` tells when the windows of each length closed, and
+    ``counts`` how many rows it has of each.
+    """
+
+    sample: DataFrame | None
+    closes: DataFrame
+    counts: dict[int, int]
+
+    def hot(self, rules: Rules) -> DataFrame | None:
+        return None if self.sample is None else _hot_in_sample(with_window(self.sample, rules), GROUP)
+
+    def closed(self, rules: Rules) -> tuple[DataFrame, int]:
+        return self.closes.where(F.col("_length") == rules.window_us).drop("_length"), self.counts.get(rules.window_us, 0)
+
+
+def _hot_in_sample(sample: DataFrame, group_cols) -> DataFrame | None:
+    return hot_groups(sample, group_cols, hot_rows=scan.HOT_ROWS * scan.SAMPLE_FRACTION, fraction=1.0)
+
+
+def shared_scans(transfers: DataFrame, rule_sets: list[Rules]) -> SharedScans:
+    """Reads the transfer log twice, however many window lengths ``rule_sets`` have; they must be without grace period."""
+    rows = key_by_account(valid_transfers(transfers))
+    sample = materialize(rows.select("account_id", "event_time").sample(fraction=scan.SAMPLE_FRACTION, seed=7))
+    lengths = F.array(*(F.lit(us).cast("long") for us in sorted({rules.window_us for rules in rule_sets})))
+    repeated = rows.select("seq", "event_time", F.explode(lengths).alias("_length"))
+    closes = materialize(window_close(repeated, DEFAULT_RULES, ("seq",), ("_length",), length=F.col("_length"))[0])
+    counts = {r["_length"]: r["count"] for r in closes.groupBy("_length").count().collect()}
+    return SharedScans(sample if _hot_in_sample(sample, ["account_id"]) else None, closes, counts)
+
+
 def running_window_updates(
     transfers: DataFrame,
     rules: Rules = DEFAULT_RULES,
@@ -36,6 +74,7 @@ def running_window_updates(
     extra=(),
     find_hot: bool = True,
     stage_input: bool = False,
+    shared: SharedScans | None = None,
 ) -> DataFrame:
     """Every kept transfer with its window's count and total right after it.
 
@@ -43,11 +82,14 @@ def running_window_updates(
     table, running totals).  ``stage_input`` writes them once to the
     checkpoint folder first, for inputs that are expensive to produce
     (decoded JSON); a plain parquet scan of the few columns is cheaper to
-    repeat.
+    repeat.  With ``shared``, the first two reads are done already.
     """
     rows = windowed_transfers(transfers, rules, order_cols, clock_by, extra)
     if stage_input:
         rows = materialize(rows)
+    if shared:
+        kept = drop_late(rows, rules, order_cols, clock_by, closed=shared.closed(rules))
+        return running_stats(kept, order_cols, hot=shared.hot(rules))
     hot = hot_groups(rows, GROUP) if find_hot else None
     kept = drop_late(rows, rules, order_cols, clock_by)
     return running_stats(kept, order_cols, hot=hot)
@@ -62,6 +104,7 @@ def detect_alerts(
     keep=None,
     find_hot: bool = True,
     stage_input: bool = False,
+    shared: SharedScans | None = None,
 ) -> DataFrame:
     """Per-event velocity and amount alerts per source account and tumbling window.
 
@@ -73,7 +116,7 @@ def detect_alerts(
     """
     keep = list(keep or order_cols)
     extra = [c for c in [*keep, detected_at] if c and c not in ("account_id", "window_start")]
-    updates = running_window_updates(transfers, rules, order_cols, clock_by, extra, find_hot, stage_input)
+    updates = running_window_updates(transfers, rules, order_cols, clock_by, extra, find_hot, stage_input, shared)
     return to_alerts(with_reason(suspicious(updates, rules), rules), detected_at, keep=keep)
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from tallyguard.functions.time import micros
 from tallyguard.operators.lateness import with_late_flag
 from tallyguard.operators.rules import amount_rule, reason, to_alerts, velocity_rule
-from tallyguard.operators.scan import hot_groups
 from tallyguard.operators.sizing import materialize
 from tallyguard.operators.stats import GROUP, running_stats
-from tallyguard.plans.detection import detect_alerts, windowed_transfers
+from tallyguard.plans.detection import SharedScans, detect_alerts, shared_scans, windowed_transfers
 from tallyguard.rules import DEFAULT_RULES, ISO_DURATION, SHORT_DURATION, UNIT_NANOS, Rules
 
 DEFAULT_AMOUNT = Decimal(1000)
@@ -81,14 +80,13 @@ def _by_window(rule_sets: list[tuple[int, Rules]]) -> dict[int, list[tuple[int,
     return groups
 
 
-def _window_pass(transfers: DataFrame, window_ms: int, detected_at: str | None):
+def _window_pass(transfers: DataFrame, window_ms: int, detected_at: str | None, shared: SharedScans):
     """Lateness flags and running updates for one window size, shared by every rule set using it."""
     rules = Rules(window_ms=window_ms)
     extra = (detected_at,) if detected_at else ()
     rows = windowed_transfers(transfers, rules, ("seq",), extra=extra)
-    hot = hot_groups(rows, GROUP)
-    flagged = with_late_flag(rows, rules)
-    updates = running_stats(flagged.where(~F.col("_late")).drop("_late"), hot=hot)
+    flagged = with_late_flag(rows, rules, closed=shared.closed(rules))
+    updates = running_stats(flagged.where(~F.col("_late")).drop("_late"), hot=shared.hot(rules))
     return flagged, updates
 
 
@@ -102,18 +100,23 @@ def _rule_alerts(updates: DataFrame, group: list[tuple[int, Rules]], detected_at
     return to_alerts(tagged, detected_at, keep=["rule_id", "seq"])
 
 
-def rule_sweep_alerts(transfers: DataFrame, rules: DataFrame, detected_at: str | None = None) -> DataFrame:
+def rule_sweep_alerts(
+    transfers: DataFrame, rules: DataFrame, detected_at: str | None = None, shared: SharedScans | None = None
+) -> DataFrame:
     """Alerts of every valid rule set on the same transfers, tagged with rule_id.
 
     Rule sets with the same window size share one lateness pass and one
-    running-total pass; only their thresholds differ.
+    running-total pass; only their thresholds differ.  ``shared`` must cover all
+    their window sizes.
     """
+    rule_sets = valid_rule_sets(rules)
+    if not rule_sets:
+        return _empty_sweep(transfers)
+    shared = shared or shared_scans(transfers, [rule for _, rule in rule_sets])
     parts = []
-    for window_ms, group in _by_window(valid_rule_sets(rules)).items():
-        _, updates = _window_pass(transfers, window_ms, detected_at)
+    for window_ms, group in _by_window(rule_sets).items():
+        _, updates = _window_pass(transfers, window_ms, detected_at, shared)
         parts.append(_rule_alerts(updates, group, detected_at))
-    if not parts:
-        return _empty_sweep(transfers)
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -124,9 +127,13 @@ def _empty_sweep(transfers: DataFrame) -> DataFrame:
 
 def rule_sweep_summary(transfers: DataFrame, rules: DataFrame) -> DataFrame:
     """Per valid rule set: alerts by reason, alerting windows and accounts, and late rows."""
+    rule_sets = valid_rule_sets(rules)
+    if not rule_sets:
+        return transfers.sparkSession.createDataFrame([], SUMMARY)
+    shared = shared_scans(transfers, [rule for _, rule in rule_sets])
     parts = []
-    for window_ms, group in _by_window(valid_rule_sets(rules)).items():
-        flagged, updates = _window_pass(transfers, window_ms, None)
+    for window_ms, group in _by_window(rule_sets).items():
+        flagged, updates = _window_pass(transfers, window_ms, None, shared)
         late = flagged.agg(F.count(F.when(F.col("_late"), 1)).cast("long").alias("late_rows"))
         base = late.select(F.explode(F.array(*(F.lit(rule_id).cast("long") for rule_id, _ in group))).alias("rule_id"), "late_rows")
         summary = _rule_alerts(updates, group, None).groupBy("rule_id").agg(
@@ -142,8 +149,6 @@ def rule_sweep_summary(transfers: DataFrame, rules: DataFrame) -> DataFrame:
                 "rule_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts], "late_rows"
             )
         )
-    if not parts:
-        return transfers.sparkSession.createDataFrame([], SUMMARY)
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -159,8 +164,10 @@ def alert_precision_by_rule(transfers: DataFrame, rules: DataFrame) -> DataFrame
         return transfers.sparkSession.createDataFrame([], PRECISION)
     default_us = DEFAULT_RULES.window_us
     lengths = F.create_map(*(F.lit(v) for rule_id, rule in rule_sets for v in (rule_id, rule.window_us)))
+    shared = shared_scans(transfers, [DEFAULT_RULES, *(rule for _, rule in rule_sets)])
     windows = lambda alerts, *keys: materialize(alerts.select(*keys, *GROUP).distinct())
-    ours, defaults = windows(rule_sweep_alerts(transfers, rules), "rule_id"), windows(detect_alerts(transfers, DEFAULT_RULES))
+    ours = windows(rule_sweep_alerts(transfers, rules, shared=shared), "rule_id")
+    defaults = windows(detect_alerts(transfers, DEFAULT_RULES, shared=shared))
     ids = [F.lit(rule_id).cast("long") for rule_id, _ in rule_sets]
     theirs = defaults.withColumn("rule_id", F.explode(F.array(*ids)))
 

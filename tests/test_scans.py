@@ -6,8 +6,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyguard.operators import lateness, scan, sizing
+from tallyguard.plans import detection, sweep
 from tallyguard.plans.detection import detect_alerts, windowed_transfers
 from tallyguard.rules import Rules
+from tallyguard.schemas import DETECTION_RULES
 from tests.fixtures import alert_tuples, events_df
 
 
@@ -53,6 +55,36 @@ def test_chunked_close_table_gives_same_alerts(spark, monkeypatch):
     assert want == ["3/60/5/50/VELOCITY", "4/180/1/1000/AMOUNT"]
 
 
+def test_close_table_scans_its_rows_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(lateness, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    rows = windowed_transfers(events_df(spark, "1:1@10 1:1@70 2:1@30 null:1@500 1:1@130"), Rules(), ("seq",))
+    for grace, want in ((0, [(0, 2), (60, 5), (120, None)]), (20, [(0, 5), (60, None), (120, None)])):
+        close, _ = lateness.window_close(rows, Rules(grace_ms=1000 * grace), ("seq",))
+        assert sorted((r["_ws"] // 10**6, r["_close"]) for r in close.collect()) == want
+    assert [plan.count("Scan") for plan in plans] == [1, 1]
+
+
+def test_rule_sets_of_any_window_length_share_the_search_for_closed_and_hot_windows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "HOT_ROWS", 12)
+    monkeypatch.setattr(scan, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(scan, "CHUNK_ROWS", 5)
+    rnd = random.Random(8)
+    account = lambda: rnd.choice(["1", "1", "1", "2", "3", "null"])
+    spec = " ".join(f"{account()}:{rnd.choice(['null', '-5', '90', '300'])}@{max(0, 4 * i - rnd.choice([0, 0, 0, 40, 200]))}" for i in range(150))
+    events = events_df(spark, spec)
+    settings = [(1, "a", "1m", 5, None), (2, "b", "7s", 2, None), (3, "c", "PT10M", 9, None), (4, "d", "1m", 3, None)]
+    rules = spark.createDataFrame(settings, DETECTION_RULES)
+    want = {rule_id: alert_tuples(detect_alerts(events, rule)) for rule_id, rule in sweep.valid_rule_sets(rules)}
+    assert all(want.values())
+    searches, search = [], lateness.window_close
+    for module in (lateness, detection):
+        monkeypatch.setattr(module, "window_close", lambda *a, **k: searches.append(1) or search(*a, **k), raising=False)
+    alerts = sweep.rule_sweep_alerts(events, rules).persist()
+    assert {rule_id: alert_tuples(alerts.where(F.col("rule_id") == rule_id)) for rule_id in want} == want
+    assert len(searches) == 1
+
+
 def test_clock_of_late_transfers_in_one_scan_or_in_chunks(spark, monkeypatch):
     rnd = random.Random(5)
     spec = " ".join(f"{rnd.randint(1, 3)}:1@{max(0, 20 * i - rnd.choice([0, 0, 10, 300]))}" for i in range(150))
