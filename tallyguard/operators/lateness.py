@@ -36,7 +36,7 @@ CLOCK_BLOCK_BITS = 4
 
 
 def window_close(
-    rows: DataFrame, rules: Rules, order_cols, clock_by=(), stage: bool = True, length: Column | None = None
+    rows: DataFrame, rules: Rules, order_cols, clock_by=(), held: int | None = None, length: Column | None = None
 ) -> tuple[DataFrame, int]:
     """Per clock group and window: ``_close``, the arrival key of the first row at or past its end + grace.
 
@@ -46,6 +46,7 @@ def window_close(
     the checkpoint folder, and that table's row count (an upper bound on the table's rows).  Its size is bounded by the time span over the
     window size, per clock group, not by the number of rows.
 
+    ``held`` is the number of ``rows`` if they are held in memory, as a micro-batch is.
     ``length`` is for windows of several lengths at once: the column that has each
     row's length in microseconds.  It must be one of ``clock_by``.
     """
@@ -75,11 +76,13 @@ def window_close(
     )
     both = agg.select(*clock_by, F.inline(F.array(point, ask)))
     table = both.groupBy(*clock_by, "_key", "_q", "_ws").agg(F.min("_m").alias("_m"))
-    # ``stage=False`` is for inputs already held in memory (a micro-batch):
-    # the small table is then recomputed from them instead of written.
-    if stage:
+    # Each row adds two rows at most.  If that is few enough for one task, the
+    # table of rows held in memory need neither be written nor counted first.
+    if held is not None and 2 * held <= SINGLE_TASK_ROWS:
+        n = 2 * held
+    else:
         table = materialize(table)
-    n = table.count()
+        n = table.count()
     if n <= SINGLE_TASK_ROWS:
         later = Window.partitionBy(*clock_by).orderBy(F.desc("_key"), F.asc("_q")).rowsBetween(
             Window.unboundedPreceding, 0
@@ -99,7 +102,7 @@ def with_late_flag(
     order_cols=("seq",),
     clock_by=(),
     carried_clock: DataFrame | None = None,
-    stage: bool = True,
+    held: int | None = None,
     closed: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
     """Adds boolean ``_late`` to valid rows.
@@ -107,11 +110,11 @@ def with_late_flag(
     ``carried_clock`` holds the largest event time (epoch microseconds) of
     rows that arrived before this input, as a streaming job carries it between
     micro-batches: an int for a single clock, or a small table of clock_by +
-    ``_clock_us`` for one clock per group.  ``closed`` is the result of
-    :func:`window_close`, if it is known already.
+    ``_clock_us`` for one clock per group.  ``held`` is as in
+    :func:`window_close`, and ``closed`` is the result of that function, if it is known already.
     """
     clock_by = list(clock_by)
-    close, n = closed or window_close(rows, rules, order_cols, clock_by, stage)
+    close, n = closed or window_close(rows, rules, order_cols, clock_by, held)
     ws = floor_to(micros("event_time"), rules.window_us)
     # The close table has at most n rows (one per window and grid point).
     flagged = rows.withColumn("_ws", ws).join(bounded_broadcast(close, rows=n), clock_by + ["_ws"], "left")

@@ -141,14 +141,16 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     else:
         value = old_clocks.agg(F.max("_clock_us")).collect()[0][0]
         carried = None if value is None else int(value)
-    flagged = with_late_flag(rows, job.rules, job.order_cols, job.clock_by, carried, stage=False)
-    # Alerts and the window table both read the kept rows.
-    kept = flagged.where(~F.col("_late")).drop("_late").persist()
+    count = rows.count()
+    # Late rows, alerts and the window table all come from here, so lateness is found once.
+    flagged = with_late_flag(rows, job.rules, job.order_cols, job.clock_by, carried, held=count).persist()
     state.write_batch(flagged.where("_late").drop("_late"), job.late_path, batch_id)
+    rows.unpersist()
+    kept = flagged.where(~F.col("_late")).drop("_late")
     windows = state.read_state(spark, job.state_path, prev, "windows", WINDOWS_SCHEMA)
     carried_totals = windows.select(*GROUP, F.col("tx_count").alias("_n0"), F.col("total_amount").alias("_s0"))
     # Only a large batch can hold a window too large for one task.
-    hot = hot_groups(kept, GROUP) if kept.count() >= scan.HOT_ROWS else None
+    hot = hot_groups(kept, GROUP) if count >= scan.HOT_ROWS else None
     updates = running_totals(kept, GROUP, job.order_cols, "amount", hot=hot, initial=carried_totals)
     alerts = to_alerts(with_reason(suspicious(updates, job.rules), job.rules), job.detected_at, keep=list(job.keep))
     alerts = alerts.persist()
@@ -164,7 +166,7 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
         last.cast("long").alias("last_seq"),
     )
     # Next state: clocks, then open windows.
-    batch_clock = rows.groupBy(*job.clock_by).agg(F.max(micros("event_time")).alias("_clock_us"))
+    batch_clock = flagged.groupBy(*job.clock_by).agg(F.max(micros("event_time")).alias("_clock_us"))
     clocks = (
         old_clocks.unionByName(batch_clock.select(*clock_schema.fieldNames()))
         .groupBy(*job.clock_by)
@@ -191,8 +193,7 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     state.write_batch(merged.where(~still_open), job.closed_path, batch_id)
     merged.where(still_open).write.mode("overwrite").parquet(_state_part(job, batch_id, "windows"))
     merged.unpersist()
-    kept.unpersist()
-    rows.unpersist()
+    flagged.unpersist()
     if received is not None:
         received.unpersist()
     _retire_state(spark, job, batch_id)

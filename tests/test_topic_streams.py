@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from tallyguard.operators import lateness
 from tallyguard.plans.detection import backlog_replay_alerts
 from tallyguard.schemas import ENVELOPE
 from tallyguard.streaming import feed, per_event, state
@@ -88,6 +89,30 @@ def test_late_transfers_are_written_beside_the_alerts(spark, scratch):
     assert [r.offset for r in spark.read.parquet(f"{job.late_path}/batch=*").collect()] == [2]
 
 
+def test_late_transfers_of_a_batch_are_found_once(spark, scratch, monkeypatch):
+    first = [transfer(0, 0, 1, 600, 10), transfer(0, 1, None, 5, 500), transfer(0, 2, 1, None, 20), transfer(0, 2, 1, None, 20)]
+    second = [transfer(0, 3, 1, 500, 30), transfer(1, 4, 2, 1000, 65), transfer(0, 5, 1, 1, 60), transfer(0, 6, 1, 5, 40)]
+    want = backlog_replay_alerts(spark.createDataFrame(first + second, ENVELOPE), detected_at="event_time").drop("detected_at").collect()
+    flagged, held = [], []
+    flag, write = per_event.with_late_flag, state.write_batch
+    monkeypatch.setattr(per_event, "with_late_flag", lambda *a, **k: flagged.append(flag(*a, **k)) or flagged[-1])
+
+    def noted(df, root, batch_id, **options):
+        if root.endswith(("late", "alerts")):
+            held.append(flagged[-1].storageLevel.useMemory)
+        write(df, root, batch_id, **options)
+
+    monkeypatch.setattr(state, "write_batch", noted)
+    for most in (lateness.SINGLE_TASK_ROWS, 0):
+        monkeypatch.setattr(lateness, "SINGLE_TASK_ROWS", most)
+        job = topic_job(f"{scratch}/{most}", clocks=(0, 1))
+        run_batches(spark, job, [first, second])
+        got = spark.read.parquet(f"{job.alerts_path}/batch=*").select(*want[0].__fields__).collect()
+        assert sorted(got) == sorted(want) and len(got) == 2
+        assert [r.offset for r in spark.read.parquet(f"{job.late_path}/batch=*").collect()] == [6]
+    assert held and all(held)
+
+
 def test_feed_keeps_every_line_when_offsets_arrive_in_reverse(spark, scratch):
     alert = json.dumps({"accountId": "7", "windowStart": "2026-03-02T00:00:00Z", "txCount": 5, "totalAmount": 9.5, "reason": "VELOCITY", "detectedAt": 1772409600.5})
     rows = [("7", alert, at(i), 0, i) for i in range(9)]
