stream_resume: old and new window totals are summed in one shuffle

Symptom: every micro-batch summed its transfers by window, shuffled these sums again to add them to the open windows, and ran more jobs to merge a handful of clocks.
Evidence: twelve restarts over the sf0.1 transfer log ran 305 stages and shuffled 448,202 rows (13.1 MB), by Spark's event log of one local run.
Fix: kept transfers and open windows are summed together, and clocks, one row per topic partition at most, are merged without a Spark job of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1902 -> 1576 s, shuffle 1.07 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 13.02 -> 6.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 68 MB; at 6 GB of input CPU 4252 -> 3734 s, shuffle 6.27 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 61.68 -> 37.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 84 MB; with hot keys, at 1 GB of input CPU 1799 -> 1565 s, shuffle 1.01 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 13.19 -> 6.27 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 75 -> 68 MB.

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -136,12 +136,11 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     types = {f.name: f.dataType for f in rows.schema.fields}
     clock_schema = job.clock_schema(types)
     old_clocks = state.read_state(spark, job.state_path, prev, "clocks", clock_schema)
-    if job.clock_by:
-        carried = old_clocks
-    else:
-        value = old_clocks.agg(F.max("_clock_us")).collect()[0][0]
-        carried = None if value is None else int(value)
-    count = rows.count()
+    # Clocks are one row per clock group (topic partitions at most).
+    before = old_clocks.collect()
+    arrived = rows.groupBy(*job.clock_by).agg(F.max(micros("event_time")).alias("_clock_us"), F.count(F.lit(1)).alias("_rows")).collect()
+    count = sum(r["_rows"] for r in arrived)
+    carried = old_clocks if job.clock_by else max((r["_clock_us"] for r in before if r["_clock_us"] is not None), default=None)
     # Late rows, alerts and the window table all come from here, so lateness is found once.
     flagged = with_late_flag(rows, job.rules, job.order_cols, job.clock_by, carried, held=count).persist()
     state.write_batch(flagged.where("_late").drop("_late"), job.late_path, batch_id)
@@ -158,29 +157,23 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     if job.publish:
         _publish(encode_alerts(alerts, keep=list(job.keep)), job.publish, batch_id)
     alerts.unpersist()
-    # What this batch adds to each window.
-    last = F.max(order_key(job.order_cols[:1]))
-    delta = kept.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("tx_count"),
-        F.sum(F.coalesce(F.col("amount"), zero())).cast("decimal(34,6)").alias("total_amount"),
-        last.cast("long").alias("last_seq"),
-    )
     # Next state: clocks, then open windows.
-    batch_clock = flagged.groupBy(*job.clock_by).agg(F.max(micros("event_time")).alias("_clock_us"))
-    clocks = (
-        old_clocks.unionByName(batch_clock.select(*clock_schema.fieldNames()))
-        .groupBy(*job.clock_by)
-        .agg(F.max("_clock_us").alias("_clock_us"))
-    )
-    # Clocks are one row per clock group (topic partitions at most).
-    clock_rows = clocks.collect()
+    clocks = _latest_clocks(job, [*before, *arrived])
     clocks_path = _state_part(job, batch_id, "clocks")
+    clock_rows = [(*group, clock) for group, clock in clocks.items()]
     spark.createDataFrame(clock_rows, clock_schema).coalesce(1).write.mode("overwrite").parquet(clocks_path)
-    known = [r["_clock_us"] for r in clock_rows if r["_clock_us"] is not None]
-    told = {r[job.clock_by[0]] for r in clock_rows} if job.clock_by else set()
+    known = [clock for clock in clocks.values() if clock is not None]
+    told = {group[0] for group in clocks} if job.clock_by else set()
     complete = not job.clock_by or (job.clocks and told >= set(job.clocks))
     floor_clock = min(known) if known and complete else None
-    merged = windows.unionByName(delta).groupBy(*GROUP).agg(
+    # Each kept row counts as a window of one transfer, so old and new totals are summed in one shuffle.
+    added = kept.select(
+        *GROUP,
+        F.lit(1).cast("long").alias("tx_count"),
+        F.coalesce(F.col("amount"), zero()).cast("decimal(34,6)").alias("total_amount"),
+        order_key(job.order_cols[:1]).cast("long").alias("last_seq"),
+    )
+    merged = windows.unionByName(added).groupBy(*GROUP).agg(
         F.sum("tx_count").alias("tx_count"),
         F.sum("total_amount").cast("decimal(34,6)").alias("total_amount"),
         F.max("last_seq").alias("last_seq"),
@@ -199,6 +192,15 @@ def process_batch(job: DetectionJob, batch: DataFrame, batch_id: int) -> None:
     _retire_state(spark, job, batch_id)
 
 
+def _latest_clocks(job: DetectionJob, rows: list[Row]) -> dict[tuple, int | None]:
+    """The largest ``_clock_us`` of each clock group."""
+    clocks: dict[tuple, int | None] = {}
+    for r in rows:
+        group = tuple(r[c] for c in job.clock_by)
+        clocks[group] = max((us for us in (clocks.get(group), r["_clock_us"]) if us is not None), default=None)
+    return clocks
+
+
 def _retire_state(spark: SparkSession, job: DetectionJob, batch_id: int) -> None:
     """Remove the state of batch N - ``versions`` (2 at least) if this process wrote it.
 

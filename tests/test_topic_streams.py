@@ -113,6 +113,22 @@ def test_late_transfers_of_a_batch_are_found_once(spark, scratch, monkeypatch):
     assert held and all(held)
 
 
+def test_old_and_new_window_totals_are_summed_together_and_outlast_an_empty_batch(spark, scratch, monkeypatch):
+    plans, write = [], state.write_batch
+
+    def noted(df, root, batch_id, **options):
+        if root.endswith("closed_windows"):
+            plans.append(df._jdf.queryExecution().analyzed().toString())
+        write(df, root, batch_id, **options)
+
+    monkeypatch.setattr(state, "write_batch", noted)
+    job = topic_job(scratch, clocks=(0,))
+    run_batches(spark, job, [[transfer(0, 0, 1, 5, 10), transfer(0, 1, 1, None, 70)], [], [transfer(0, 2, 1, 7, 80), transfer(0, 3, 1, 9, 20)]])
+    table = {(r.window_start, r.tx_count, int(r.total_amount), r.last_seq) for r in per_event.live_window_state(spark, job).collect()}
+    assert table == {(at(0), 1, 5, 0), (at(60), 2, 7, 2)}
+    assert [plan.count("Aggregate [account_id#") for plan in plans] == [1, 1, 1]
+
+
 def test_feed_keeps_every_line_when_offsets_arrive_in_reverse(spark, scratch):
     alert = json.dumps({"accountId": "7", "windowStart": "2026-03-02T00:00:00Z", "txCount": 5, "totalAmount": 9.5, "reason": "VELOCITY", "detectedAt": 1772409600.5})
     rows = [("7", alert, at(i), 0, i) for i in range(9)]
